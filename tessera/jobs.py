@@ -8,8 +8,13 @@ These are the functions a scheduler or notebook calls; all the work is in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions import enrich as en
+from tessera.plans import audits as au
 from tessera.plans import commerce as cm
+from tessera.session import new_work_dir
+from tessera.sources import loading as ld
 from tessera.sources.readers import read_table
 
 
@@ -78,3 +83,116 @@ def order_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.recent_orders(fct_orders(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- enrichment and flags
+
+def _orders_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_orders").dropDuplicates(["id"])
+
+
+def _items_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_order_items").dropDuplicates(["id"])
+
+
+def quantity_sign_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items = _items_once(spark, tables_dir).select(F.col("id").alias("order_item_id"), "quantity")
+    return en.flag_non_negative(items, "quantity")
+
+
+def customer_phone_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = read_table(spark, tables_dir, "raw_customers")
+    return en.flag_valid_phone(customers.select(F.col("id").alias("customer_id"), "phone"), "phone")
+
+
+def customer_email_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = read_table(spark, tables_dir, "raw_customers")
+    return en.flag_valid_email(customers.select(F.col("id").alias("customer_id"), "email"), "email")
+
+
+def order_profit_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fct = fct_orders(spark, tables_dir).select("order_id", "order_revenue", "order_cost")
+    return en.with_profit_margin(fct, "order_revenue", "order_cost", "margin_pct")
+
+
+def days_since_last_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = dim_customers(spark, tables_dir).select("customer_id", "last_order_date")
+    return en.with_days_since(dim, "last_order_date", cm.DEFAULT_AS_OF, "days_since_last_order")
+
+
+def order_item_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items = _items_once(spark, tables_dir)
+    keyed = en.with_surrogate_key(items, ["order_id", "product_id", "discount_amount"], "line_key")
+    return keyed.select(F.col("id").alias("order_item_id"), "line_key")
+
+
+def order_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = _orders_once(spark, tables_dir).select(F.col("id").alias("order_id"), "order_date")
+    return en.with_date_parts(orders, "order_date")
+
+
+def order_fiscal_years(spark: SparkSession, tables_dir: str, start_month: int = 1) -> DataFrame:
+    orders = _orders_once(spark, tables_dir).select(F.col("id").alias("order_id"), "order_date")
+    return en.with_fiscal_year(orders, "order_date", start_month)
+
+
+# ------------------------------------------------------------------------------ audits
+
+def _commerce_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    names = ["raw_customers", "raw_products", "raw_orders", "raw_order_items", "stem_family_map"]
+    return {name: read_table(spark, tables_dir, name) for name in names}
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.duplicate_keys(_commerce_tables(spark, tables_dir))
+
+
+def missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.missing_required(_commerce_tables(spark, tables_dir))
+
+
+def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.orphan_keys(_commerce_tables(spark, tables_dir))
+
+
+def family_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.family_accepted_values(read_table(spark, tables_dir, "stem_family_map"))
+
+
+def order_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.order_total_mismatches(read_table(spark, tables_dir, "raw_orders"),
+                                     read_table(spark, tables_dir, "raw_order_items"))
+
+
+def negative_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.negative_quantities(read_table(spark, tables_dir, "raw_order_items"))
+
+
+def invalid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.invalid_prices(read_table(spark, tables_dir, "raw_products"))
+
+
+def invalid_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.invalid_order_status(read_table(spark, tables_dir, "raw_orders"))
+
+
+def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.duplicate_emails(dim_customers(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None) -> DataFrame:
+    return au.quality_report(au.commerce_checks(_commerce_tables(spark, tables_dir)), failures_path)
+
+
+def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.source_violations(_commerce_tables(spark, tables_dir))
+
+
+def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
+    """Load the customer extracts into the customer table and return the stored result."""
+    target = read_table(spark, tables_dir, "raw_customers")
+    batch = read_table(spark, tables_dir, "customer_extracts")
+    loaded = ld.insert_if_absent(target, batch, "id", earliest_by="extracted_at")
+    path = target_path or new_work_dir(spark, "customer_load")
+    loaded.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(target.schema).parquet(path)
