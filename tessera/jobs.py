@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import enrich as en
 from tessera.plans import audits as au
+from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
+from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
-from tessera.sources.readers import read_table
+from tessera.sources.readers import read_table, scan_tracks, table_path
+from tessera.sources.sinks import export_csv
 
 
 # ---------------------------------------------------------------------------- commerce
@@ -196,3 +199,186 @@ def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: s
     path = target_path or new_work_dir(spark, "customer_load")
     loaded.write.mode("errorifexists").parquet(path)
     return spark.read.schema(target.schema).parquet(path)
+
+
+# ------------------------------------------------------------------ track catalogue
+
+def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_tracks(spark, table_path(tables_dir, "track_points"))
+
+
+def track_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tracks(spark, tables_dir)
+
+
+def eligible_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.eligible_tracks(_tracks(spark, tables_dir)).select("id", "key", "tempo")
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.similar_tracks(_tracks(spark, tables_dir))
+
+
+def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.approx_similar_tracks(_tracks(spark, tables_dir))
+
+
+def neighbour_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracks = _tracks(spark, tables_dir)
+    return ct.neighbour_descriptions(ct.similar_tracks(tracks), tracks)
+
+
+def stem_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.stem_slots(_tracks(spark, tables_dir))
+
+
+def canonical_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.canonical_labels(ct.catalogue_labels(_tracks(spark, tables_dir)))
+
+
+def label_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.label_families(ct.catalogue_labels(_tracks(spark, tables_dir)))
+
+
+def compatibility_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.compatibility_pairs(read_table(spark, tables_dir, "family_matrix"))
+
+
+def label_pair_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labels = ct.catalogue_labels(_tracks(spark, tables_dir))
+    return ct.label_pair_grades(labels, ct.compatibility_pairs(read_table(spark, tables_dir, "family_matrix")))
+
+
+def stem_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracks = _tracks(spark, tables_dir)
+    matrix = read_table(spark, tables_dir, "family_matrix")
+    return ct.stem_matches(tracks, matrix, ct.similar_tracks(tracks)).select(*ct.STEM_MATCH_COLUMNS)
+
+
+def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.stem_candidates(_tracks(spark, tables_dir), read_table(spark, tables_dir, "family_matrix"))
+
+
+def stem_candidate_generation(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Generate the candidates, export them as CSV and return the exported rows."""
+    path = export_path or new_work_dir(spark, "stem_candidates")
+    export_csv(_candidates(spark, tables_dir), path)
+    return spark.read.schema(rp.COMBINATION_SCHEMA).option("header", "true").csv(path)
+
+
+def track_metadata_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Export the per-path metadata as CSV (sorted by path) and return it."""
+    metadata = ct.track_metadata(_tracks(spark, tables_dir))
+    if export_path:
+        export_csv(metadata, export_path, order_by=["track_path"])
+    return metadata
+
+
+def metadata_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.metadata_summary(ct.track_metadata(_tracks(spark, tables_dir)))
+
+
+# ------------------------------------------------------------- replacement analytics
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.stage_combinations(_candidates(spark, tables_dir))
+
+
+def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracks = _tracks(spark, tables_dir)
+    candidates = ct.stem_candidates(tracks, read_table(spark, tables_dir, "family_matrix"))
+    with_meta = rp.with_track_metadata(rp.stage_combinations(candidates), ct.track_metadata(tracks))
+    families = rp.with_stem_families(with_meta, read_table(spark, tables_dir, "stem_family_map"))
+    return rp.quality_scored(families)
+
+
+def staged_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _staged(spark, tables_dir)
+
+
+def combinations_with_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracks = _tracks(spark, tables_dir)
+    candidates = ct.stem_candidates(tracks, read_table(spark, tables_dir, "family_matrix"))
+    return rp.with_track_metadata(rp.stage_combinations(candidates), ct.track_metadata(tracks))
+
+
+def combinations_with_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.with_stem_families(combinations_with_metadata(spark, tables_dir),
+                                 read_table(spark, tables_dir, "stem_family_map"))
+
+
+def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scored(spark, tables_dir)
+
+
+def top_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.top_combinations(_scored(spark, tables_dir))
+
+
+def stem_compatibility_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.stem_compatibility_matrix(_staged(spark, tables_dir))
+
+
+def track_replacement_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.track_replacement_options(_staged(spark, tables_dir))
+
+
+def popular_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.popular_replacements(_staged(spark, tables_dir))
+
+
+def family_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.family_compatibility(_scored(spark, tables_dir))
+
+
+def genre_mood_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.genre_mood_analysis(_scored(spark, tables_dir))
+
+
+def key_tempo_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.key_tempo_compatibility(_scored(spark, tables_dir))
+
+
+def best_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.best_replacements(top_combinations(spark, tables_dir))
+
+
+def replacement_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.replacement_recommendations(top_combinations(spark, tables_dir))
+
+
+def priority_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.priority_recommendations(replacement_recommendations(spark, tables_dir))
+
+
+def replacements_for_track(spark: SparkSession, tables_dir: str, track_path: str | None = None) -> DataFrame:
+    """Options of one track; without ``track_path``, of the first path in sort order."""
+    best = best_replacements(spark, tables_dir)
+    if track_path is None:
+        first = best.agg(F.min("track_path").alias("p")).first()
+        track_path = first.p if first else None
+    return rp.replacements_for_track(best, track_path or "")
+
+
+def strong_family_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.strong_family_pairs(family_compatibility(spark, tables_dir))
+
+
+def genre_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.genre_patterns(genre_mood_analysis(spark, tables_dir))
+
+
+def key_tempo_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.key_tempo_patterns(key_tempo_compatibility(spark, tables_dir))
+
+
+def most_compatible_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.most_compatible_stems(stem_compatibility_matrix(spark, tables_dir))
+
+
+def most_flexible_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.most_flexible_tracks(track_replacement_options(spark, tables_dir))
+
+
+def top_donor_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.top_donor_stems(popular_replacements(spark, tables_dir))
