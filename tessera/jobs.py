@@ -14,11 +14,13 @@ from tessera.functions import enrich as en
 from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
+from tessera.plans import history as hs
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
 from tessera.sources.readers import read_table, scan_tracks, table_path
 from tessera.sources.sinks import export_csv
+from tessera.streaming import order_items as st
 
 
 # ---------------------------------------------------------------------------- commerce
@@ -382,3 +384,50 @@ def most_flexible_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_donor_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.top_donor_stems(popular_replacements(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- history
+
+DEFAULT_TIMELINE_PRODUCT = 2000000000007
+
+
+def product_price_history(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    return hs.product_price_history(spark, location or new_work_dir(spark, "product_price_history"),
+                                    read_table(spark, tables_dir, "raw_products"),
+                                    read_table(spark, tables_dir, "product_extracts"))
+
+
+def customer_address_history(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    return hs.customer_address_history(spark, location or new_work_dir(spark, "customer_address_history"),
+                                       read_table(spark, tables_dir, "raw_customers"),
+                                       read_table(spark, tables_dir, "customer_extracts"))
+
+
+def version_timeline(spark: SparkSession, tables_dir: str, product_id: int = DEFAULT_TIMELINE_PRODUCT) -> DataFrame:
+    return hs.version_timeline(product_price_history(spark, tables_dir), product_id)
+
+
+# -------------------------------------------------------------------------- streaming
+
+def _landed_lines(tables_dir: str) -> str:
+    """Glob of the landed order-line files: the table's file and any later drops."""
+    return f"{tables_dir.rstrip('/')}/raw_order_items*.parquet"
+
+
+def incremental_order_item_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "order_item_load")
+    return st.incremental_load(spark, _landed_lines(tables_dir), f"{work}/lines",
+                               f"{work}/checkpoint")
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "daily_revenue")
+    return st.daily_revenue(spark, _landed_lines(tables_dir), f"{work}/daily",
+                            f"{work}/checkpoint")
+
+
+def streaming_line_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "line_quarantine")
+    return st.quarantine(spark, _landed_lines(tables_dir),
+                         read_table(spark, tables_dir, "raw_orders"), read_table(spark, tables_dir, "raw_products"),
+                         f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint")
