@@ -15,6 +15,7 @@ from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
 from tessera.plans import history as hs
+from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
@@ -431,3 +432,38 @@ def streaming_line_quarantine(spark: SparkSession, tables_dir: str, work: str |
     return st.quarantine(spark, _landed_lines(tables_dir),
                          read_table(spark, tables_dir, "raw_orders"), read_table(spark, tables_dir, "raw_products"),
                          f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint")
+
+
+# ---------------------------------------------------------------------- full refreshes
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str, location: str | None = None,
+                      models: list[str] | None = None) -> DataFrame:
+    """Build and write the star schema; return the written order fact."""
+    location = location or new_work_dir(spark, "warehouse")
+    raw = {n: read_table(spark, tables_dir, n)
+           for n in ("raw_customers", "raw_products", "raw_orders", "raw_order_items")}
+    written = rf.refresh_warehouse(spark, raw, location, models)
+    return spark.read.parquet(written.get("fct_orders", f"{location}/fct_orders"))
+
+
+def replacement_marts_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Build and write the eight replacement marts; return the recommendations mart."""
+    location = location or new_work_dir(spark, "replacement_marts")
+    written = rf.refresh_replacements(spark, _tracks(spark, tables_dir), read_table(spark, tables_dir, "family_matrix"),
+                                      read_table(spark, tables_dir, "stem_family_map"), location)
+    recs = spark.read.parquet(written["replacement_recommendations"])
+    return recs.select(
+        "track_path", "genre", "mood", "energy", "key", "tempo", "replaced_stem_type", "replaced_stem_family",
+        "replacing_stem_type", "replacing_stem_family", "replacing_stem_path", "similarity_score",
+        "composite_quality_score", "quality_tier", "same_family_replacement", "rank_within_stem",
+        "recommendation", "recommendation_priority",
+    ).orderBy(F.col("recommendation_priority").desc(), F.col("composite_quality_score").desc())
+
+
+def replacement_quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None,
+                               location: str | None = None) -> DataFrame:
+    location = location or new_work_dir(spark, "replacement_checks")
+    checks, weights = rf.replacement_checks(spark, _tracks(spark, tables_dir),
+                                            read_table(spark, tables_dir, "family_matrix"),
+                                            read_table(spark, tables_dir, "stem_family_map"), location)
+    return au.quality_report(checks, failures_path, weights)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,8 +32,9 @@ def build_session(app_name: str = "tessera", master: str | None = None, conf: di
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs cut lineage and keep their state there, so every executor can reach it. It must
-    be set on the session; this helper never invents a machine-local folder.
+    Jobs cut lineage and keep their state there, so every executor can reach it. On a
+    cluster it must be set on the session. Only a single-machine (``local``) session
+    without one gets a fresh temporary folder, since there the machine is the cluster.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -40,6 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
