@@ -135,7 +135,7 @@ def dim_customers(customers: DataFrame, fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lifetime_orders"),
         money_sum("order_revenue").alias("lifetime_revenue"),
         money_sum("order_profit").alias("lifetime_profit"),
-        (F.sum(F.col("order_revenue").cast("double")) / F.count("order_revenue")).alias("avg_order_value"),
+        exact_ratio(F.sum("order_revenue"), F.count("order_revenue")).cast("double").alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -168,7 +168,7 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         money_sum("line_total").alias("total_revenue"),
         money_sum("gross_profit").alias("total_profit"),
-        (F.sum(F.col("unit_price").cast("double")) / F.count("unit_price")).alias("avg_selling_price"),
+        exact_ratio(F.sum("unit_price"), F.count("unit_price")).cast("double").alias("avg_selling_price"),
     )
     zero = F.lit(0).cast(MONEY_SUM)
     units = F.coalesce("total_quantity_sold", F.lit(0)).cast("bigint")
@@ -308,7 +308,7 @@ def order_kpis(fct: DataFrame) -> DataFrame:
     return fct.agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_sum("order_revenue").alias("total_revenue"),
-        (F.sum(F.col("order_profit").cast("double")) / F.count("order_profit")).alias("avg_profit"))
+        exact_ratio(F.sum("order_profit"), F.count("order_profit")).cast("double").alias("avg_profit"))
 
 
 def recent_orders(fct: DataFrame, n: int = 10) -> DataFrame:
