@@ -181,49 +181,65 @@ def neighbour_descriptions(similar: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def original_stems(tracks: DataFrame, labels: DataFrame) -> DataFrame:
     """The original stems (slots 1-5, cut types) of eligible tracks with their canonical
-    label and family."""
-    queries = eligible_tracks(tracks).select(F.col("id").alias("query_id"))
+    label and family, the track's folder and file, and ``__families``: the families of
+    all originals of the same track (with repeats and NULLs). A track has at most five
+    originals, so the window that gathers them holds at most five rows; it also leaves
+    the stems partitioned by track, which the join to the similar tracks reuses."""
     o_lab = labels.select(F.col("raw_label").alias("original_type"),
                           F.col("normalized").alias("original_normalized"),
                           F.col("family").alias("original_family"))
-    return (stem_slots(tracks).where(F.col("role") == "original")
-            .select(F.col("id").alias("query_id"), F.col("slot").alias("original_slot"),
-                    F.col("stem_type").alias("original_type"))
-            .join(queries, "query_id", "left_semi")
-            .join(o_lab, "original_type", "left"))
-
-
-def stem_matches(tracks: DataFrame, matrix: DataFrame, similar: DataFrame,
-                 labels: DataFrame | None = None) -> DataFrame:
-    """Every original stem of each eligible query paired with every stem of each of its
-    similar tracks whose grade is not 'none', ranked within (query, original slot) by
-    grade, then score, neighbour and donor slot. Each query has at most 5 originals and
-    k neighbours of at most 7 stems, so every join output per query is bounded."""
-    labels = labels if labels is not None else label_families(catalogue_labels(tracks))
-    originals = original_stems(tracks, labels)
-    donors = (stem_slots(tracks).where(F.col("role") == "donor")
-              .select(F.col("id").alias("neighbour_id"), F.col("slot").alias("donor_slot"),
-                      F.col("stem_type").alias("donor_type"), F.col("stem_filename").alias("donor_filename")))
-    info = tracks.select(F.col("id").alias("neighbour_id"), "folder", "source")
+    slots = F.array(*[F.struct(F.lit(i).alias("original_slot"), F.col(f"stem_{i}_type").alias("raw_type"),
+                               F.col(f"stem_{i}_filename").alias("stem_filename"))
+                      for i in range(1, ORIGINAL_SLOTS + 1)])
+    per_track = Window.partitionBy("query_id")
+    return (eligible_tracks(tracks)
+            .select(F.col("id").alias("query_id"), F.col("folder").alias("query_folder"),
+                    F.col("audio_filename").alias("query_file"), F.inline(slots))
+            .where(_non_empty(F.col("raw_type")) & _non_empty(F.col("stem_filename")))
+            .select("query_id", "query_folder", "query_file", "original_slot",
+                    cut_type(F.col("raw_type")).alias("original_type"))
+            .join(o_lab, "original_type", "left")
+            .withColumn("__families", F.transform(F.collect_list(F.struct("original_family")).over(per_track),
+                                                  lambda x: x["original_family"])))
+
+
+def donor_stems(tracks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every usable stem of slots 1-7 as written, with the track's folder and source and
+    the stem's canonical label and family, keyed by ``neighbour_id``."""
     d_lab = labels.select(F.col("raw_label").alias("donor_type"),
                           F.col("normalized").alias("matched_normalized"),
                           F.col("family").alias("donor_family"))
-    joined = (originals.join(similar, "query_id")
-              .join(donors, "neighbour_id")
-              .join(info, "neighbour_id", "left")
-              .join(d_lab, "donor_type", "left"))
+    slots = F.array(*[F.struct(F.lit(i).alias("donor_slot"), F.col(f"stem_{i}_type").alias("donor_type"),
+                               F.col(f"stem_{i}_filename").alias("donor_filename"))
+                      for i in range(1, STEM_SLOTS + 1)])
+    return (tracks.select(F.col("id").alias("neighbour_id"), "folder", "source", F.inline(slots))
+            .where(_non_empty(F.col("donor_type")) & _non_empty(F.col("donor_filename")))
+            .join(d_lab, "donor_type", "left"))
+
+
+def graded_pairs(tracks: DataFrame, matrix: DataFrame, similar: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every original stem of each eligible query paired with every stem of each of its
+    similar tracks, with a grade that is not 'none'. Each query has at most 5 originals
+    and k neighbours of at most 7 stems, so the output per query is bounded."""
+    joined = (original_stems(tracks, labels).join(similar, "query_id")
+              .join(donor_stems(tracks, labels), "neighbour_id"))
     joined = _with_allowed(joined, compatibility_pairs(matrix), "original_family", "donor_family")
     grade = match_grade(F.col("original_type"), F.col("donor_type"), F.col("original_normalized"),
                         F.col("matched_normalized"), F.col("original_family"), F.col("donor_family"),
                         F.col("__allowed"))
-    graded = joined.withColumn("match_type", grade).where(F.col("match_type") != "none")
+    return joined.withColumn("match_type", grade).where(F.col("match_type") != "none").drop("__allowed")
+
+
+def stem_matches(tracks: DataFrame, matrix: DataFrame, similar: DataFrame,
+                 labels: DataFrame | None = None) -> DataFrame:
+    """Graded pairs ranked within (query, original slot) by grade in the order exact,
+    variation, same_family, matrix_compatible, then score, neighbour and donor slot."""
+    labels = labels if labels is not None else label_families(catalogue_labels(tracks))
+    graded = graded_pairs(tracks, matrix, similar, labels)
     grade_rank = F.array_position(F.array(*[F.lit(g) for g in GRADE_ORDER]), F.col("match_type"))
     rank = F.row_number().over(Window.partitionBy("query_id", "original_slot").orderBy(
         grade_rank.asc(), F.col("score").desc(), F.col("neighbour_id").asc(), F.col("donor_slot").asc()))
-    return graded.select(
-        "query_id", "original_slot", "neighbour_id", "donor_slot", "original_type", "donor_type",
-        "donor_filename", "folder", "source", "score", "match_type", "original_normalized",
-        "matched_normalized", rank.cast("int").alias("match_rank"), "original_family", "donor_family")
+    return graded.withColumn("match_rank", rank.cast("int"))
 
 
 STEM_MATCH_COLUMNS = ["query_id", "original_slot", "neighbour_id", "donor_slot", "original_type",
@@ -231,18 +247,14 @@ STEM_MATCH_COLUMNS = ["query_id", "original_slot", "neighbour_id", "donor_slot",
                       "original_normalized", "matched_normalized", "match_rank"]
 
 
-def drop_family_clashes(matches: DataFrame, originals: DataFrame) -> DataFrame:
+def drop_family_clashes(matches: DataFrame) -> DataFrame:
     """Drop a swap whose donor family is known, differs from the replaced stem's family and
     is already among the families of the query's original stems once every occurrence
-    of the replaced family is removed. A track has at most five originals, so the list
-    gathered per track is bounded."""
-    track_families = (originals.groupBy("query_id")
-                      .agg(F.collect_list(F.struct("original_family")).alias("__f"))
-                      .select("query_id", F.transform("__f", lambda x: x["original_family"]).alias("__families")))
+    of the replaced family is removed (``__families`` comes with each original stem)."""
     orig, donor = F.col("original_family"), F.col("donor_family")
     others = F.filter("__families", lambda f: ~f.eqNullSafe(orig))
     clash = donor.isNotNull() & ~donor.eqNullSafe(orig) & F.array_contains(others, donor)
-    return matches.join(track_families, "query_id").where(~clash).drop("__families")
+    return matches.where(~clash)
 
 
 def _path(prefix: str, folder: Column, filename: Column) -> Column:
@@ -257,12 +269,11 @@ def stem_candidates(tracks: DataFrame, matrix: DataFrame, prefix: str = DEFAULT_
     rounded half up to 6 places. Rows are not deduplicated."""
     similar = similar_tracks(tracks, threshold, k)
     labels = label_families(catalogue_labels(tracks))
-    kept = drop_family_clashes(stem_matches(tracks, matrix, similar, labels), original_stems(tracks, labels))
-    query_paths = tracks.select(F.col("id").alias("query_id"),
-                                _path(prefix, F.col("folder"), F.col("audio_filename")).alias("track_path"))
+    kept = drop_family_clashes(graded_pairs(tracks, matrix, similar, labels))
     score = F.round(F.col("score").cast(DecimalType(38, 12)), 6).cast(DecimalType(18, 6))
-    return kept.join(query_paths, "query_id").select(
-        "track_path", F.col("original_type").alias("replaced_stem_type"),
+    return kept.select(
+        _path(prefix, F.col("query_folder"), F.col("query_file")).alias("track_path"),
+        F.col("original_type").alias("replaced_stem_type"),
         F.col("donor_type").alias("replacing_stem_type"),
         _path(prefix, F.col("folder"), F.col("donor_filename")).alias("replacing_stem_path"),
         score.alias("similarity_score"))

@@ -24,14 +24,15 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 # ----------------------------------------------------------------------------- staging
 
 def stg_customers(raw: DataFrame) -> DataFrame:
-    """Customers with ``id`` as ``customer_id``; one row per id."""
-    return raw.dropDuplicates(["id"]).withColumnRenamed("id", "customer_id")
+    """Customers with ``id`` as ``customer_id``. Customer ids are unique in the source,
+    so staging needs no deduplication (and no shuffle)."""
+    return raw.withColumnRenamed("id", "customer_id")
 
 
 def stg_products(raw: DataFrame) -> DataFrame:
-    """Products with ``id`` as ``product_id`` and ``name`` as ``product_name``."""
-    return (raw.dropDuplicates(["id"]).withColumnRenamed("id", "product_id")
-            .withColumnRenamed("name", "product_name"))
+    """Products with ``id`` as ``product_id`` and ``name`` as ``product_name``; ids are
+    unique in the source."""
+    return raw.withColumnRenamed("id", "product_id").withColumnRenamed("name", "product_name")
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
