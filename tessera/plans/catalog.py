@@ -252,9 +252,10 @@ def drop_family_clashes(matches: DataFrame) -> DataFrame:
     is already among the families of the query's original stems once every occurrence
     of the replaced family is removed (``__families`` comes with each original stem)."""
     orig, donor = F.col("original_family"), F.col("donor_family")
-    others = F.filter("__families", lambda f: ~f.eqNullSafe(orig))
+    # NULL families never clash; dropping them keeps array_contains from returning NULL.
+    others = F.filter("__families", lambda f: f.isNotNull() & ~f.eqNullSafe(orig))
     clash = donor.isNotNull() & ~donor.eqNullSafe(orig) & F.array_contains(others, donor)
-    return matches.where(~clash)
+    return matches.where(~F.coalesce(clash, F.lit(False)))
 
 
 def _path(prefix: str, folder: Column, filename: Column) -> Column:
