@@ -108,7 +108,9 @@ def family_accepted_values(mapping: DataFrame) -> DataFrame:
 def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose header total differs from the sum of their line totals by more than
     one cent; orders without lines and NULL totals are not reported."""
-    sums = (items.dropDuplicates(["id"]).groupBy("order_id")
+    # Partition lines on order_id once; deduplicating on (order_id, id) equals deduplicating
+    # on id (copies are identical) and the per-order sum reuses the same partitioning.
+    sums = (items.repartition("order_id").dropDuplicates(["order_id", "id"]).groupBy("order_id")
             .agg(F.sum("line_total").cast(MONEY_SUM).alias("calculated_total")))
     heads = orders.dropDuplicates(["id"]).select(F.col("id").alias("order_id"),
                                                  F.col("total_amount").alias("order_total"))
