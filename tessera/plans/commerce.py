@@ -106,6 +106,12 @@ def rollup_from_raw(raw_items: DataFrame, raw_products: DataFrame, raw_orders: D
 
 # ------------------------------------------------------------------------------ marts
 
+def _exact_mean(col: str) -> Column:
+    """Unrounded mean as a double: the exact decimal sum and the count, each converted to
+    double once, divided once (the correctly rounded quotient of those two)."""
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
+
+
 def _margin_pct(profit: Column, revenue: Column) -> Column:
     """profit / revenue x 100, unrounded; 0 unless revenue is positive."""
     ratio = profit.cast("double") / revenue.cast("double") * 100.0
@@ -136,7 +142,7 @@ def dim_customers(customers: DataFrame, fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lifetime_orders"),
         money_sum("order_revenue").alias("lifetime_revenue"),
         money_sum("order_profit").alias("lifetime_profit"),
-        exact_ratio(F.sum("order_revenue"), F.count("order_revenue")).cast("double").alias("avg_order_value"),
+        _exact_mean("order_revenue").alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -169,7 +175,7 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         money_sum("line_total").alias("total_revenue"),
         money_sum("gross_profit").alias("total_profit"),
-        exact_ratio(F.sum("unit_price"), F.count("unit_price")).cast("double").alias("avg_selling_price"),
+        _exact_mean("unit_price").alias("avg_selling_price"),
     )
     zero = F.lit(0).cast(MONEY_SUM)
     units = F.coalesce("total_quantity_sold", F.lit(0)).cast("bigint")
@@ -309,7 +315,7 @@ def order_kpis(fct: DataFrame) -> DataFrame:
     return fct.agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_sum("order_revenue").alias("total_revenue"),
-        exact_ratio(F.sum("order_profit"), F.count("order_profit")).cast("double").alias("avg_profit"))
+        _exact_mean("order_profit").alias("avg_profit"))
 
 
 def recent_orders(fct: DataFrame, n: int = 10) -> DataFrame:
