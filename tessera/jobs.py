@@ -438,12 +438,15 @@ def streaming_line_quarantine(spark: SparkSession, tables_dir: str, work: str |
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str, location: str | None = None,
                       models: list[str] | None = None) -> DataFrame:
-    """Build and write the star schema; return the written order fact."""
+    """Build and write the star schema (or the named ``models``); return the order fact,
+    as written when it is among the built models."""
     location = location or new_work_dir(spark, "warehouse")
     raw = {n: read_table(spark, tables_dir, n)
            for n in ("raw_customers", "raw_products", "raw_orders", "raw_order_items")}
     written = rf.refresh_warehouse(spark, raw, location, models)
-    return spark.read.parquet(written.get("fct_orders", f"{location}/fct_orders"))
+    if "fct_orders" in written:
+        return spark.read.parquet(written["fct_orders"])
+    return fct_orders(spark, tables_dir)
 
 
 def replacement_marts_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

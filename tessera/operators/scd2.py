@@ -53,11 +53,13 @@ def _differs(left: list[Column], right: list[Column]) -> Column:
 
 
 def _validate_source(source: DataFrame, key: str) -> None:
-    nulls = source.where(F.col(key).isNull()).limit(1).count()
-    if nulls:
+    """Reject NULL keys and keys with conflicting rows, in one aggregation job."""
+    stats = (source.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count_if(F.col(key).isNull()).alias("null_keys"),
+                  F.count_if(F.col("n") > 1).alias("conflicts")).first())
+    if stats.null_keys:
         raise HistoryRunError(f"source has rows with a NULL {key}")
-    conflicts = (source.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count())
-    if conflicts:
+    if stats.conflicts:
         raise HistoryRunError(f"source has conflicting rows for one {key}")
 
 
