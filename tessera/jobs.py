@@ -19,7 +19,7 @@ from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
-from tessera.sources.readers import read_table, scan_tracks, table_path
+from tessera.sources.readers import load_seed, read_table, scan_tracks, table_path
 from tessera.sources.sinks import export_csv
 from tessera.streaming import order_items as st
 
@@ -266,7 +266,7 @@ def stem_candidate_generation(spark: SparkSession, tables_dir: str, export_path:
     """Generate the candidates, export them as CSV and return the exported rows."""
     path = export_path or new_work_dir(spark, "stem_candidates")
     export_csv(_candidates(spark, tables_dir), path)
-    return spark.read.schema(rp.COMBINATION_SCHEMA).option("header", "true").csv(path)
+    return load_seed(spark, path, rp.COMBINATION_SCHEMA)
 
 
 def track_metadata_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:

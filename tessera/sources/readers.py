@@ -30,6 +30,8 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a CSV seed with a header. Column types are declared up front so decimals and
     zip codes survive parsing; an empty field reads as NULL."""
     return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
+            .option("escape", '"').option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "").csv(path))
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write CSV files with a header and no index column, replacing what is at ``path``.
+    Values are written as they are: outer spaces are kept and quotes are doubled.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part files read in
     order give the sorted table; no single task has to hold all rows.
     """
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", "true").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", "").csv(path))
 
 
