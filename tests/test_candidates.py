@@ -1,10 +1,12 @@
 """Candidate generation against a plain Python walk over the same tracks: similar tracks,
 stem pairs, grades and family clashes, as path rows."""
 
+import os
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pytest
 
 from tessera.functions.labels import family_dictionary
 from tessera.plans import catalog as ct
@@ -68,9 +70,11 @@ def reference_candidates(tracks: pd.DataFrame, allowed: set, prefix="s3://stems"
     return rows
 
 
-def test_candidates_equal_reference(spark, sf_small):
-    tracks = scan_tracks(spark, table_path(sf_small, "track_points"))
-    matrix = read_table(spark, sf_small, "family_matrix")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_candidates_equal_reference(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    tracks = scan_tracks(spark, table_path(tables, "track_points"))
+    matrix = read_table(spark, tables, "family_matrix")
     allowed = {(r.from_family, r.to_family) for r in ct.compatibility_pairs(matrix).collect()}
     expected = Counter(reference_candidates(tracks.toPandas(), allowed))
     got = Counter(tuple(r) for r in ct.stem_candidates(tracks, matrix).collect())

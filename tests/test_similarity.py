@@ -1,5 +1,7 @@
 """Tiled cosine top-k against brute force, and the approximate search's guarantees."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,8 +93,9 @@ def _reference_similar(tracks_pdf, threshold=0.7, k=10):
     return out
 
 
-def test_similar_tracks_equals_reference(spark, sf_small):
-    tracks = scan_tracks(spark, table_path(sf_small, "track_points"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_similar_tracks_equals_reference(spark, data_root, folder):
+    tracks = scan_tracks(spark, table_path(os.path.join(data_root, folder), "track_points"))
     expected = _reference_similar(tracks.toPandas())
     got = {(r.query_id, r.neighbour_id): r.score for r in ct.similar_tracks(tracks).collect()}
     assert got.keys() == expected.keys()
