@@ -2,7 +2,7 @@
 
 Queries and candidates meet only inside equal block keys (for tracks: key, tempo and
 vector length). A block can be arbitrarily large, so it is cut into tiles of at most
-about ``tile_size`` rows per side: each query row is sent to every candidate tile of
+about ``tile_size`` rows per side (default 4096): each query row is sent to every candidate tile of
 its block and each candidate row to every query tile, and one task scores one
 (query tile, candidate tile) pair with a NumPy matrix product. A task only ever holds
 two bounded tiles and emits at most ``k`` rows per query, never all pairs; a final
@@ -27,7 +27,7 @@ PAIR_SCHEMA = StructType([
     StructField("score", DoubleType(), False),
 ])
 
-DEFAULT_TILE = 1024
+DEFAULT_TILE = 4096
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -44,12 +44,32 @@ def _empty_pairs() -> pa.Table:
                      "score": pa.array([], pa.float64())})
 
 
-def tile_top_k(threshold: float, k: int):
+def _chunk_top_k(scores: np.ndarray, threshold: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's best ``k`` entries with score >= threshold, ties by
+    column (columns are in id order). ``argpartition`` finds each row's k-th best score;
+    only entries at or above it are sorted, so ties at the cut are resolved exactly."""
+    n_rows, n_cols = scores.shape
+    if n_cols > k:
+        part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
+        cut = np.maximum(kth, threshold)
+    else:
+        cut = np.full(n_rows, threshold)
+    rows, cols = np.nonzero(scores >= cut[:, None])
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(len(rows)) - starts) < k
+    return rows[keep], cols[keep]
+
+
+def tile_top_k(threshold: float, k: int, chunk_rows: int = 512):
     """Arrow cogroup function scoring one (query tile, candidate tile) pair.
 
     Scores are dot / (|q| |c|) in float64. A zero vector on either side gives no score.
     Per query it returns the candidates with score >= threshold among its best ``k`` by
-    score descending, ties by candidate id ascending.
+    score descending, ties by candidate id ascending. Queries are scored ``chunk_rows``
+    at a time, so memory stays bounded for any tile size.
     """
 
     def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -68,14 +88,16 @@ def tile_top_k(threshold: float, k: int):
         c_ids, c, c_norm = c_ids[c_ok], c[c_ok], c_norm[c_ok]
         if len(q_ids) == 0 or len(c_ids) == 0:
             return _empty_pairs()
-        scores = (q @ c.T) / np.outer(q_norm, c_norm)
-        kk = min(k, scores.shape[1])
-        # Stable sort on the negated score keeps id order among equal scores.
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-        top = np.take_along_axis(scores, best, axis=1)
-        rows, cols = np.nonzero(top >= threshold)
-        return pa.table({"query_id": q_ids[rows], "neighbour_id": c_ids[best[rows, cols]],
-                         "score": top[rows, cols]})
+        out_q, out_c, out_s = [], [], []
+        for lo in range(0, len(q_ids), chunk_rows):
+            hi = min(lo + chunk_rows, len(q_ids))
+            scores = (q[lo:hi] @ c.T) / np.outer(q_norm[lo:hi], c_norm)
+            rows, cols = _chunk_top_k(scores, threshold, k)
+            out_q.append(q_ids[lo:hi][rows])
+            out_c.append(c_ids[cols])
+            out_s.append(scores[rows, cols])
+        return pa.table({"query_id": np.concatenate(out_q), "neighbour_id": np.concatenate(out_c),
+                         "score": np.concatenate(out_s)})
 
     return kernel
 

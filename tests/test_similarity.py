@@ -119,3 +119,17 @@ def test_approximate_search_keeps_recall_and_exact_scores(spark, sf_medium):
             assert score == pytest.approx(exact[key], rel=1e-6)
     recall = sum(1 for key in exact if key in approx) / max(1, len(exact))
     assert recall >= 0.9, recall
+
+
+def test_chunk_top_k_breaks_ties_by_column():
+    from tessera.operators.similarity import _chunk_top_k
+    rng = np.random.default_rng(11)
+    scores = rng.choice([0.1, 0.5, 0.7, 0.9], size=(40, 25))
+    for k in (1, 3, 25, 30):
+        rows, cols = _chunk_top_k(scores, 0.5, k)
+        got = sorted(zip(rows.tolist(), cols.tolist()))
+        expected = []
+        for r in range(scores.shape[0]):
+            ranked = sorted((-scores[r, c], c) for c in range(scores.shape[1]))[:k]
+            expected += [(r, c) for s, c in ranked if -s >= 0.5]
+        assert got == sorted(expected)
