@@ -202,7 +202,8 @@ def monthly_revenue(fct: DataFrame) -> DataFrame:
     monthly = (fct.withColumn("month", F.date_format(F.col("order_date"), "yyyy-MM"))
                .withColumn("__margin", F.when(F.col("profit_margin_pct").isNotNull(), margin))
                .groupBy("month").agg(
-                   F.count_distinct("order_id").alias("total_orders"),
+                   # order_id is unique in the fact, so a plain count is its distinct count
+                   F.count("order_id").alias("total_orders"),
                    F.count_distinct("customer_id").alias("unique_customers"),
                    money_sum("order_revenue").alias("total_revenue"),
                    money_sum("order_profit").alias("total_profit"),
