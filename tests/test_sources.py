@@ -51,3 +51,11 @@ def test_views_and_tables(spark, sf_small, scratch):
     publish_table(df, f"{scratch}/t")
     publish_table(df, f"{scratch}/t")
     assert spark.read.parquet(f"{scratch}/t").count() == df.count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_small, scratch, capsys):
+    from tessera.__main__ import job_names, main
+    names = job_names()
+    assert "monthly_revenue" in names and "stem_candidate_generation" in names
+    assert main(["segment_counts", sf_small, "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
