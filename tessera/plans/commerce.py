@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.enrich import with_days_since
 from tessera.functions.numeric import (
     MONEY_SUM, exact_ratio, mean_exact, money_sum, pct, round_half_up,
 )
@@ -240,13 +241,6 @@ def customer_cohorts(dim: DataFrame) -> DataFrame:
             .orderBy(F.col("cohort").desc()))
 
 
-def with_days_since(df: DataFrame, column: str, as_of: dt.date | None = None,
-                    name: str = "days_since") -> DataFrame:
-    """Add whole calendar days from the date of ``column`` to ``as_of`` (default today)."""
-    ref = F.lit(as_of) if as_of else F.current_date()
-    return df.withColumn(name, F.datediff(ref, F.to_date(F.col(column))).cast("int"))
-
-
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
             .when((r >= 3) & (f >= 3) & (m >= 3), "Loyal Customers")

@@ -66,3 +66,16 @@ def test_replacement_refresh_writes_eight_marts(spark, sf_small, scratch):
     assert recs == rows(jobs.replacement_marts_refresh(spark, sf_small, f"{scratch}/m"))
     direct = jobs.replacement_recommendations(spark, sf_small).drop("similarity_category")
     assert len(recs) == direct.count()
+
+
+def test_quality_report_stores_failing_rows(spark, sf_small, scratch):
+    report = jobs.quality_report(spark, sf_small, failures_path=f"{scratch}/failures")
+    failing = {r.check_name: r.failures for r in report.where("status = 'fail'").collect()}
+    assert failing, "the generated tables carry planted faults"
+    for name, count in failing.items():
+        assert spark.read.parquet(f"{scratch}/failures/{name}").count() == count
+    passing = [r.check_name for r in report.where("status = 'pass'").collect()]
+    for name in passing:
+        assert not os.path.exists(f"{scratch}/failures/{name}")
+    from tessera.plans.audits import tally
+    assert tally(report) == {"passed": len(passing), "failed": len(failing)}
