@@ -9,6 +9,7 @@ recomputed per mart. Rerunning over unchanged inputs writes identical tables.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +55,12 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     if "fct_orders" in selected or "dim_customers" in selected:
         written["fct_orders"] = publish_table(fct, _mart(location, "fct_orders"))
         fct = spark.read.parquet(written["fct_orders"])
+    dims = {}
     if "dim_customers" in selected:
-        written["dim_customers"] = publish_table(cm.dim_customers(customers, fct), _mart(location, "dim_customers"))
+        dims["dim_customers"] = (lambda: cm.dim_customers(customers, fct), _mart(location, "dim_customers"))
     if "dim_products" in selected:
-        written["dim_products"] = publish_table(cm.dim_products(products, costed), _mart(location, "dim_products"))
+        dims["dim_products"] = (lambda: cm.dim_products(products, costed), _mart(location, "dim_products"))
+    written.update(_write_concurrently(dims))
     if "fct_orders" not in selected:
         written.pop("fct_orders", None)
     return written
@@ -101,7 +104,16 @@ def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFra
         "best_replacements": lambda: rp.best_replacements(top),
         "replacement_recommendations": lambda: rp.replacement_recommendations(top),
     }
-    return {name: publish_table(build(), _mart(location, name)) for name, build in builders.items()}
+    return _write_concurrently({name: (build, _mart(location, name)) for name, build in builders.items()})
+
+
+def _write_concurrently(targets: dict, workers: int = 4) -> dict[str, str]:
+    """Write independent marts as concurrent Spark jobs (submitted from a few threads),
+    so small marts do not leave the cluster idle one after another."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(lambda b=build, p=path: publish_table(b(), p))
+                   for name, (build, path) in targets.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def replacement_checks(spark: SparkSession, tracks: DataFrame, matrix: DataFrame, mapping: DataFrame,

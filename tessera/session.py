@@ -18,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Partition sizing: scans split at 256 MB, shuffles start wide and adaptive execution
     # coalesces them towards 256 MB each, so partitions fit executor memory at any scale.
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
