@@ -1,11 +1,13 @@
 """Type 2 slowly changing history on plain Parquet files.
 
-A history is kept as two kinds of files under one folder:
+A history is kept under one folder:
 
-* ``open/run=<n>``: every open version after run n, one row per key (rewritten per run);
-* ``closed/run=<n>``: the versions that run n closed (append-only, never rewritten);
+* ``versions/run=<n>/kind=open``: every open version after run n, one row per key;
+* ``versions/run=<n>/kind=closed``: the versions that run n closed (never rewritten later);
 * ``runs/run=<n>``: a one-row log entry written last, marking run n complete.
 
+Both kinds of a run are written by one job.
+
 A run reads only the open versions of the previous run and the new source, so its cost
 grows with the number of keys, not with the length of history. A run that stops before
 its log entry is written is simply redone; a run whose time is already logged is a
@@ -84,11 +86,12 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
     version_cols = [key, *carried, *tracked]
     opened = F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat())))
 
-    prev = _read_or_none(spark, f"{location}/open/run={runs[-1][0]}") if runs else None
+    prev = (_versions(spark, location).where((F.col("run") == runs[-1][0]) & (F.col("kind") == "open"))
+            .drop("run", "kind") if runs else None)
     if prev is None:
-        new_open = src.select(*version_cols, ts.alias("valid_from"), F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
-                              opened.alias("version_id"), F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"))
-        closed = None
+        out = src.select(*version_cols, ts.alias("valid_from"), F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
+                         opened.alias("version_id"), F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"),
+                         F.lit("open").alias("kind"))
     else:
         p = prev.alias("p")
         s = src.alias("s")
@@ -96,30 +99,33 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
         in_prev, in_src = F.col(f"p.{key}").isNotNull(), F.col(f"s.{key}").isNotNull()
         changed = in_prev & in_src & _differs([F.col(f"p.{c}") for c in tracked], [F.col(f"s.{c}") for c in tracked])
         joined = joined.withColumn("__state", F.when(~in_prev, "new").when(changed, "changed").otherwise("kept"))
-        kept = joined.where("__state = 'kept'").select("p.*")
+        kept = joined.where("__state = 'kept'").select("p.*").withColumn("kind", F.lit("open"))
         fresh = (joined.where("__state != 'kept'")
                  .select(*[F.col(f"s.{c}").alias(c) for c in version_cols], ts.alias("valid_from"),
                          F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
                          F.md5(F.concat_ws("|", F.col(f"s.{key}").cast("string"), F.lit(run_ts.isoformat()))).alias("version_id"),
-                         F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at")))
-        new_open = kept.unionByName(fresh)
-        closed = joined.where("__state = 'changed'").select("p.*").withColumn("valid_to", ts)
-    new_open.write.mode("overwrite").parquet(f"{location}/open/run={run}")
-    if closed is not None:
-        closed.write.mode("overwrite").parquet(f"{location}/closed/run={run}")
+                         F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"),
+                         F.lit("open").alias("kind")))
+        closed = (joined.where("__state = 'changed'").select("p.*").withColumn("valid_to", ts)
+                  .withColumn("kind", F.lit("closed")))
+        out = kept.unionByName(fresh).unionByName(closed)
+    out.write.mode("overwrite").partitionBy("kind").parquet(f"{location}/versions/run={run}")
     spark.createDataFrame([(run, run_ts)], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(f"{location}/runs/run={run}")
     return True
 
 
+def _versions(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(f"{location}/versions")
+
+
 def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """Every version after the last completed run: closed versions of completed runs plus
-    the open versions of the last run."""
+    """Every version after the last completed run: versions closed by completed runs plus
+    the open versions of the last run. Files of an unfinished later run are ignored."""
     runs = completed_runs(spark, location)
     if not runs:
         raise HistoryRunError(f"no completed run at {location}")
-    done = [r for r, _ in runs]
-    history = spark.read.parquet(f"{location}/open/run={done[-1]}")
-    closed_paths = [f"{location}/closed/run={r}" for r in done[1:]]
-    if closed_paths:
-        history = history.unionByName(spark.read.schema(history.schema).parquet(*closed_paths))
-    return history
+    last = runs[-1][0]
+    run, kind = F.col("run"), F.col("kind")
+    return (_versions(spark, location)
+            .where((run <= last) & (((run == last) & (kind == "open")) | (kind == "closed")))
+            .drop("run", "kind"))
