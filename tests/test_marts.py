@@ -1,7 +1,6 @@
 """Replacement marts against DuckDB statements over the same candidate, metadata and
 family-mapping inputs, plus a hand-worked three-row example."""
 
-import os
 from decimal import Decimal as D
 
 import duckdb
