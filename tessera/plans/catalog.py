@@ -156,12 +156,13 @@ def similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: i
 
 
 def approx_similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
-                          exact_max: int = 512, tables: int = 8, bits: int = 3) -> DataFrame:
+                          exact_max: int = 512, tables: int = 8, bucket_rows: int = 2048) -> DataFrame:
     """``similar_tracks`` with SimHash buckets inside blocks of more than ``exact_max``
-    candidates: bounded work per block at the price of recall; scores stay exact."""
+    candidates: work per block grows linearly instead of quadratically, at the price of
+    recall; scores stay exact."""
     queries, candidates = _search_sides(tracks)
     top = approx_cosine_top_k(queries, candidates, ["key", "tempo", "dim"], threshold, k,
-                              exact_max=exact_max, tables=tables, bits=bits)
+                              exact_max=exact_max, tables=tables, bucket_rows=bucket_rows)
     return _drop_identity(top)
 
 

@@ -103,10 +103,11 @@ def test_similar_tracks_equals_reference(spark, data_root, folder):
         assert got[key] == pytest.approx(score, rel=1e-9)
 
 
-def test_approximate_search_keeps_recall_and_exact_scores(spark, sf_medium):
+@pytest.mark.parametrize("bucket_rows", [2048, 4])
+def test_approximate_search_keeps_recall_and_exact_scores(spark, sf_medium, bucket_rows):
     tracks = scan_tracks(spark, table_path(sf_medium, "track_points"))
     exact = {(r.query_id, r.neighbour_id): r.score for r in ct.similar_tracks(tracks).collect()}
-    approx_rows = ct.approx_similar_tracks(tracks, exact_max=8).collect()
+    approx_rows = ct.approx_similar_tracks(tracks, exact_max=8, bucket_rows=bucket_rows).collect()
     approx = {(r.query_id, r.neighbour_id): r.score for r in approx_rows}
     assert len(approx) == len(approx_rows)
     per_query = {}
