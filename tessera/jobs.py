@@ -423,15 +423,14 @@ def incremental_order_item_load(spark: SparkSession, tables_dir: str, work: str
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "daily_revenue")
-    return st.daily_revenue(spark, _landed_lines(tables_dir), f"{work}/daily",
-                            f"{work}/checkpoint")
+    return st.daily_revenue(spark, _landed_lines(tables_dir), f"{work}/daily", work)
 
 
 def streaming_line_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "line_quarantine")
     return st.quarantine(spark, _landed_lines(tables_dir),
                          read_table(spark, tables_dir, "raw_orders"), read_table(spark, tables_dir, "raw_products"),
-                         f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint")
+                         f"{work}/clean", f"{work}/quarantine", work)
 
 
 # ---------------------------------------------------------------------- full refreshes

@@ -1,9 +1,15 @@
 """Streaming jobs over order lines landing as Parquet files.
 
 All three read the landed files with the declared order-line schema, keep their progress
-in a checkpoint folder, and write with ``foreachBatch`` so that a replayed micro-batch
-(after a crash between writing and committing) overwrites its own output instead of
-adding to it: each batch writes only its own ``batch=<id>`` partition.
+in a checkpoint folder, and write with ``foreachBatch``. Each micro-batch writes only its
+own ``batch=<id>`` partitions, so a batch replayed after a crash (between writing and
+committing) overwrites its own output instead of adding to it.
+
+"Each id once" is kept without unbounded stream state: the ids already taken are stored
+as a table partitioned by id range (``id >> 24``). A micro-batch deduplicates itself and
+anti-joins only the ranges its ids fall into (order-line ids grow with time, so those are
+few); when a batch touches more than ``MAX_PRUNED_RANGES`` ranges it falls back to
+joining every range.
 """
 
 from __future__ import annotations
@@ -16,6 +22,9 @@ from tessera.functions.numeric import MONEY_SUM
 from tessera.sources.schemas import RAW_ORDER_ITEMS
 
 BATCH = "batch"
+ID_RANGE = "id_range"
+RANGE_BITS = 24
+MAX_PRUNED_RANGES = 1024
 
 
 def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -25,9 +34,9 @@ def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
 
 
 def _earlier_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -44,18 +53,34 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
+def first_seen(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's lines (one per id) whose id no earlier batch has taken, with their
+    ``id_range``. ``seen`` is a table of (id_range, id, batch) partitioned by range and
+    batch; the caller records this batch's ids there."""
+    fresh = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.shiftright(F.col("id"), RANGE_BITS))
+    earlier = _earlier_rows(spark, seen, batch_id)
+    if earlier is None:
+        return fresh
+    ranges = fresh.select(ID_RANGE).distinct()
+    if ranges.limit(MAX_PRUNED_RANGES + 1).count() <= MAX_PRUNED_RANGES:
+        touched = [r[ID_RANGE] for r in ranges.collect()]
+        earlier = earlier.where(F.col(ID_RANGE).isin(touched))
+    return fresh.join(earlier.select(ID_RANGE, "id"), [ID_RANGE, "id"], "left_anti")
+
+
+def _record_seen(lines: DataFrame, seen: str, batch_id: int) -> None:
+    _write_batch(lines.select(ID_RANGE, "id"), seen, batch_id, (ID_RANGE,))
+
+
 # ------------------------------------------------------------------- incremental load
 
 def load_new_lines(spark: SparkSession, target: str):
-    """foreachBatch function appending the batch's lines whose id is not yet in the target
-    (earlier batches); the batch itself is deduplicated on id first."""
+    """foreachBatch function appending the batch's lines whose id is not yet in the
+    target; the target itself serves as the table of ids taken."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["id"])
-        earlier = _earlier_rows(spark, target, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("id"), "id", "left_anti")
-        _write_batch(fresh, target, batch_id)
+        fresh = first_seen(spark, batch, target, batch_id)
+        _write_batch(fresh, target, batch_id, (ID_RANGE,))
 
     return load
 
@@ -70,7 +95,7 @@ def incremental_load(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BATCH).select(*RAW_ORDER_ITEMS.fieldNames())
+    return spark.read.parquet(target).select(*RAW_ORDER_ITEMS.fieldNames())
 
 
 # ------------------------------------------------------------------- daily revenue
@@ -83,18 +108,25 @@ def daily_totals(lines: DataFrame) -> DataFrame:
                  F.sum("line_total").cast(MONEY_SUM).alias("revenue")))
 
 
-def daily_revenue(spark: SparkSession, source: str, output: str, checkpoint: str,
+def daily_revenue(spark: SparkSession, source: str, output: str, work: str,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """Keep daily totals up to date as lines arrive. Ids are deduplicated in the stream's
-    state; the per-day aggregate has no watermark, so a late line still updates its own
-    day. After every micro-batch the full (small, one row per day) table is rewritten."""
-    stream = read_line_stream(spark, source, files_per_trigger).dropDuplicates(["id"])
-    totals = daily_totals(stream)
+    """Keep daily totals up to date as lines arrive. Each micro-batch adds the totals of
+    its first-seen lines as a per-day delta (a late line lands in its own day), then the
+    daily table is rewritten as the sum of all deltas: one row per day, a small table."""
+    seen, deltas = f"{work}/seen", f"{work}/deltas"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        fresh = first_seen(spark, batch, seen, batch_id).persist()
+        _write_batch(daily_totals(fresh), deltas, batch_id)
+        _record_seen(fresh, seen, batch_id)
+        fresh.unpersist()
+        (spark.read.parquet(deltas).where(F.col(BATCH) <= batch_id).groupBy("day")
+         .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+              F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+         .write.mode("overwrite").parquet(output))
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    stream = read_line_stream(spark, source, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(publish), f"{work}/checkpoint")
     return spark.read.parquet(output)
 
 
@@ -102,8 +134,8 @@ def daily_revenue(spark: SparkSession, source: str, output: str, checkpoint: str
 
 def line_reasons(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with ``reasons``: 'negative_quantity', 'unknown_order', 'unknown_product'
-    (empty when the line is clean). Order and product ids are static tables joined to the
-    stream; each is reduced to distinct ids first."""
+    (empty when the line is clean). Order and product ids are fixed tables joined to each
+    batch; each is reduced to distinct ids first."""
     order_ids = orders.select(F.col("id").alias("order_id")).distinct().withColumn("__order", F.lit(True))
     product_ids = products.select(F.col("id").alias("product_id")).distinct().withColumn("__product", F.lit(True))
     checked = lines.join(order_ids, "order_id", "left").join(product_ids, "product_id", "left")
@@ -115,19 +147,20 @@ def line_reasons(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
 
 
 def quarantine(spark: SparkSession, source: str, orders: DataFrame, products: DataFrame, clean: str,
-               quarantined: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+               quarantined: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Route streamed lines (ids once) to ``clean`` or, with their reasons, to
     ``quarantined``; returns (order_item_id, reason) rows of the quarantine."""
-    stream = read_line_stream(spark, source, files_per_trigger).dropDuplicates(["id"])
-    checked = line_reasons(stream, orders, products)
+    seen = f"{work}/seen"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_batch(batch.where(F.size("reasons") == 0).drop("reasons"), clean, batch_id)
-        _write_batch(batch.where(F.size("reasons") > 0)
+        checked = line_reasons(first_seen(spark, batch, seen, batch_id), orders, products).persist()
+        _write_batch(checked.where(F.size("reasons") == 0).drop("reasons", ID_RANGE), clean, batch_id)
+        _write_batch(checked.where(F.size("reasons") > 0)
                      .select(F.col("id").alias("order_item_id"), F.explode("reasons").alias("reason")),
                      quarantined, batch_id)
-        batch.unpersist()
+        _record_seen(checked, seen, batch_id)
+        checked.unpersist()
 
-    _run(checked.writeStream.foreachBatch(route), checkpoint)
+    stream = read_line_stream(spark, source, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(route), f"{work}/checkpoint")
     return spark.read.parquet(quarantined).drop(BATCH)

@@ -44,18 +44,29 @@ def test_daily_revenue_and_quarantine_match_batch(spark, sf_small, scratch):
     items, staged = landed(spark, sf_small, scratch)
     landing = f"{scratch}/landing"
     land(staged, landing, 0)
-    st.daily_revenue(spark, landing, f"{scratch}/daily", f"{scratch}/ckpt_d")
+    st.daily_revenue(spark, landing, f"{scratch}/daily", f"{scratch}/work_d")
     land(staged, landing, 1)
     land(staged, landing, 2)
-    daily = st.daily_revenue(spark, landing, f"{scratch}/daily", f"{scratch}/ckpt_d")
+    daily = st.daily_revenue(spark, landing, f"{scratch}/daily", f"{scratch}/work_d")
     expected = st.daily_totals(items.dropDuplicates(["id"]))
     assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, expected.collect()))
 
     orders = read_table(spark, sf_small, "raw_orders")
     products = read_table(spark, sf_small, "raw_products")
-    q = st.quarantine(spark, landing, orders, products, f"{scratch}/clean", f"{scratch}/quar", f"{scratch}/ckpt_q")
+    q = st.quarantine(spark, landing, orders, products, f"{scratch}/clean", f"{scratch}/quar", f"{scratch}/work_q")
     reasons = st.line_reasons(items.dropDuplicates(["id"]), orders, products)
     exp = reasons.select(F.col("id").alias("order_item_id"), F.explode("reasons").alias("reason"))
     assert sorted(map(tuple, q.collect())) == sorted(map(tuple, exp.collect()))
-    clean = spark.read.parquet(f"{scratch}/clean")
+    clean = spark.read.parquet(f"{scratch}/clean").drop("batch")
     assert clean.count() + reasons.where(F.size("reasons") > 0).count() == items.dropDuplicates(["id"]).count()
+
+
+def test_first_seen_without_range_pruning_gives_the_same_lines(spark, sf_small, scratch, monkeypatch):
+    items, staged = landed(spark, sf_small, scratch)
+    landing = f"{scratch}/landing"
+    for i in range(3):
+        land(staged, landing, i)
+    monkeypatch.setattr(st, "MAX_PRUNED_RANGES", 0)
+    final = st.incremental_load(spark, landing, f"{scratch}/target", f"{scratch}/ckpt", files_per_trigger=1)
+    expected = items.dropDuplicates(["id"])
+    assert final.count() == expected.count() and final.exceptAll(expected).count() == 0
