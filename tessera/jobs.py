@@ -31,20 +31,25 @@ def _raw(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line (once per id) with product attributes and current cost, the order's
+    customer, date and status, and the line's cost and gross profit."""
     items, products, orders = _raw(spark, tables_dir, "raw_order_items", "raw_products", "raw_orders")
     return cm.order_lines(cm.stg_order_items(items), cm.stg_products(products), cm.stg_orders(orders))
 
 
 def order_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order with distinct products, units, revenue, cost and profit of its lines."""
     items, products, orders = _raw(spark, tables_dir, "raw_order_items", "raw_products", "raw_orders")
     return cm.rollup_from_raw(items, products, orders)
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact: the per-order roll-up with its unrounded profit margin."""
     return cm.fct_orders(order_rollup(spark, tables_dir))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension: lifetime orders, revenue, profit, average order value, first/last order and segment."""
     (customers,) = _raw(spark, tables_dir, "raw_customers")
     return cm.dim_customers(cm.stg_customers(customers), fct_orders(spark, tables_dir))
 
@@ -55,39 +60,48 @@ def _product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension: orders, units, revenue, profit, mean selling price and performance class."""
     (products,) = _raw(spark, tables_dir, "raw_products")
     return cm.dim_products(cm.stg_products(products), _product_lines(spark, tables_dir))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders, customers, revenue, profit, averages and growth against the previous month with orders."""
     return cm.monthly_revenue(fct_orders(spark, tables_dir))
 
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first order, with size, value and segment mix."""
     return cm.customer_cohorts(dim_customers(spark, tables_dir))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintiles and RFM segments of customers with orders."""
     return cm.customer_rfm(dim_customers(spark, tables_dir))
 
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margins, stock-to-sales ratio, performance class and global revenue, profit and quantity ranks."""
     return cm.product_performance(dim_products(spark, tables_dir))
 
 
 def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of customers in each segment."""
     return cm.segment_counts(dim_customers(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with the most revenue."""
     return cm.top_products(dim_products(spark, tables_dir))
 
 
 def order_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of orders, total revenue and mean profit per order."""
     return cm.order_kpis(fct_orders(spark, tables_dir))
 
 
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten latest orders of the order fact."""
     return cm.recent_orders(fct_orders(spark, tables_dir))
 
 
@@ -102,42 +116,50 @@ def _items_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantity_sign_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order line's quantity with a non-negative flag."""
     items = _items_once(spark, tables_dir).select(F.col("id").alias("order_item_id"), "quantity")
     return en.flag_non_negative(items, "quantity")
 
 
 def customer_phone_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's phone with a flag for the short 'NNN-NNNN' form."""
     customers = read_table(spark, tables_dir, "raw_customers")
     return en.flag_valid_phone(customers.select(F.col("id").alias("customer_id"), "phone"), "phone")
 
 
 def customer_email_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's email with a flag for a valid shape."""
     customers = read_table(spark, tables_dir, "raw_customers")
     return en.flag_valid_email(customers.select(F.col("id").alias("customer_id"), "email"), "email")
 
 
 def order_profit_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's revenue, cost and margin rounded to 2 places."""
     fct = fct_orders(spark, tables_dir).select("order_id", "order_revenue", "order_cost")
     return en.with_profit_margin(fct, "order_revenue", "order_cost", "margin_pct")
 
 
 def days_since_last_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days from each customer's last order to the reference date."""
     dim = dim_customers(spark, tables_dir).select("customer_id", "last_order_date")
     return en.with_days_since(dim, "last_order_date", cm.DEFAULT_AS_OF, "days_since_last_order")
 
 
 def order_item_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An MD5 surrogate key of each line's order, product and discount."""
     items = _items_once(spark, tables_dir)
     keyed = en.with_surrogate_key(items, ["order_id", "product_id", "discount_amount"], "line_key")
     return keyed.select(F.col("id").alias("order_item_id"), "line_key")
 
 
 def order_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, month, day, quarter and padded weekday and month names of each order date."""
     orders = _orders_once(spark, tables_dir).select(F.col("id").alias("order_id"), "order_date")
     return en.with_date_parts(orders, "order_date")
 
 
 def order_fiscal_years(spark: SparkSession, tables_dir: str, start_month: int = 1) -> DataFrame:
+    """The fiscal year of each order date, named by the year in which it starts."""
     orders = _orders_once(spark, tables_dir).select(F.col("id").alias("order_id"), "order_date")
     return en.with_fiscal_year(orders, "order_date", start_month)
 
@@ -150,47 +172,59 @@ def _commerce_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: ids occurring in more than one row of a raw commerce table."""
     return au.duplicate_keys(_commerce_tables(spark, tables_dir))
 
 
 def missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: required columns holding NULLs, with row counts."""
     return au.missing_required(_commerce_tables(spark, tables_dir))
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: foreign keys of orders and lines without a parent row."""
     return au.orphan_keys(_commerce_tables(spark, tables_dir))
 
 
 def family_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: family names in the stem family mapping outside the seven accepted ones."""
     return au.family_accepted_values(read_table(spark, tables_dir, "stem_family_map"))
 
 
 def order_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: orders whose header total differs from their lines by more than a cent."""
     return au.order_total_mismatches(read_table(spark, tables_dir, "raw_orders"),
                                      read_table(spark, tables_dir, "raw_order_items"))
 
 
 def negative_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: order lines with a negative quantity."""
     return au.negative_quantities(read_table(spark, tables_dir, "raw_order_items"))
 
 
 def invalid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: products with a non-positive price or negative cost."""
     return au.invalid_prices(read_table(spark, tables_dir, "raw_products"))
 
 
 def invalid_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: orders with a status outside the six known values."""
     return au.invalid_order_status(read_table(spark, tables_dir, "raw_orders"))
 
 
 def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails shared by more than one customer."""
     return au.duplicate_emails(dim_customers(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None) -> DataFrame:
+    """One pass/fail row per data check of the raw commerce tables and the family
+    mapping; with ``failures_path`` the failing rows of each check are stored."""
     return au.quality_report(au.commerce_checks(_commerce_tables(spark, tables_dir)), failures_path)
 
 
 def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (table, id, rule) that a raw row breaks: duplicate key, missing value, length or parent."""
     return ld.source_violations(_commerce_tables(spark, tables_dir))
 
 
@@ -211,48 +245,59 @@ def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track collection as one flat, typed row per track with its audio vector."""
     return _tracks(spark, tables_dir)
 
 
 def eligible_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks that can be searched: a vector, a key, a tempo and a usable stem in slots 1-5."""
     return ct.eligible_tracks(_tracks(spark, tables_dir)).select("id", "key", "tempo")
 
 
 def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each eligible track's most similar tracks by audio cosine within its key and tempo."""
     return ct.similar_tracks(_tracks(spark, tables_dir))
 
 
 def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similar-track search with SimHash buckets inside very large key and tempo blocks."""
     return ct.approx_similar_tracks(_tracks(spark, tables_dir))
 
 
 def neighbour_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each similar track labelled with its position and its genre, mood and energy."""
     tracks = _tracks(spark, tables_dir)
     return ct.neighbour_descriptions(ct.similar_tracks(tracks), tracks)
 
 
 def stem_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per usable stem slot, as original (slots 1-5) and donor (slots 1-7)."""
     return ct.stem_slots(_tracks(spark, tables_dir))
 
 
 def canonical_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue instrument label with its canonical form."""
     return ct.canonical_labels(ct.catalogue_labels(_tracks(spark, tables_dir)))
 
 
 def label_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue instrument label with its canonical form and instrument family."""
     return ct.label_families(ct.catalogue_labels(_tracks(spark, tables_dir)))
 
 
 def compatibility_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed family pairs that the compatibility grid allows."""
     return ct.compatibility_pairs(read_table(spark, tables_dir, "family_matrix"))
 
 
 def label_pair_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The match grade of every ordered pair of catalogue labels."""
     labels = ct.catalogue_labels(_tracks(spark, tables_dir))
     return ct.label_pair_grades(labels, ct.compatibility_pairs(read_table(spark, tables_dir, "family_matrix")))
 
 
 def stem_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graded pairs of original stems and similar tracks' stems, ranked per original stem."""
     tracks = _tracks(spark, tables_dir)
     matrix = read_table(spark, tables_dir, "family_matrix")
     return ct.stem_matches(tracks, matrix, ct.similar_tracks(tracks)).select(*ct.STEM_MATCH_COLUMNS)
@@ -278,6 +323,7 @@ def track_metadata_export(spark: SparkSession, tables_dir: str, export_path: str
 
 
 def metadata_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track count, distinct genres, moods and keys, and tempo range of the exported metadata."""
     return ct.metadata_summary(ct.track_metadata(_tracks(spark, tables_dir)))
 
 
@@ -296,61 +342,75 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate swaps with a similarity category and the track and donor folders."""
     return _staged(spark, tables_dir)
 
 
 def combinations_with_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged swaps with the track's genre, mood, energy, key, tempo and source."""
     tracks = _tracks(spark, tables_dir)
     candidates = ct.stem_candidates(tracks, read_table(spark, tables_dir, "family_matrix"))
     return rp.with_track_metadata(rp.stage_combinations(candidates), ct.track_metadata(tracks))
 
 
 def combinations_with_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swaps with the families of the replaced and replacing types from the mapping."""
     return rp.with_stem_families(combinations_with_metadata(spark, tables_dir),
                                  read_table(spark, tables_dir, "stem_family_map"))
 
 
 def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swaps with quality tier, same-family flag and weighted composite score."""
     return _scored(spark, tables_dir)
 
 
 def top_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best options per stem type of each track."""
     return rp.top_combinations(_scored(spark, tables_dir))
 
 
 def stem_compatibility_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity statistics per pair of replaced and replacing stem types."""
     return rp.stem_compatibility_matrix(_staged(spark, tables_dir))
 
 
 def track_replacement_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and quality of replacement options per track."""
     return rp.track_replacement_options(_staged(spark, tables_dir))
 
 
 def popular_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred donor stems used most often."""
     return rp.popular_replacements(_staged(spark, tables_dir))
 
 
 def family_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality-tier distribution and scores per pair of families."""
     return rp.family_compatibility(_scored(spark, tables_dir))
 
 
 def genre_mood_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replacement volume and quality per genre, mood and energy."""
     return rp.genre_mood_analysis(_scored(spark, tables_dir))
 
 
 def key_tempo_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replacement volume and quality per key and tempo band."""
     return rp.key_tempo_compatibility(_scored(spark, tables_dir))
 
 
 def best_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top options per stem as a sorted 17-column mart."""
     return rp.best_replacements(top_combinations(spark, tables_dir))
 
 
 def replacement_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best option per stem when good enough, with advice and a priority."""
     return rp.replacement_recommendations(top_combinations(spark, tables_dir))
 
 
 def priority_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty highest-priority recommendations."""
     return rp.priority_recommendations(replacement_recommendations(spark, tables_dir))
 
 
@@ -364,26 +424,32 @@ def replacements_for_track(spark: SparkSession, tables_dir: str, track_path: str
 
 
 def strong_family_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Family pairs where most replacements are high quality."""
     return rp.strong_family_pairs(family_compatibility(spark, tables_dir))
 
 
 def genre_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and quality share per genre and mood."""
     return rp.genre_patterns(genre_mood_analysis(spark, tables_dir))
 
 
 def key_tempo_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and quality share per key and tempo band."""
     return rp.key_tempo_patterns(key_tempo_compatibility(spark, tables_dir))
 
 
 def most_compatible_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stem type pairs with the highest average similarity."""
     return rp.most_compatible_stems(stem_compatibility_matrix(spark, tables_dir))
 
 
 def most_flexible_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tracks with the most replacement options."""
     return rp.most_flexible_tracks(track_replacement_options(spark, tables_dir))
 
 
 def top_donor_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most used donor stems."""
     return rp.top_donor_stems(popular_replacements(spark, tables_dir))
 
 
@@ -393,18 +459,21 @@ DEFAULT_TIMELINE_PRODUCT = 2000000000007
 
 
 def product_price_history(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Type 2 price and cost history, replaying the product table and each weekly extract."""
     return hs.product_price_history(spark, location or new_work_dir(spark, "product_price_history"),
                                     read_table(spark, tables_dir, "raw_products"),
                                     read_table(spark, tables_dir, "product_extracts"))
 
 
 def customer_address_history(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Type 2 address history, replaying the customer table and each weekly extract."""
     return hs.customer_address_history(spark, location or new_work_dir(spark, "customer_address_history"),
                                        read_table(spark, tables_dir, "raw_customers"),
                                        read_table(spark, tables_dir, "customer_extracts"))
 
 
 def version_timeline(spark: SparkSession, tables_dir: str, product_id: int = DEFAULT_TIMELINE_PRODUCT) -> DataFrame:
+    """One product's price versions, oldest first."""
     return hs.version_timeline(product_price_history(spark, tables_dir), product_id)
 
 
@@ -416,17 +485,20 @@ def _landed_lines(tables_dir: str) -> str:
 
 
 def incremental_order_item_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load landed order-line files into a line table, each id once, resumable."""
     work = work or new_work_dir(spark, "order_item_load")
     return st.incremental_load(spark, _landed_lines(tables_dir), f"{work}/lines",
                                f"{work}/checkpoint")
 
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Daily lines, units and revenue kept up to date from landed order lines."""
     work = work or new_work_dir(spark, "daily_revenue")
     return st.daily_revenue(spark, _landed_lines(tables_dir), f"{work}/daily", work)
 
 
 def streaming_line_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Route landed order lines to a clean table or a quarantine with reasons."""
     work = work or new_work_dir(spark, "line_quarantine")
     return st.quarantine(spark, _landed_lines(tables_dir),
                          read_table(spark, tables_dir, "raw_orders"), read_table(spark, tables_dir, "raw_products"),
@@ -464,6 +536,7 @@ def replacement_marts_refresh(spark: SparkSession, tables_dir: str, location: st
 
 def replacement_quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None,
                                location: str | None = None) -> DataFrame:
+    """One pass/fail row per declared check of the replacement analytics."""
     location = location or new_work_dir(spark, "replacement_checks")
     checks, weights = rf.replacement_checks(spark, _tracks(spark, tables_dir),
                                             read_table(spark, tables_dir, "family_matrix"),
