@@ -220,7 +220,10 @@ def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None) -> DataFrame:
     """One pass/fail row per data check of the raw commerce tables and the family
     mapping; with ``failures_path`` the failing rows of each check are stored."""
-    return au.quality_report(au.commerce_checks(_commerce_tables(spark, tables_dir)), failures_path)
+    tables = _commerce_tables(spark, tables_dir)
+    if failures_path:
+        return au.quality_report(au.commerce_checks(tables), failures_path)
+    return au.commerce_check_counts(tables)
 
 
 def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

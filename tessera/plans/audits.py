@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import MONEY_SUM
@@ -197,3 +197,89 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- consolidated counts
+
+def _ids(df: DataFrame, name: str) -> DataFrame:
+    return (df.select(F.col("id").alias(name)).where(F.col(name).isNotNull()).distinct()
+            .withColumn(f"{name}__hit", F.lit(True)))
+
+
+def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
+    """A one-row aggregate as (check_name, failures) rows."""
+    return one_row.unpivot([], names, "check_name", "failures").select(
+        "check_name", F.coalesce(F.col("failures").cast("bigint"), F.lit(0)).alias("failures"))
+
+
+def commerce_check_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failure counts of every commerce check, reading each raw table once.
+
+    Each table is grouped once on its key, which both finds repeated ids and (for the
+    tables with repeated rows) keeps one row per id; every check of that table is then a
+    conditional count over the same grouped rows. Order lines are hash-partitioned on
+    order_id once: their deduplication and the per-order sums share that partitioning.
+    The counts equal the row counts of the audits in ``commerce_checks``.
+    """
+    n = F.count(F.lit(1))
+    dup = F.count_if(F.col("id").isNotNull() & (F.col("n") > 1))
+
+    def nulls(frame: str, column: str) -> Column:
+        return F.count_if(F.col(column).isNull()).alias(f"null__{frame}__{column}")
+
+    customers = tables["raw_customers"].groupBy("id").agg(n.alias("n"), F.count_if(F.col("email").isNull()).alias("e"))
+    products = tables["raw_products"].groupBy("id").agg(
+        n.alias("n"), F.count_if(F.col("name").isNull()).alias("nm"), F.count_if(F.col("price").isNull()).alias("pr"),
+        F.count_if((F.col("price") <= 0) | (F.col("cost") < 0)).alias("bad"))
+    orders = (tables["raw_orders"].groupBy("id")
+              .agg(n.alias("n"), *[F.first(x).alias(x) for x in ("customer_id", "order_date", "status", "total_amount")]))
+    items = (tables["raw_order_items"].repartition("order_id").groupBy("order_id", "id")
+             .agg(n.alias("n"), *[F.first(x).alias(x) for x in ("product_id", "quantity", "unit_price", "line_total")]))
+    sums = items.groupBy("order_id").agg(F.sum("line_total").cast(MONEY_SUM).alias("calc"))
+    orders = orders.join(_ids(tables["raw_customers"], "customer_id"), "customer_id", "left")
+    items = (items.join(_ids(tables["raw_orders"], "order_id"), "order_id", "left")
+             .join(_ids(tables["raw_products"], "product_id"), "product_id", "left"))
+
+    def null_id_rows() -> Column:
+        return F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0))
+
+    per_table = [
+        _stack(customers.agg(dup.alias("unique_raw_customers_id"), null_id_rows().alias("null__c__id"),
+                             F.sum("e").alias("null__c__email")),
+               ["unique_raw_customers_id", "null__c__id", "null__c__email"]),
+        _stack(products.agg(dup.alias("unique_raw_products_id"), null_id_rows().alias("null__p__id"),
+                            F.sum("nm").alias("null__p__name"), F.sum("pr").alias("null__p__price"),
+                            F.sum("bad").alias("positive_prices")),
+               ["unique_raw_products_id", "null__p__id", "null__p__name", "null__p__price", "positive_prices"]),
+        _stack(orders.agg(dup.alias("unique_raw_orders_id"), nulls("o", "id"), nulls("o", "customer_id"),
+                          nulls("o", "order_date"),
+                          F.count_distinct(F.when(F.col("customer_id__hit").isNull(), F.col("customer_id")))
+                          .alias("relationships_raw_orders_customer_id"),
+                          F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(KNOWN_STATUSES))
+                          .alias("valid_order_status")),
+               ["unique_raw_orders_id", "null__o__id", "null__o__customer_id", "null__o__order_date",
+                "relationships_raw_orders_customer_id", "valid_order_status"]),
+        _stack(items.agg(dup.alias("unique_raw_order_items_id"),
+                         *[nulls("i", x) for x in ("id", "order_id", "product_id", "quantity", "unit_price", "line_total")],
+                         F.count_distinct(F.when(F.col("order_id__hit").isNull(), F.col("order_id")))
+                         .alias("relationships_raw_order_items_order_id"),
+                         F.count_distinct(F.when(F.col("product_id__hit").isNull(), F.col("product_id")))
+                         .alias("relationships_raw_order_items_product_id"),
+                         F.count_if(F.col("quantity") < 0).alias("no_negative_quantities")),
+               ["unique_raw_order_items_id", "null__i__id", "null__i__order_id", "null__i__product_id", "null__i__quantity",
+                "null__i__unit_price", "null__i__line_total", "relationships_raw_order_items_order_id",
+                "relationships_raw_order_items_product_id", "no_negative_quantities"]),
+        _stack(tables["stem_family_map"].agg(nulls("m", "stem_type"), nulls("m", "stem_family")),
+               ["null__m__stem_type", "null__m__stem_family"]),
+        _stack(family_accepted_values(tables["stem_family_map"]).agg(n.alias("accepted_values_stem_family")),
+               ["accepted_values_stem_family"]),
+        _stack(orders.select(F.col("id").alias("order_id"), "total_amount").join(sums, "order_id")
+               .agg(F.count_if(F.abs(F.col("total_amount") - F.col("calc")) > F.lit(0.01).cast(MONEY_SUM))
+                    .alias("order_totals_match")), ["order_totals_match"]),
+    ]
+    counts = _union(per_table)
+    is_null = F.col("check_name").startswith("null__")
+    required = (counts.where(is_null).agg(F.count_if(F.col("failures") > 0).cast("bigint").alias("failures"))
+                .select(F.lit("not_null_required").alias("check_name"), "failures"))
+    return (counts.where(~is_null).unionByName(required)
+            .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))

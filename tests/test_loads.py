@@ -79,3 +79,12 @@ def test_quality_report_stores_failing_rows(spark, sf_small, scratch):
         assert not os.path.exists(f"{scratch}/failures/{name}")
     from tessera.plans.audits import tally
     assert tally(report) == {"passed": len(passing), "failed": len(failing)}
+
+
+def test_consolidated_counts_equal_per_check_counts(spark, data_root):
+    from tessera.plans import audits as au
+    for folder in ("sf0.01", "odd"):
+        tables = jobs._commerce_tables(spark, os.path.join(data_root, folder))
+        per_check = {r.check_name: (r.failures, r.status) for r in au.quality_report(au.commerce_checks(tables)).collect()}
+        one_pass = {r.check_name: (r.failures, r.status) for r in au.commerce_check_counts(tables).collect()}
+        assert per_check == one_pass
