@@ -53,43 +53,62 @@ SOURCE_PARENTS = [
 ]
 
 
-def _violation_columns(df: DataFrame, table: str) -> list[Column]:
-    """One nullable rule name per check of a row; NULL where the row passes."""
-    rules = [F.when(F.col(c).isNull(), F.lit("not_null")) for c in SOURCE_REQUIRED.get(table, [])]
-    too_long = [F.length(F.col(f.name)) > LENGTH_LIMITS.get(f.name, DEFAULT_LENGTH)
+def _row_flags(df: DataFrame, table: str) -> dict[str, Column]:
+    """Per-row booleans of the row rules of ``table``: a required column is NULL; a
+    string exceeds its declared length."""
+    flags: dict[str, Column] = {}
+    required = SOURCE_REQUIRED.get(table, [])
+    if required:
+        missing = F.col(required[0]).isNull()
+        for c in required[1:]:
+            missing = missing | F.col(c).isNull()
+        flags["not_null"] = missing
+    too_long = [F.coalesce(F.length(F.col(f.name)) > LENGTH_LIMITS.get(f.name, DEFAULT_LENGTH), F.lit(False))
                 for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if too_long:
         any_long = too_long[0]
         for cond in too_long[1:]:
             any_long = any_long | cond
-        rules.append(F.when(any_long, F.lit("too_long")))
-    return rules
+        flags["too_long"] = any_long
+    return flags
 
 
 def source_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, id, rule) that a raw row breaks: 'duplicate_key',
-    'not_null', 'too_long' or 'missing_parent'. Row rules are evaluated in one projection
-    per table; duplicates need one aggregation per table and parents one anti join each."""
+    'not_null', 'too_long' or 'missing_parent'.
+
+    Each table is grouped once on its id: the group's row count finds repeated ids and
+    a ``max`` over per-row flags carries the row rules, so every id yields each of its
+    rules exactly once. Parent keys are checked by left joins to the parents' distinct
+    ids (their foreign keys are the same in every copy of a row)."""
+    parents: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent in SOURCE_PARENTS:
+        parents.setdefault(child, []).append((column, parent))
     parts = []
     for table in SOURCE_REQUIRED:
         df = tables[table]
-        rules = _violation_columns(df, table)
-        row_rules = (df.select("id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
-                     if rules else None)
-        dups = (df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                .select("id", F.lit("duplicate_key").alias("rule")))
-        for part in [row_rules, dups]:
-            if part is not None:
-                parts.append(part.select(F.lit(table).alias("table_name"), "id", "rule"))
-    for child, column, parent in SOURCE_PARENTS:
-        keys = tables[parent].select(F.col("id").alias(column))
-        missing = (tables[child].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-                   .select(F.lit(child).alias("table_name"), "id", F.lit("missing_parent").alias("rule")))
-        parts.append(missing)
+        flags = _row_flags(df, table)
+        fk = [column for column, _ in parents.get(table, [])]
+        grouped = df.groupBy("id").agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[F.max(cond.cast("int")).alias(f"__{name}") for name, cond in flags.items()],
+            *[F.first(column, ignorenulls=True).alias(column) for column in fk])
+        missing = F.lit(False)
+        for column, parent in parents.get(table, []):
+            hit = f"__{column}_hit"
+            keys = (tables[parent].select(F.col("id").alias(column)).where(F.col(column).isNotNull())
+                    .distinct().withColumn(hit, F.lit(True)))
+            grouped = grouped.join(keys, column, "left")
+            missing = missing | (F.col(column).isNotNull() & F.col(hit).isNull())
+        rules = [F.when(F.col("__n") > 1, F.lit("duplicate_key"))]
+        rules += [F.when(F.col(f"__{name}") == 1, F.lit(name)) for name in flags]
+        rules.append(F.when(missing, F.lit("missing_parent")))
+        parts.append(grouped.select(F.lit(table).alias("table_name"), "id",
+                                    F.explode(F.array_compact(F.array(*rules))).alias("rule")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["table_name", "id", "rule"])
+    return out
 
 
 def split_validated(raw: DataFrame, table: str, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
