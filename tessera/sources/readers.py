@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tessera.sources import schemas
 
@@ -26,13 +26,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_source(spark, table_path(tables_dir, name), schemas.TABLES[name])
 
 
-def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a CSV seed with a header. Column types are declared up front so decimals and
-    zip codes survive parsing; an empty field reads as NULL."""
-    return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
-            .option("escape", '"').option("multiLine", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "").csv(path))
+def load_seed(spark: SparkSession, path: str, schema: StructType | None = None,
+              column_types: dict[str, DataType] | None = None) -> DataFrame:
+    """Load a CSV seed with a header; an empty field reads as NULL.
+
+    With ``schema`` every column type is declared. Otherwise types are inferred, except
+    the columns named in ``column_types``: the inferred schema is patched with them and
+    the file is read once with the result, so a zip code or a decimal given as an
+    override is parsed as such instead of as a number."""
+    def reader():
+        return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                .option("nullValue", ""))
+
+    if schema is None:
+        inferred = reader().option("inferSchema", "true").csv(path).schema
+        overrides = column_types or {}
+        schema = StructType([StructField(f.name, overrides.get(f.name, f.dataType), True) for f in inferred.fields])
+    return reader().schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def flatten_tracks(points: DataFrame) -> DataFrame:

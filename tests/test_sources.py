@@ -59,3 +59,17 @@ def test_command_line_lists_and_runs_jobs(spark, sf_small, scratch, capsys):
     assert "monthly_revenue" in names and "stem_candidate_generation" in names
     assert main(["segment_counts", sf_small, "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_seed_types_inferred_unless_overridden(spark, scratch):
+    from pyspark.sql.types import DecimalType, StringType
+    # Made-up seed rows: a zip code with a leading zero and a money column.
+    path = f"{scratch}/seed.csv"
+    with open(path, "w") as fh:
+        fh.write("id,zip_code,price,tempo\n1,01234,10.50,120\n2,98765,3.10,\n")
+    plain = load_seed(spark, path)
+    assert dict(plain.dtypes)["zip_code"] == "int"
+    typed = load_seed(spark, path, column_types={"zip_code": StringType(), "price": DecimalType(10, 2)})
+    rows = sorted(typed.collect())
+    assert dict(typed.dtypes)["tempo"] == "int"
+    assert rows[0].zip_code == "01234" and rows[0].price == D("10.50") and rows[1].tempo is None
