@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, earliest_by: str | None = None) -> DataFrame:
@@ -116,3 +116,36 @@ def split_validated(raw: DataFrame, table: str, violations: DataFrame) -> tuple[
     rules = (violations.where(F.col("table_name") == table).groupBy("id")
              .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
     return raw.join(rules, "id", "left_anti"), raw.join(rules, "id", "inner")
+
+
+# Columns that take a default when a batch omits them entirely (a NULL stays NULL).
+OMITTED_DEFAULTS = {"discount_amount": 0}
+
+
+def conform_batch(batch: DataFrame, schema: StructType, key: str = "id",
+                  defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Shape an incoming batch to a declared schema, row by row, with a ``violations``
+    array per row so callers can fail the load or quarantine rows.
+
+    Columns the batch lacks are added: with their default when one is declared (only
+    for an omitted column; a NULL value stays NULL), else NULL. Every column is cast to
+    its declared type with ``try_cast``; a non-NULL value that does not fit (a number too
+    wide for its decimal precision, text that is no number) becomes NULL and adds
+    'bad_value:<column>'. A NULL key adds 'not_null:<key>'."""
+    defaults = OMITTED_DEFAULTS if defaults is None else defaults
+    present = set(batch.columns)
+    columns, problems = [], []
+    for field in schema.fields:
+        if field.name in present:
+            raw = F.col(field.name)
+            cast = raw.try_cast(field.dataType)
+            problems.append(F.when(raw.isNotNull() & cast.isNull(), F.lit(f"bad_value:{field.name}")))
+        elif field.name in defaults:
+            cast = F.lit(defaults[field.name]).cast(field.dataType)
+        else:
+            cast = F.lit(None).cast(field.dataType)
+        columns.append(cast.alias(field.name))
+    if key in present:
+        problems.append(F.when(F.col(key).isNull(), F.lit(f"not_null:{key}")))
+    violations = F.array_compact(F.array(*problems)) if problems else F.array().cast("array<string>")
+    return batch.select(*columns, violations.alias("violations"))

@@ -2,6 +2,7 @@
 mart builds that rewrite identical tables and can build a named subset."""
 
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,19 @@ def test_consolidated_counts_equal_per_check_counts(spark, data_root):
         per_check = {r.check_name: (r.failures, r.status) for r in au.quality_report(au.commerce_checks(tables)).collect()}
         one_pass = {r.check_name: (r.failures, r.status) for r in au.commerce_check_counts(tables).collect()}
         assert per_check == one_pass
+
+
+def test_conform_batch_defaults_casts_and_flags(spark):
+    from tessera.sources.schemas import RAW_ORDER_ITEMS
+    # Made-up incoming lines: text values, one price too wide for decimal(10,2), one line
+    # with a NULL discount, and no created_at or line_total columns.
+    batch = spark.createDataFrame(
+        [("1", "10", "20", "2", "5.50", None), ("2", "10", "21", "x", "123456789012.00", "1.00"), (None, "1", "2", "1", "1.00", "0")],
+        "id string, order_id string, product_id string, quantity string, unit_price string, discount_amount string")
+    out = {r.id: r for r in ld.conform_batch(batch, RAW_ORDER_ITEMS).collect()}
+    assert out[1].discount_amount is None and out[1].line_total is None and out[1].violations == []
+    assert out[2].quantity is None and out[2].unit_price is None
+    assert sorted(out[2].violations) == ["bad_value:quantity", "bad_value:unit_price"]
+    assert out[None].violations == ["not_null:id"]
+    no_discount = ld.conform_batch(batch.drop("discount_amount"), RAW_ORDER_ITEMS)
+    assert {r.discount_amount for r in no_discount.collect()} == {D("0.00")}
