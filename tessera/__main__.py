@@ -3,7 +3,7 @@
     python -m tessera JOB TABLES_DIR [--output PATH] [--show N] [--master URL]
 
 Without ``--output`` the first rows are printed; with it the result is written as
-Parquet (overwriting). ``python -m tessera --list`` prints the job names.
+Parquet to that path, which must not exist yet. ``python -m tessera --list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tessera-{args.job}", args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -166,7 +166,8 @@ def quality_report(checks: Mapping[str, DataFrame], failures_path: str | None =
     """One row per check: ``check_name``, ``failures`` and ``status`` ('pass' at 0).
 
     ``weights`` names, per check, a column to sum instead of counting rows. With
-    ``failures_path`` each failing check's rows are stored under ``<path>/<check_name>``.
+    ``failures_path`` (a new folder) each failing check's rows are stored under
+    ``<path>/<check_name>``.
     The counts of all checks are computed in a single job.
     """
     weights = weights or {}
@@ -181,7 +182,7 @@ def quality_report(checks: Mapping[str, DataFrame], failures_path: str | None =
         report = report.cache()
         failing = [r.check_name for r in report.where("status = 'fail'").select("check_name").collect()]
         for name in failing:
-            checks[name].write.mode("overwrite").parquet(f"{failures_path.rstrip('/')}/{name}")
+            checks[name].write.mode("errorifexists").parquet(f"{failures_path.rstrip('/')}/{name}")
     return report
 
 

@@ -1,13 +1,15 @@
 """Full-refresh builds: the commerce star schema and the stem-replacement marts.
 
 Each build stages its inputs, exposes staging and intermediate results as temporary
-views for SQL users, writes its marts as fully refreshed Parquet tables under one output
-folder, and reads shared intermediates back from what it wrote, so no lineage is
+views for SQL users, writes complete new copies of its marts as Parquet tables into a new
+build folder, and reads shared intermediates back from what it wrote, so no lineage is
 recomputed per mart. Rerunning over unchanged inputs writes identical tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,10 +32,19 @@ def _mart(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
+def new_build_folder(location: str) -> str:
+    """A new folder for one full build under ``location``: ``build=<UTC time>-<random>``.
+    Each refresh writes complete new copies there; earlier builds are left in place."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{location.rstrip('/')}/build={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location: str,
                       models: Iterable[str] | None = None) -> dict[str, str]:
     """Build the star schema from the four raw tables and write the selected marts
-    (default: all of fct_orders, dim_customers, dim_products). Returns mart -> path."""
+    (default: all of fct_orders, dim_customers, dim_products) into a new build folder
+    under ``location``. Returns mart -> path."""
+    location = new_build_folder(location)
     selected = list(models) if models is not None else list(WAREHOUSE_MARTS)
     unknown = set(selected) - set(WAREHOUSE_MARTS)
     if unknown:
@@ -66,11 +77,11 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     return written
 
 
-def warehouse_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The analyses over the written marts."""
-    fct = spark.read.parquet(_mart(location, "fct_orders"))
-    dim_c = spark.read.parquet(_mart(location, "dim_customers"))
-    dim_p = spark.read.parquet(_mart(location, "dim_products"))
+def warehouse_reports(spark: SparkSession, marts: dict[str, str]) -> dict[str, DataFrame]:
+    """The analyses over the written marts (mart -> path, as returned by a build)."""
+    fct = spark.read.parquet(marts["fct_orders"])
+    dim_c = spark.read.parquet(marts["dim_customers"])
+    dim_p = spark.read.parquet(marts["dim_products"])
     return {"monthly_revenue": cm.monthly_revenue(fct), "customer_cohorts": cm.customer_cohorts(dim_c),
             "customer_rfm": cm.customer_rfm(dim_c), "product_performance": cm.product_performance(dim_p)}
 
@@ -79,7 +90,9 @@ def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFra
                          location: str) -> dict[str, str]:
     """Generate candidates from the track points and build every replacement mart.
     The staged and the scored combinations are written once as intermediate tables and
-    every mart reads them back. Returns mart -> path."""
+    every mart reads them back. Everything goes into a new build folder under
+    ``location``. Returns mart -> path."""
+    location = new_build_folder(location)
     candidates = ct.stem_candidates(tracks, matrix)
     staged_path = publish_table(rp.stage_combinations(candidates), _mart(location, "intermediate/staged_combinations"))
     staged = spark.read.parquet(staged_path)
@@ -120,7 +133,8 @@ def replacement_checks(spark: SparkSession, tracks: DataFrame, matrix: DataFrame
                        location: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """The declared checks of the replacement analytics, each a DataFrame of violating
     rows, plus the column to sum per check where it is not a row count. Candidates are
-    written once under ``location`` and shared by the checks."""
+    written once into a new folder under ``location`` and shared by the checks."""
+    location = new_build_folder(location)
     cand_path = publish_table(ct.stem_candidates(tracks, matrix), _mart(location, "stem_candidates"))
     candidates = spark.read.parquet(cand_path)
     metadata = ct.track_metadata(tracks)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Write CSV files with a header and no index column, replacing what is at ``path``.
-    Values are written as they are: outer spaces are kept and quotes are doubled.
+    """Write CSV files with a header and no index column to ``path``, which must not exist
+    yet. Values are written as they are: outer spaces are kept and quotes are doubled.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part files read in
     order give the sorted table; no single task has to hold all rows.
     """
     out = df.orderBy(*order_by) if order_by else df
-    (out.write.mode("overwrite").option("header", "true").option("escape", '"')
+    (out.write.mode("errorifexists").option("header", "true").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", "").csv(path))
 
@@ -26,8 +26,10 @@ def publish_view(df: DataFrame, layer: str, name: str) -> str:
 
 
 def publish_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
-    """Fully refresh a mart stored as Parquet at ``location``."""
-    writer = df.write.mode("overwrite")
+    """Store a mart as Parquet at ``location``, which must not exist yet. A full refresh
+    writes a complete new copy into a new folder (see ``tessera.plans.refresh``) and
+    never deletes an earlier one."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)

@@ -40,33 +40,49 @@ def test_split_validated_separates_every_violating_row(spark, sf_small):
     assert clean.join(bad_ids, "id", "left_semi").count() == 0
 
 
+def _raw(spark, tables_dir):
+    from tessera.sources.readers import read_table
+    return {n: read_table(spark, tables_dir, n)
+            for n in ("raw_customers", "raw_products", "raw_orders", "raw_order_items")}
+
+
 def test_warehouse_refresh_rewrites_identical_tables(spark, sf_small, scratch):
-    first = rows(jobs.warehouse_refresh(spark, sf_small, f"{scratch}/w"))
-    dims = rows(spark.read.parquet(f"{scratch}/w/dim_customers"))
-    again = rows(jobs.warehouse_refresh(spark, sf_small, f"{scratch}/w"))
-    assert first == again
-    assert dims == rows(spark.read.parquet(f"{scratch}/w/dim_customers"))
-    assert rows(jobs.dim_products(spark, sf_small)) == rows(spark.read.parquet(f"{scratch}/w/dim_products"))
+    from tessera.plans import refresh as rf
+    first = rf.refresh_warehouse(spark, _raw(spark, sf_small), f"{scratch}/w")
+    again = rf.refresh_warehouse(spark, _raw(spark, sf_small), f"{scratch}/w")
+    assert set(first) == {"fct_orders", "dim_customers", "dim_products"}
+    for mart in first:
+        assert first[mart] != again[mart] and os.path.isdir(first[mart])
+        assert rows(spark.read.parquet(first[mart])) == rows(spark.read.parquet(again[mart]))
+    assert rows(jobs.dim_products(spark, sf_small)) == rows(spark.read.parquet(first["dim_products"]))
+    assert rows(jobs.warehouse_refresh(spark, sf_small, f"{scratch}/j")) == rows(jobs.fct_orders(spark, sf_small))
     assert "stg_orders" in [t.name for t in spark.catalog.listTables()]
+    reports = rf.warehouse_reports(spark, first)
+    assert rows(reports["monthly_revenue"]) == rows(jobs.monthly_revenue(spark, sf_small))
 
 
 def test_warehouse_refresh_builds_a_named_subset(spark, sf_small, scratch):
-    jobs.warehouse_refresh(spark, sf_small, f"{scratch}/w", models=["dim_products"])
-    assert os.path.isdir(f"{scratch}/w/dim_products")
-    assert not os.path.exists(f"{scratch}/w/dim_customers")
+    from tessera.plans import refresh as rf
+    written = rf.refresh_warehouse(spark, _raw(spark, sf_small), f"{scratch}/w", models=["dim_products"])
+    assert set(written) == {"dim_products"} and os.path.isdir(written["dim_products"])
+    assert not os.path.exists(written["dim_products"].replace("dim_products", "dim_customers"))
     with pytest.raises(ValueError):
-        jobs.warehouse_refresh(spark, sf_small, f"{scratch}/x", models=["nope"])
+        rf.refresh_warehouse(spark, _raw(spark, sf_small), f"{scratch}/x", models=["nope"])
 
 
 def test_replacement_refresh_writes_eight_marts(spark, sf_small, scratch):
-    recs = rows(jobs.replacement_marts_refresh(spark, sf_small, f"{scratch}/m"))
-    for mart in ["stem_compatibility_matrix", "track_replacement_options", "popular_replacements",
-                 "family_compatibility", "genre_mood_analysis", "key_tempo_compatibility",
-                 "best_replacements", "replacement_recommendations"]:
-        assert os.path.isdir(f"{scratch}/m/{mart}"), mart
-    assert recs == rows(jobs.replacement_marts_refresh(spark, sf_small, f"{scratch}/m"))
-    direct = jobs.replacement_recommendations(spark, sf_small).drop("similarity_category")
-    assert len(recs) == direct.count()
+    from tessera.plans import refresh as rf
+    from tessera.sources.readers import read_table, scan_tracks, table_path
+    args = (scan_tracks(spark, table_path(sf_small, "track_points")), read_table(spark, sf_small, "family_matrix"),
+            read_table(spark, sf_small, "stem_family_map"))
+    first = rf.refresh_replacements(spark, *args, f"{scratch}/m")
+    again = rf.refresh_replacements(spark, *args, f"{scratch}/m")
+    assert sorted(first) == sorted(rf.REPLACEMENT_MARTS)
+    for mart in first:
+        assert rows(spark.read.parquet(first[mart])) == rows(spark.read.parquet(again[mart])), mart
+    recs = jobs.replacement_marts_refresh(spark, sf_small, f"{scratch}/j")
+    direct = jobs.replacement_recommendations(spark, sf_small)
+    assert recs.count() == direct.count()
 
 
 def test_quality_report_stores_failing_rows(spark, sf_small, scratch):

@@ -2,6 +2,8 @@
 
 from decimal import Decimal as D
 
+import pytest
+
 from tessera.plans import catalog as ct
 from tessera.sources import schemas
 from tessera.sources.readers import load_seed, read_table, scan_tracks, table_path
@@ -49,8 +51,11 @@ def test_views_and_tables(spark, sf_small, scratch):
     assert publish_view(df, "stg", "products_check") == "stg_products_check"
     assert spark.table("stg_products_check").count() == df.count()
     publish_table(df, f"{scratch}/t")
-    publish_table(df, f"{scratch}/t")
     assert spark.read.parquet(f"{scratch}/t").count() == df.count()
+    with pytest.raises(Exception):
+        publish_table(df, f"{scratch}/t")
+    with pytest.raises(Exception):
+        export_csv(df, f"{scratch}/t")
 
 
 def test_command_line_lists_and_runs_jobs(spark, sf_small, scratch, capsys):
