@@ -2,11 +2,13 @@
 
 A history is kept under one folder:
 
-* ``versions/run=<n>/kind=open``: every open version after run n, one row per key;
-* ``versions/run=<n>/kind=closed``: the versions that run n closed (never rewritten later);
-* ``runs/run=<n>``: a one-row log entry written last, marking run n complete.
+* ``versions/run=<n>/attempt=<a>/kind=open``: every open version after run n;
+* ``versions/run=<n>/attempt=<a>/kind=closed``: the versions that run n closed;
+* ``runs``: the run log, one row (run, time, attempt) appended when a run completes.
 
-Both kinds of a run are written by one job.
+Both kinds of a run are written by one job into a new attempt folder; nothing is ever
+overwritten or deleted. Readers take only the attempt the log names, so the files of an
+attempt that stopped before its log row was written are simply ignored.
 
 A run reads only the open versions of the previous run and the new source, so its cost
 grows with the number of keys, not with the length of history. A run that stops before
@@ -17,14 +19,16 @@ no-op, and a run time not after the last logged one is rejected.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
 
 RUN_LOG_SCHEMA = StructType([StructField("run", LongType(), False),
-                             StructField("run_ts", TimestampNTZType(), False)])
+                             StructField("run_ts", TimestampNTZType(), False),
+                             StructField("attempt", StringType(), False)])
 
 
 class HistoryRunError(ValueError):
@@ -41,10 +45,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
 
 def completed_runs(spark: SparkSession, location: str) -> list[tuple[int, dt.datetime]]:
     """(run, run time) of every completed run, in order; the log is one row per run."""
+    return [(run, ts) for run, ts, _ in _run_log(spark, location)]
+
+
+def _run_log(spark: SparkSession, location: str) -> list[tuple[int, dt.datetime, str]]:
     log = _read_or_none(spark, f"{location}/runs", RUN_LOG_SCHEMA)
     if log is None:
         return []
-    return sorted((r.run, r.run_ts) for r in log.collect())
+    return sorted((r.run, r.run_ts, r.attempt) for r in log.collect())
 
 
 def _differs(left: list[Column], right: list[Column]) -> Column:
@@ -74,7 +82,8 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
     (NULL compared as a value) has it closed at ``run_ts`` and a new one opened; carried
     columns alone never make a version, and absent keys keep theirs open.
     """
-    runs = completed_runs(spark, location)
+    log = _run_log(spark, location)
+    runs = [(r, ts) for r, ts, _ in log]
     if any(ts == run_ts for _, ts in runs):
         return False
     if runs and run_ts <= runs[-1][1]:
@@ -86,7 +95,7 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
     version_cols = [key, *carried, *tracked]
     opened = F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat())))
 
-    prev = (_versions(spark, location).where((F.col("run") == runs[-1][0]) & (F.col("kind") == "open"))
+    prev = (_logged_versions(spark, location, log).where((F.col("run") == runs[-1][0]) & (F.col("kind") == "open"))
             .drop("run", "kind") if runs else None)
     if prev is None:
         out = src.select(*version_cols, ts.alias("valid_from"), F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
@@ -109,23 +118,30 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
         closed = (joined.where("__state = 'changed'").select("p.*").withColumn("valid_to", ts)
                   .withColumn("kind", F.lit("closed")))
         out = kept.unionByName(fresh).unionByName(closed)
-    out.write.mode("overwrite").partitionBy("kind").parquet(f"{location}/versions/run={run}")
-    spark.createDataFrame([(run, run_ts)], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(f"{location}/runs/run={run}")
+    attempt = f"x{uuid.uuid4().hex}"
+    out.write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/versions/run={run}/attempt={attempt}")
+    spark.createDataFrame([(run, run_ts, attempt)], RUN_LOG_SCHEMA).write.mode("append").parquet(f"{location}/runs")
     return True
 
 
-def _versions(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/versions")
+def _logged_versions(spark: SparkSession, location: str,
+                     log: list[tuple[int, dt.datetime, str]] | None = None) -> DataFrame:
+    """Version rows of completed runs only: the folder of each run's logged attempt is
+    read directly (one per run), so stray attempts are never even listed."""
+    log = _run_log(spark, location) if log is None else log
+    base = f"{location}/versions"
+    folders = [f"{base}/run={run}/attempt={attempt}" for run, _, attempt in log]
+    return spark.read.option("basePath", base).parquet(*folders).drop("attempt")
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:
     """Every version after the last completed run: versions closed by completed runs plus
-    the open versions of the last run. Files of an unfinished later run are ignored."""
-    runs = completed_runs(spark, location)
-    if not runs:
+    the open versions of the last run."""
+    log = _run_log(spark, location)
+    if not log:
         raise HistoryRunError(f"no completed run at {location}")
-    last = runs[-1][0]
+    last = log[-1][0]
     run, kind = F.col("run"), F.col("kind")
-    return (_versions(spark, location)
-            .where((run <= last) & (((run == last) & (kind == "open")) | (kind == "closed")))
+    return (_logged_versions(spark, location, log)
+            .where(((run == last) & (kind == "open")) | (kind == "closed"))
             .drop("run", "kind"))

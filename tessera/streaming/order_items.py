@@ -3,7 +3,8 @@
 All three read the landed files with the declared order-line schema, keep their progress
 in a checkpoint folder, and write with ``foreachBatch``. Each micro-batch writes only its
 own ``batch=<id>`` partitions, so a batch replayed after a crash (between writing and
-committing) overwrites its own output instead of adding to it.
+committing) replaces only the partition it wrote itself instead of adding to it; no
+other output is ever replaced or deleted.
 
 "Each id once" is kept without unbounded stream state: the ids already taken are stored
 as a table partitioned by id range (``id >> 24``). A micro-batch deduplicates itself and
@@ -111,8 +112,9 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 def daily_revenue(spark: SparkSession, source: str, output: str, work: str,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily totals up to date as lines arrive. Each micro-batch adds the totals of
-    its first-seen lines as a per-day delta (a late line lands in its own day), then the
-    daily table is rewritten as the sum of all deltas: one row per day, a small table."""
+    its first-seen lines as a per-day delta (a late line lands in its own day), then
+    writes a snapshot of the daily table, the sum of all deltas so far (one row per
+    day), as ``output/batch=<id>``. ``latest_daily`` reads the newest snapshot."""
     seen, deltas = f"{work}/seen", f"{work}/deltas"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -120,14 +122,21 @@ def daily_revenue(spark: SparkSession, source: str, output: str, work: str,
         _write_batch(daily_totals(fresh), deltas, batch_id)
         _record_seen(fresh, seen, batch_id)
         fresh.unpersist()
-        (spark.read.parquet(deltas).where(F.col(BATCH) <= batch_id).groupBy("day")
-         .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-              F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
-         .write.mode("overwrite").parquet(output))
+        snapshot = (spark.read.parquet(deltas).where(F.col(BATCH) <= batch_id).groupBy("day")
+                    .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                         F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+        _write_batch(snapshot, output, batch_id)
 
     stream = read_line_stream(spark, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(publish), f"{work}/checkpoint")
-    return spark.read.parquet(output)
+    return latest_daily(spark, output)
+
+
+def latest_daily(spark: SparkSession, output: str) -> DataFrame:
+    """The newest daily snapshot (one small row per day)."""
+    snapshots = spark.read.parquet(output)
+    last = snapshots.agg(F.max(BATCH)).first()[0]
+    return snapshots.where(F.col(BATCH) == last).drop(BATCH)
 
 
 # ------------------------------------------------------------------------ quarantine

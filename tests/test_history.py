@@ -80,3 +80,17 @@ def test_replay_resumes_after_a_stop(spark, sf_small, scratch):
     assert keys == 0
     # intervals of one product never overlap and at most one version is open
     assert full.where("valid_to IS NULL").groupBy("product_id").count().where("count > 1").count() == 0
+
+
+def test_unfinished_attempt_is_ignored(spark, scratch):
+    from decimal import Decimal as D
+    loc = f"{scratch}/h"
+    run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T0)
+    # files of a run that stopped before its log entry: a bogus open version of product 9
+    stray = products(spark, [(9, "z", "c", "b", D("9.00"), None, None)])
+    (stray.withColumn("valid_from", F.lit(T1)).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+     .withColumn("version_id", F.lit("x")).withColumn("recorded_at", F.lit(T1)).withColumn("kind", F.lit("open"))
+     .write.partitionBy("kind").parquet(f"{loc}/versions/run=1/attempt=xstopped"))
+    assert versions(spark, loc) == [(1, "1.00", "None", T0, None)]
+    run(spark, loc, [(1, "a", "c", "b", D("2.00"), None, None)], T1)
+    assert versions(spark, loc) == [(1, "1.00", "None", T0, T1), (1, "2.00", "None", T1, None)]
