@@ -418,12 +418,14 @@ def priority_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replacements_for_track(spark: SparkSession, tables_dir: str, track_path: str | None = None) -> DataFrame:
-    """Options of one track; without ``track_path``, of the first path in sort order."""
+    """Options of one track; without ``track_path``, of the first path in sort order
+    (found by a one-row aggregate joined back, so the plan runs once)."""
     best = best_replacements(spark, tables_dir)
-    if track_path is None:
-        first = best.agg(F.min("track_path").alias("p")).first()
-        track_path = first.p if first else None
-    return rp.replacements_for_track(best, track_path or "")
+    if track_path is not None:
+        return rp.replacements_for_track(best, track_path)
+    first = best.agg(F.min("track_path").alias("track_path"))
+    return (best.join(F.broadcast(first), "track_path", "left_semi")
+            .orderBy("replaced_stem_type", "rank_within_stem"))
 
 
 def strong_family_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
