@@ -140,7 +140,7 @@ def order_profit_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def days_since_last_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar days from each customer's last order to the reference date."""
+    """Calendar days from each customer's last order to the as-of date (default 2025-01-01)."""
     dim = dim_customers(spark, tables_dir).select("customer_id", "last_order_date")
     return en.with_days_since(dim, "last_order_date", cm.DEFAULT_AS_OF, "days_since_last_order")
 

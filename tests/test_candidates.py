@@ -12,17 +12,17 @@ from tessera.functions.labels import family_dictionary
 from tessera.plans import catalog as ct
 from tessera.sources.readers import read_table, scan_tracks, table_path
 from tests.test_labels import python_family, python_normalize
-from tests.test_similarity import _reference_similar
+from tests.test_similarity import _plain_similar
 
 
 def _ok(v):
     return v is not None and not (isinstance(v, float) and pd.isna(v)) and v != ""
 
 
-def reference_candidates(tracks: pd.DataFrame, allowed: set, prefix="s3://stems"):
+def plain_candidates(tracks: pd.DataFrame, allowed: set, prefix="s3://stems"):
     mapping = family_dictionary()
     by_id = {int(r["id"]): r for _, r in tracks.iterrows()}
-    similar = _reference_similar(tracks)
+    similar = _plain_similar(tracks)
     fam = {}
 
     def family(label):
@@ -71,12 +71,12 @@ def reference_candidates(tracks: pd.DataFrame, allowed: set, prefix="s3://stems"
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_candidates_equal_reference(spark, data_root, folder):
+def test_candidates_equal_plain_walk(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     tracks = scan_tracks(spark, table_path(tables, "track_points"))
     matrix = read_table(spark, tables, "family_matrix")
     allowed = {(r.from_family, r.to_family) for r in ct.compatibility_pairs(matrix).collect()}
-    expected = Counter(reference_candidates(tracks.toPandas(), allowed))
+    expected = Counter(plain_candidates(tracks.toPandas(), allowed))
     got = Counter(tuple(r) for r in ct.stem_candidates(tracks, matrix).collect())
     assert sum(expected.values()) > 0
     assert got == expected

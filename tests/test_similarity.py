@@ -55,7 +55,7 @@ def test_tiled_top_k_equals_brute_force(spark, tile_size):
         assert got[key] == pytest.approx(score, rel=1e-9)
 
 
-def _reference_similar(tracks_pdf, threshold=0.7, k=10):
+def _plain_similar(tracks_pdf, threshold=0.7, k=10):
     def usable(row, i):
         t, f = row[f"stem_{i}_type"], row[f"stem_{i}_filename"]
         return t is not None and t != "" and f is not None and f != ""
@@ -94,9 +94,9 @@ def _reference_similar(tracks_pdf, threshold=0.7, k=10):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_similar_tracks_equals_reference(spark, data_root, folder):
+def test_similar_tracks_equal_plain_walk(spark, data_root, folder):
     tracks = scan_tracks(spark, table_path(os.path.join(data_root, folder), "track_points"))
-    expected = _reference_similar(tracks.toPandas())
+    expected = _plain_similar(tracks.toPandas())
     got = {(r.query_id, r.neighbour_id): r.score for r in ct.similar_tracks(tracks).collect()}
     assert got.keys() == expected.keys()
     for key, score in expected.items():
