@@ -7,6 +7,8 @@ These are the functions a scheduler or notebook calls; all the work is in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
 from tessera.sources.readers import load_seed, read_table, scan_tracks, table_path
-from tessera.sources.sinks import export_csv
+from tessera.sources.sinks import export_csv, publish_table, publish_tables
 from tessera.streaming import order_items as st
 
+LOG = logging.getLogger("tessera")
+
 
 # ---------------------------------------------------------------------------- commerce
 
@@ -222,13 +226,29 @@ def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | No
     mapping; with ``failures_path`` the failing rows of each check are stored."""
     tables = _commerce_tables(spark, tables_dir)
     if failures_path:
-        return au.quality_report(au.commerce_checks(tables), failures_path)
+        report = au.quality_report(au.commerce_checks(tables), failures_path)
+        counts = au.tally(report)
+        LOG.info("quality report: %d checks passed, %d failed", counts["passed"], counts["failed"])
+        return report
     return au.commerce_check_counts(tables)
 
 
-def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each (table, id, rule) that a raw row breaks: duplicate key, missing value, length or parent."""
-    return ld.source_violations(_commerce_tables(spark, tables_dir))
+def source_validation(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Each (table, id, rule) that a raw row breaks: duplicate key, missing value, length or
+    parent. The violations, each raw table's validated rows and its quarantined rows (with
+    their rules) are written under ``location`` (default: a new work folder); the stored
+    violations are returned."""
+    location = location or new_work_dir(spark, "source_validation")
+    tables = _commerce_tables(spark, tables_dir)
+    publish_table(ld.source_violations(tables), f"{location}/violations")
+    violations = spark.read.parquet(f"{location}/violations")
+    targets = {}
+    for name in ld.SOURCE_REQUIRED:
+        validated, quarantined = ld.split_validated(tables[name], name, violations)
+        targets[f"validated/{name}"] = (lambda df=validated: df, f"{location}/validated/{name}")
+        targets[f"quarantine/{name}"] = (lambda df=quarantined: df, f"{location}/quarantine/{name}")
+    publish_tables(targets)
+    return violations
 
 
 def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
@@ -318,10 +338,10 @@ def stem_candidate_generation(spark: SparkSession, tables_dir: str, export_path:
 
 
 def track_metadata_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
-    """Export the per-path metadata as CSV (sorted by path) and return it."""
+    """Export the per-path metadata as CSV sorted by path (to ``export_path`` or a new
+    work folder) and return it with empty text kept as ''."""
     metadata = ct.track_metadata(_tracks(spark, tables_dir))
-    if export_path:
-        export_csv(metadata, export_path, order_by=["track_path"])
+    export_csv(metadata, export_path or new_work_dir(spark, "track_metadata"), order_by=["track_path"])
     return metadata
 
 

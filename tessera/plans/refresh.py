@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
 from tessera.plans import replacements as rp
-from tessera.sources.sinks import publish_table, publish_view
+from tessera.sources.sinks import publish_table, publish_tables, publish_view
 
 WAREHOUSE_MARTS = ["fct_orders", "dim_customers", "dim_products"]
 REPLACEMENT_MARTS = ["stem_compatibility_matrix", "track_replacement_options", "popular_replacements",
@@ -71,7 +70,7 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
         dims["dim_customers"] = (lambda: cm.dim_customers(customers, fct), _mart(location, "dim_customers"))
     if "dim_products" in selected:
         dims["dim_products"] = (lambda: cm.dim_products(products, costed), _mart(location, "dim_products"))
-    written.update(_write_concurrently(dims))
+    written.update(publish_tables(dims))
     if "fct_orders" not in selected:
         written.pop("fct_orders", None)
     return written
@@ -117,16 +116,7 @@ def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFra
         "best_replacements": lambda: rp.best_replacements(top),
         "replacement_recommendations": lambda: rp.replacement_recommendations(top),
     }
-    return _write_concurrently({name: (build, _mart(location, name)) for name, build in builders.items()})
-
-
-def _write_concurrently(targets: dict, workers: int = 4) -> dict[str, str]:
-    """Write independent marts as concurrent Spark jobs (submitted from a few threads),
-    so small marts do not leave the cluster idle one after another."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {name: pool.submit(lambda b=build, p=path: publish_table(b(), p))
-                   for name, (build, path) in targets.items()}
-        return {name: future.result() for name, future in futures.items()}
+    return publish_tables({name: (build, _mart(location, name)) for name, build in builders.items()})
 
 
 def replacement_checks(spark: SparkSession, tracks: DataFrame, matrix: DataFrame, mapping: DataFrame,

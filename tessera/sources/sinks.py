@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 
@@ -34,3 +37,13 @@ def publish_table(df: DataFrame, location: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     return location
+
+
+def publish_tables(targets: Mapping[str, tuple[Callable[[], DataFrame], str]], workers: int = 4) -> dict[str, str]:
+    """Store independent tables as concurrent Spark jobs, submitted from a few threads,
+    so small tables do not leave the cluster idle one after another. ``targets`` maps a
+    name to (a function building the DataFrame, its location). Returns name -> path."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(lambda b=build, p=path: publish_table(b(), p))
+                   for name, (build, path) in targets.items()}
+        return {name: future.result() for name, future in futures.items()}
