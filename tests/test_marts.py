@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import catalog as ct
 from tessera.plans import replacements as rp
@@ -92,3 +93,46 @@ def test_hand_worked_example(spark):
     assert genre["electronic"].pct_high_quality == D("100.00") and genre["electronic"].avg_quality_score == D("91.95")
     assert rp.stem_compatibility_matrix(staged).count() == 3
     assert rp.family_compatibility(scored).count() == 3
+
+
+def _combos(spark, rows):
+    return spark.createDataFrame([(t, a, b, p, D(s)) for t, a, b, p, s in rows], rp.COMBINATION_SCHEMA)
+
+
+def test_tiers_categories_and_tempo_bands_at_their_edges(spark):
+    scores = ["0.950000", "0.949999", "0.900000", "0.899999", "0.850000", "0.849999", "0.750000", "0.749999"]
+    combos = _combos(spark, [("s3://b/f/t.wav", "piano", f"x{i}", f"s3://b/g/{i}.wav", s) for i, s in enumerate(scores)])
+    staged = rp.stage_combinations(combos)
+    scored = rp.quality_scored(staged.withColumn("replaced_stem_family", F.lit(None).cast("string"))
+                               .withColumn("replacing_stem_family", F.lit(None).cast("string")))
+    got = {str(r.similarity_score): (r.similarity_category, r.quality_tier, r.same_family_replacement)
+           for r in scored.collect()}
+    assert got["0.950000"] == ("high", "excellent", False) and got["0.949999"] == ("high", "good", False)
+    assert got["0.900000"][0] == "high" and got["0.899999"][0] == "medium"
+    assert got["0.850000"][1] == "good" and got["0.849999"][1] == "acceptable"
+    assert got["0.750000"] == ("medium", "acceptable", False) and got["0.749999"] == ("low", "poor", False)
+    tempos = spark.createDataFrame([(t,) for t in [79, 80, 109, 110, 139, 140]], "tempo int")
+    bands = [r.b for r in tempos.select(rp.tempo_band(F.col("tempo")).alias("b")).collect()]
+    assert bands == ["Slow (< 80 BPM)", "Medium (80-110 BPM)", "Medium (80-110 BPM)", "Upbeat (110-140 BPM)",
+                     "Upbeat (110-140 BPM)", "Fast (>= 140 BPM)"]
+
+
+def test_same_family_poor_outranks_cross_family_excellent(spark):
+    combos = _combos(spark, [
+        ("s3://b/f/t.wav", "piano", "rhodes", "s3://b/g/r.wav", "0.700000"),
+        ("s3://b/f/t.wav", "piano", "strings", "s3://b/g/s.wav", "0.990000"),
+        ("s3://b/f/t.wav", "piano", "organ", "s3://b/g/o.wav", "0.600000"),
+        ("s3://b/f/t.wav", "piano", "kick", "s3://b/g/k.wav", "0.500000"),
+    ])
+    # A made-up mapping with 'kick' mapped twice.
+    mapping = spark.createDataFrame([("Piano ", "Keys"), ("rhodes", "Keys"), ("strings", "Pad"), ("organ", "Keys"),
+                                     ("kick", "Drums"), ("KICK", "Percussion")], "stem_type string, stem_family string")
+    meta = spark.createDataFrame([], "track_path string, genre string, mood string, energy string, key string, "
+                                     "tempo int, audio_filename string, folder string, source string")
+    fam = rp.with_stem_families(rp.with_track_metadata(rp.stage_combinations(combos), meta), mapping)
+    assert fam.count() == 5 and fam.where(F.col("genre").isNotNull()).count() == 0
+    top = rp.top_combinations(rp.quality_scored(fam)).orderBy("rank_within_stem").collect()
+    # 0.70 same family scores 79.00, above 0.60 same family (72.00) and 0.99 cross family (69.30)
+    assert [(r.replacing_stem_type, str(r.composite_quality_score), r.quality_tier) for r in top] == [
+        ("rhodes", "79.00", "poor"), ("organ", "72.00", "poor"), ("strings", "69.30", "excellent")]
+    assert rp.replacement_recommendations(rp.top_combinations(rp.quality_scored(fam))).count() == 0
