@@ -93,3 +93,44 @@ def test_stem_match_ranks_follow_grade_order(spark, sf_small):
         keys = [(order[m], -s, n, d) for m, s, n, d in
                 zip(ranked["match_type"], ranked["score"], ranked["neighbour_id"], ranked["donor_slot"])]
         assert keys == sorted(keys)
+
+
+def _track(i, key, tempo, found, vec, slots, folder="pk", genre="g"):
+    payload = {"key": key, "tempo": tempo, "found_stems": found, "genre": genre, "mood": None, "energy": "hi",
+               "folder": folder, "audio_filename": f"t{i}.wav", "source": None}
+    for s in range(1, 8):
+        t, f = slots.get(s, (None, None))
+        payload[f"stem_{s}_type"], payload[f"stem_{s}_filename"] = t, f
+    return (i, payload, {"audio": vec})
+
+
+def test_stem_edge_cases_on_built_tracks(spark):
+    from tessera.sources.readers import flatten_tracks
+    from tessera.sources.schemas import TRACK_POINTS
+    # Made-up tracks: two near-identical directions in one key and tempo, plus a copy.
+    rows = [
+        _track(1, "C", 120, 3, [1.0, 0.0, 0.1],
+               {1: ("Piano (left)", "p.wav"), 2: ("Bass", "b.wav"), 3: ("Piano", "p2.wav"), 4: ("Strings", None)}),
+        _track(2, "C", 120, 4, [1.0, 0.05, 0.1],
+               {1: ("Rhodes", "r.wav"), 2: ("Synth Bass", "sb.wav"), 6: ("Electric Bass", "eb.wav"),
+                7: ("Strings", "s.wav"), 5: ("Drums", "d.wav")}),
+        _track(3, "C", 120, 1, [1.0, 0.04, 0.1], {1: ("Organ", "o.wav")}),       # found_stems 1: never a candidate
+        _track(4, "C", 120, 2, [1.0, 0.0, 0.1], {1: ("Piano", "p.wav")}),        # a copy of track 1's vector
+    ]
+    tracks = flatten_tracks(spark.createDataFrame(rows, TRACK_POINTS))
+    # A made-up one-way grid: Keys may be replaced by Pad, not the other way round.
+    grid = spark.createDataFrame([("Keys", "YES", "NO", "YES", "NO", "NO", "NO", "NO"),
+                                  ("Pad", "NO", "NO", "YES", "NO", "NO", "NO", "NO")],
+                                 "family string, Keys string, Chords string, Pad string, Lead string, Guitar string, "
+                                 "Bass string, Drums string")
+    allowed = {(r.from_family, r.to_family) for r in ct.compatibility_pairs(grid).collect()}
+    got = Counter(tuple(r) for r in ct.stem_candidates(tracks, grid).collect())
+    expected = Counter(plain_candidates(tracks.toPandas(), allowed))
+    assert got == expected
+    swaps = {(r[0].rsplit("/", 1)[1], r[1], r[2]) for r in got}
+    assert ("t1.wav", "Piano", "Rhodes") in swaps               # cut type, same family
+    assert ("t1.wav", "Piano", "Strings") in swaps              # one-way grid entry Keys -> Pad
+    assert ("t1.wav", "Bass", "Electric Bass") in swaps         # slot 6 donor
+    assert not any(r[0] == "t1.wav" and r[1] == "Strings" for r in swaps)   # original without a filename
+    assert not any(r[2] == "Organ" for r in swaps)              # found_stems 1: never a donor (may still query)
+    assert sum(1 for r in got.elements() if r[0].endswith("t1.wav") and r[1] == "Piano" and r[2] == "Rhodes") == 2
