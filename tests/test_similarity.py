@@ -134,3 +134,35 @@ def test_chunk_top_k_breaks_ties_by_column():
             ranked = sorted((-scores[r, c], c) for c in range(scores.shape[1]))[:k]
             expected += [(r, c) for s, c in ranked if -s >= 0.5]
         assert got == sorted(expected)
+
+
+def test_search_edges_on_built_tracks(spark):
+    import math
+
+    from tessera.sources.readers import flatten_tracks
+    from tessera.sources.schemas import TRACK_POINTS
+
+    def track(i, vec, tempo=100, found=3):
+        payload = {f"stem_{s}_{p}": None for s in range(1, 8) for p in ("type", "filename")}
+        payload.update({"key": "A", "tempo": tempo, "found_stems": found, "genre": None, "mood": None,
+                        "energy": None, "folder": "f", "audio_filename": f"{i}.wav", "source": None,
+                        "stem_1_type": "Piano", "stem_1_filename": "p.wav"})
+        return (i, payload, {"audio": vec})
+
+    def at(cos):
+        return [1.0, math.sqrt(max(0.0, 1 - cos * cos)) / cos]
+
+    # Made-up vectors: 14 tracks close to track 1, a copy, one just outside and one just
+    # inside the identity band, a zero vector, and a tempo-0 track.
+    rows = [track(1, [1.0, 0.0])] + [track(10 + j, at(0.99 - j * 0.001)) for j in range(14)]
+    rows += [track(2, [2.0, 0.0]), track(3, at(1 - 3e-5)), track(4, at(1 - 2e-6)), track(5, [0.0, 0.0]),
+             track(6, [1.0, 0.0], tempo=0)]
+    tracks = flatten_tracks(spark.createDataFrame(rows, TRACK_POINTS))
+    got = {(r.query_id, r.neighbour_id): r.score for r in ct.similar_tracks(tracks).collect()}
+    mine = sorted((n, s) for (q, n), s in got.items() if q == 1)
+    neighbours = [n for n, _ in mine]
+    assert 2 not in neighbours and 4 not in neighbours and 1 not in neighbours   # itself and near-copies dropped
+    assert 3 in neighbours                                                      # just outside the identity band
+    assert len(neighbours) == 10 - 3                                            # the cut to 10 came first
+    # a zero vector scores nothing; a tempo-0 track is no query and shares no block with one
+    assert not any(5 in pair or 6 in pair for pair in got)
