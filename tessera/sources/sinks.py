@@ -1,4 +1,4 @@
-"""Sinks: CSV export, views for SQL, and fully refreshed tables."""
+"""Sinks: CSV export, views for SQL, and new Parquet tables (never written over an existing path)."""
 
 from __future__ import annotations
 

@@ -94,3 +94,15 @@ def test_unfinished_attempt_is_ignored(spark, scratch):
     assert versions(spark, loc) == [(1, "1.00", "None", T0, None)]
     run(spark, loc, [(1, "a", "c", "b", D("2.00"), None, None)], T1)
     assert versions(spark, loc) == [(1, "1.00", "None", T0, T1), (1, "2.00", "None", T1, None)]
+
+
+def test_return_to_an_earlier_value_opens_a_new_version(spark, scratch):
+    from decimal import Decimal as D
+    loc = f"{scratch}/h"
+    T3 = dt.datetime(2025, 1, 22)
+    run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T0)
+    run(spark, loc, [(1, "a", "c", "b", D("2.00"), D("1.00"), None)], T1)
+    run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T2)
+    run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T3)      # no change
+    assert versions(spark, loc) == [(1, "1.00", "None", T0, T1), (1, "1.00", "None", T2, None),
+                                    (1, "2.00", "1.00", T1, T2)]
