@@ -53,3 +53,14 @@ def test_order_totals_shuffle_lines_once(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("hashpartitioning(order_id") == 1
+
+
+def test_similarity_is_tiled_arrow_cogroup_with_map_side_limit(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.similar_tracks(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "CartesianProduct" not in plan
