@@ -55,6 +55,12 @@ def _run_log(spark: SparkSession, location: str) -> list[tuple[int, dt.datetime,
     return sorted((r.run, r.run_ts, r.attempt) for r in log.collect())
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with the same wall-clock time, whatever the session's
+    or the process's time zone (a plain ``lit`` of a naive datetime goes through both)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TimestampNTZType())
+
+
 def _differs(left: list[Column], right: list[Column]) -> Column:
     same = F.lit(True)
     for a, b in zip(left, right):
@@ -91,7 +97,7 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
     src = source.select(key, *tracked, *carried).distinct()
     _validate_source(src, key)
     run = runs[-1][0] + 1 if runs else 0
-    ts = F.lit(run_ts).cast(TimestampNTZType())
+    ts = wall_clock(run_ts)
     version_cols = [key, *carried, *tracked]
     opened = F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat())))
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.scd2 import apply_run, read_history
+from tessera.operators.scd2 import apply_run, read_history, wall_clock
 
 INITIAL_RUN_TS = dt.datetime(2025, 1, 1)
 
@@ -35,7 +35,7 @@ def replay(spark: SparkSession, location: str, initial: DataFrame, extracts: Dat
     apply_run(spark, location, initial, key, tracked, carried, initial_ts)
     times = [r.extracted_at for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     for ts in times:
-        apply_run(spark, location, extracts.where(F.col("extracted_at") == F.lit(ts)), key, tracked, carried, ts)
+        apply_run(spark, location, extracts.where(F.col("extracted_at") == wall_clock(ts)), key, tracked, carried, ts)
     return read_history(spark, location)
 
 
