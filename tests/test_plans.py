@@ -64,3 +64,12 @@ def test_similarity_is_tiled_arrow_cogroup_with_map_side_limit(spark, sf_small):
     assert "FlatMapCoGroupsInArrow" in plan
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_top_options_window_is_limited_before_the_shuffle(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.top_combinations(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit [track_path" in plan and ", Partial" in plan
