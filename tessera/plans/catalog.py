@@ -131,28 +131,30 @@ def label_pair_grades(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------- similarity
 
-def _search_sides(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _search_sides(tracks: DataFrame, min_stems: int = MIN_CANDIDATE_STEMS) -> tuple[DataFrame, DataFrame]:
     dim = F.size("audio").alias("dim")
     queries = eligible_tracks(tracks).select("id", "key", "tempo", dim, F.col("audio").alias("vec"))
-    candidates = (tracks.where((F.col("found_stems") >= MIN_CANDIDATE_STEMS) & _has_vector(F.col("audio"))
+    candidates = (tracks.where((F.col("found_stems") >= min_stems) & _has_vector(F.col("audio"))
                                & F.col("key").isNotNull() & F.col("tempo").isNotNull())
                   .select("id", "key", "tempo", dim, F.col("audio").alias("vec")))
     return queries, candidates
 
 
-def _drop_identity(pairs: DataFrame) -> DataFrame:
+def drop_near_identical(pairs: DataFrame) -> DataFrame:
+    """Drop hits scoring within the identity band of 1: the query itself and its copies."""
     return pairs.where(F.abs(F.col("score") - 1.0) > IDENTITY_BAND)
 
 
 def similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
-                   tile_size: int | None = None) -> DataFrame:
+                   tile_size: int | None = None, min_stems: int = MIN_CANDIDATE_STEMS) -> DataFrame:
     """For each eligible track, its best ``k`` tracks by audio cosine with the same key,
     tempo and vector length, found_stems >= 2 and score >= ``threshold``; the track itself
-    and its exact copies are dropped only after the cut to ``k``."""
-    queries, candidates = _search_sides(tracks)
+    and its exact copies are dropped only after the cut to ``k``. Candidates need at
+    least ``min_stems`` found stems."""
+    queries, candidates = _search_sides(tracks, min_stems)
     extra = {"tile_size": tile_size} if tile_size else {}
     top = blocked_cosine_top_k(queries, candidates, ["key", "tempo", "dim"], threshold, k, **extra)
-    return _drop_identity(top)
+    return drop_near_identical(top)
 
 
 def approx_similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
@@ -163,7 +165,7 @@ def approx_similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOL
     queries, candidates = _search_sides(tracks)
     top = approx_cosine_top_k(queries, candidates, ["key", "tempo", "dim"], threshold, k,
                               exact_max=exact_max, tables=tables, bucket_rows=bucket_rows)
-    return _drop_identity(top)
+    return drop_near_identical(top)
 
 
 def neighbour_descriptions(similar: DataFrame, tracks: DataFrame) -> DataFrame:
