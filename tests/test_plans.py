@@ -73,3 +73,11 @@ def test_top_options_window_is_limited_before_the_shuffle(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit [track_path" in plan and ", Partial" in plan
+
+
+def test_track_filters_reach_the_scan(spark, sf_small):
+    plan = plan_of(jobs.eligible_tracks(spark, sf_small))
+    assert "PushedFilters: [IsNotNull(vector.audio), IsNotNull(payload.key), Not(EqualTo(payload.key,))" in plan
+    # nested schema pruning: only the payload fields the filter and projection use are read
+    assert "ReadSchema: struct<id:bigint,payload:struct<key:string,tempo:int,stem_1_type:string" in plan
+    assert "genre" not in plan.split("ReadSchema:")[1].split("\n")[0]
