@@ -29,8 +29,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # A single space between two visible characters always starts a new piece.
 LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 BLANK_PAIR = regex.compile(r"\s\s|^\s|\s$")
-# Encoded chunks that a Python worker remembers: about 150 MB. Longer chunks are not kept.
-CACHED_CHUNKS, CACHED_LENGTH = 700_000, 64
+# Encoded chunks that a Python worker remembers: about 60 MB. Longer chunks are not kept.
+CACHED_CHUNKS, CACHED_LENGTH = 300_000, 64
 
 
 def byte_letters() -> list[str]:
@@ -103,6 +103,8 @@ class BacktrackingBpe:
                 a, limit = parts[a][1], ra
             else:
                 b, limit = parts[b][0], rb + 1
+        if len(self.compatible) >= CACHED_CHUNKS:
+            self.compatible.clear()
         self.compatible[left, right] = answer
         return answer
 
@@ -212,12 +214,12 @@ def int_lists(lists: list[np.ndarray]) -> pa.ListArray:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
-                     text_column: str = "text", decoded: bool = True) -> DataFrame:
+                     text_column: str = "text") -> DataFrame:
     """Encode and decode every text with the vocabulary of ``tokenizer_file``.
 
     Returns the id column, ``token_ids`` (array<int>) and ``decoded`` (string). A NULL or
     empty text has no tokens and decodes to an empty text. Repeated rows and NULL ids stay
-    as they are; other columns of ``docs`` are left out. Without ``decoded`` that column is NULL. There is no shuffle.
+    as they are; other columns of ``docs`` are left out. There is no shuffle.
     """
     name = ship_file(docs.sparkSession, tokenizer_file)
 
@@ -227,7 +229,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 ids = [bpe.encode(text or "") for text in part.column(1).to_pylist()]
-                texts = [bpe.decode(x) if decoded else None for x in ids]
+                texts = [bpe.decode(x) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), int_lists(ids), pa.array(texts, pa.string())],
                     ["row_key", "token_ids", "decoded"])

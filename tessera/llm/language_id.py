@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_blocks
 
 UNDETERMINED = "und"
-SPACE = 1 << 25  # room for the codes of all n-grams of one, two and three bytes
+SPACE = (1 << 24) + (1 << 16) + (1 << 8)  # room for the codes of all n-grams of one, two and three bytes
 
 
 def ngram_codes(data: np.ndarray) -> Iterator[np.ndarray]:

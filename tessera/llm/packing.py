@@ -7,14 +7,46 @@ tree over the room left finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import base64
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import PIECES, EncodedChunks, int_lists, ship_file
+
+
+@functools.lru_cache(maxsize=2)
+def worker_chunks(file_name: str) -> EncodedChunks:
+    """The encoder of a Python worker, built once from the rank file that Spark shipped."""
+    with open(SparkFiles.get(file_name), "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    encoding = tiktoken.Encoding(file_name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return EncodedChunks(encoding.encode_ordinary)
+
+
+def token_ids(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, token_ids) of every text, by the vocabulary of a .tiktoken rank file; a NULL text has no tokens."""
+    name = ship_file(docs.sparkSession, ranks_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = worker_chunks(name)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                ids = [np.frombuffer(chunks.encode(text or ""), np.int32) for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), int_lists(ids)], ["row_key", "token_ids"])
+
+    rows = docs.select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
+    kind = rows.schema["row_key"].dataType.simpleString()
+    return rows.mapInArrow(encode, f"row_key {kind}, token_ids array<int>").withColumnRenamed("row_key", id_column)
+
 
 class RoomTree:
     """Open sequences by the room they have left, from 1 to ``capacity`` tokens."""

@@ -12,7 +12,7 @@ from tessera.llm.decontamination import find_benchmark_items
 from tessera.llm.katz import score_documents
 from tessera.llm.language_id import predict_language
 from tessera.llm.license_scan import known_licenses, license_matches
-from tessera.llm.packing import pack_tokens
+from tessera.llm.packing import pack_tokens, token_ids
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.url_templates import Rule, judge_urls
@@ -20,7 +20,7 @@ from tessera.llm.warc import payload_records, read_archives, write_archives
 from tessera.session import new_work_dir
 
 
-END_OF_TEXT = 50256  # of the byte-level vocabulary
+END_OF_TEXT = 50256  # an id that the ranks of the byte-level vocabulary leave free
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,5 +110,6 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 2,048."""
-    tokens = encode_documents(table(spark, tables_dir, "documents"), byte_bpe_file(), decoded=False)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = token_ids(table(spark, tables_dir, "documents"), ranks)
     return pack_tokens(tokens, sequence_length=2048, padding_id=END_OF_TEXT)
