@@ -24,6 +24,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.words import in_small_batches
+
 # The split pattern of the byte-level pre-tokenizer.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A single space between two visible characters always starts a new piece.
@@ -234,7 +236,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
                     [part.column(0), int_lists(ids), pa.array(texts, pa.string())],
                     ["row_key", "token_ids", "decoded"])
 
-    rows = docs.select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
+    rows = in_small_batches(docs).select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
     kind = rows.schema["row_key"].dataType.simpleString()
     return (rows.mapInArrow(encode, f"row_key {kind}, token_ids array<int>, decoded string")
             .withColumnRenamed("row_key", id_column))

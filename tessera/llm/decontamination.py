@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import text_blocks
+from tessera.llm.words import in_small_batches, text_blocks
 
 MATCHES = "array<struct<item_id: {kind}, distance: int, start: int, end: int>>"
 
@@ -114,7 +114,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     sent = docs.sparkSession.sparkContext.broadcast([x for x in items if len(x[1]) >= min_chars])
     kept = docs.columns if keep is None else keep
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    rows = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
+    rows = in_small_batches(docs).select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
     schema = [f"c{i} {rows.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(kept))]
     item_type = usable.select("item_id").limit(0).toArrow().schema.field(0).type
     match_type = pa.list_(pa.struct([("item_id", item_type), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import split_words, text_blocks
+from tessera.llm.words import in_small_batches, split_words, text_blocks
 from tessera.session import new_work_dir
 
 END = xxhash.xxh64_intdigest(b"") >> 2  # no word is empty
@@ -147,7 +147,7 @@ def fit_katz_model(docs: DataFrame, vocabulary: int = 1 << 17, frequent_pairs: i
     if vocabulary > (1 << PAIR_BITS) - 2:
         raise ValueError(f"the vocabulary may have {(1 << PAIR_BITS) - 2} words at most")
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "katz")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("row_text"))
+    texts = in_small_batches(docs).select(F.coalesce("text", F.lit("")).alias("row_text"))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.groupBy("key").agg(F.sum("n").alias("count")).write.parquet(f"{folder}/{name}")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import text_blocks
+from tessera.llm.words import in_small_batches, text_blocks
 
 UNDETERMINED = "und"
 SPACE = (1 << 24) + (1 << 16) + (1 << 8)  # room for the codes of all n-grams of one, two and three bytes
@@ -133,7 +133,7 @@ def predict_language(docs: DataFrame, usable: Column | None = None, per_language
     kept = docs.columns if keep is None else keep
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(SPACE, len(model.codes), np.int32)  # codes of no landmark share a last column
+        place = np.full(SPACE, len(model.codes), np.min_scalar_type(len(model.codes)))  # codes of no landmark share a last column
         place[model.codes] = np.arange(len(model.codes))
         for block in text_blocks(batches):
             texts = pc.fill_null(block.column("row_text"), "")
@@ -160,7 +160,7 @@ def predict_language(docs: DataFrame, usable: Column | None = None, per_language
                  pa.array(np.where(known, np.clip(lead, 0, 1), 0.0))],
                 [*block.schema.names[:-1], "lang_pred", "score"])
 
-    rows = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
+    rows = in_small_batches(docs).select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
     schema = ", ".join(f"c{i} {rows.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(kept)))
     out = rows.mapInArrow(predict, ", ".join(filter(None, [schema, "lang_pred string, score double"])))
     return out.toDF(*kept, "lang_pred", "score")

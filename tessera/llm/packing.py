@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import PIECES, EncodedChunks, int_lists, ship_file
+from tessera.llm.words import in_small_batches
 
 
 @functools.lru_cache(maxsize=2)
@@ -43,7 +44,7 @@ def token_ids(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_
                 ids = [np.frombuffer(chunks.encode(text or ""), np.int32) for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), int_lists(ids)], ["row_key", "token_ids"])
 
-    rows = docs.select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
+    rows = in_small_batches(docs).select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
     kind = rows.schema["row_key"].dataType.simpleString()
     return rows.mapInArrow(encode, f"row_key {kind}, token_ids array<int>").withColumnRenamed("row_key", id_column)
 

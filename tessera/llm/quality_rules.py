@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import split_words, text_blocks
+from tessera.llm.words import in_small_batches, split_words, text_blocks
 
 # Character classes, each with the Unicode categories (by first letters) that belong to it;
 # SYMBOLS go before these, and all other characters are the last class.
@@ -180,7 +180,7 @@ def judge_quality(docs: DataFrame, references: References | None = None, min_wor
     no row names a language. A NULL text counts as one without words and fails. References
     default to those of ``docs`` itself. Rows are never merged. ``keep`` names the columns to return besides.
     """
-    known = references or language_references(docs)
+    known = references or language_references(in_small_batches(docs))
     kept = docs.columns if keep is None else keep
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +209,7 @@ def judge_quality(docs: DataFrame, references: References | None = None, min_wor
     added = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
              "n_repeat_words": "bigint", "base_failed": "boolean", "class_distance": "double",
              "word_distance": "double", "kept": "boolean"}
-    rows = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
+    rows = in_small_batches(docs).select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
     schema = [f"c{i} {rows.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(kept))]
     out = rows.mapInArrow(judge, ", ".join([*schema, *(f"a{i} {kind}" for i, kind in enumerate(added.values()))]))
     return out.toDF(*kept, *added)

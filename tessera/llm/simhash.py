@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.words import text_blocks
+from tessera.llm.words import in_small_batches, text_blocks
 from tessera.session import checkpoint_dir
 
 SEED = 42
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "doc_id", t
             found = [fingerprint(text, shingle) for text in block.column("row_text").to_pylist()]
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array(found, pa.int64())], ["row_key", "fingerprint"])
 
-    rows = docs.select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
+    rows = in_small_batches(docs).select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
     kind = rows.schema["row_key"].dataType.simpleString()
     return rows.mapInArrow(hash_texts, f"row_key {kind}, fingerprint bigint").withColumnRenamed("row_key", id_column)
 

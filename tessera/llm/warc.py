@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import in_small_batches
+
 # The skippable frame that carries a dictionary in .warc.zst files.
 DICTIONARY_FRAME = 0x184D2A5D
 SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
@@ -156,7 +158,7 @@ def write_archives(records: DataFrame, archive_mb: int = 8, dictionary_kb: int =
         if held:
             yield archive()
 
-    return records.select("record_id", "uri", "payload", "digest", "original").mapInArrow(build, "path string, content binary")
+    return in_small_batches(records).select("record_id", "uri", "payload", "digest", "original").mapInArrow(build, "path string, content binary")
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:

@@ -7,12 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Words are runs of anything but ASCII space and the control characters from tab to carriage return.
 # Texts are handled in blocks of about so many bytes, so memory stays flat for any batch.
 BLOCK_BYTES = 8 << 20
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let the session hand rows to Python by the thousand: documents are long, and memory is bounded by batches."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], text_column: str = "row_text") -> Iterator[pa.RecordBatch]:
     """Cut record batches into blocks of about ``BLOCK_BYTES`` of text; one text is never cut."""
     for batch in batches:
