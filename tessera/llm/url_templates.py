@@ -91,10 +91,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], levels: int = 4, min_share:
     for level in range(levels + 1):
         tree = generalise(tree, level, min_share, min_score).checkpoint()
     templates = tree.groupBy("scope", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
-    overall = F.coalesce(F.try_divide(F.col("all_blocked"), F.col("all_judged")), F.lit(0.0))
-    total = shapes.agg(F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked"))
+    total = shapes.agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")).first()
+    overall = total.blocked / total.judged if total.judged else 0.0
     placed = tree.select("scope", "shape", "template").join(templates, ["scope", "template"])
-    general = (placed.where(F.col("scope") == ANY_HOST).join(F.broadcast(total))  # a single row
+    general = (placed.where(F.col("scope") == ANY_HOST)
                .select("shape", ((F.col("blocked") + smoothing * overall) / (F.col("judged") + smoothing)).alias("usual")))
     purity = (placed.where(F.col("scope") != ANY_HOST).join(general, "shape")
               .select(F.col("scope").alias("host"), "shape", "template",
