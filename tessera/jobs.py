@@ -21,7 +21,7 @@ from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
-from tessera.sources.readers import load_seed, read_table, scan_tracks, table_path
+from tessera.sources.readers import load_seed, read_stored, read_table, scan_tracks, table_path
 from tessera.sources.sinks import export_csv, publish_table, publish_tables
 from tessera.streaming import order_items as st
 
@@ -65,8 +65,8 @@ def _product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension: orders, units, revenue, profit, mean selling price and performance class."""
-    (products,) = _raw(spark, tables_dir, "raw_products")
-    return cm.dim_products(cm.stg_products(products), _product_lines(spark, tables_dir))
+    products, items = _raw(spark, tables_dir, "raw_products", "raw_order_items")
+    return cm.dim_products(cm.stg_products(products), cm.stg_order_items(items))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,13 +252,18 @@ def source_validation(spark: SparkSession, tables_dir: str, location: str | None
 
 
 def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
-    """Load the customer extracts into the customer table and return the stored result."""
-    target = read_table(spark, tables_dir, "raw_customers")
+    """Load the customer extracts into the customer table and return the stored result.
+
+    The first run stores ``raw_customers`` at ``target_path``; every run appends the extracts'
+    customers that are not stored yet, so a repeated run adds nothing and rewrites nothing."""
+    customers = read_table(spark, tables_dir, "raw_customers")
     batch = read_table(spark, tables_dir, "customer_extracts")
-    loaded = ld.insert_if_absent(target, batch, "id", earliest_by="extracted_at")
     path = target_path or new_work_dir(spark, "customer_load")
-    loaded.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(target.schema).parquet(path)
+    if read_stored(spark, path, customers.schema) is None:
+        customers.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(customers.schema).parquet(path)
+    ld.absent_rows(stored, batch, "id", earliest_by="extracted_at").write.mode("append").parquet(path)
+    return spark.read.schema(customers.schema).parquet(path)
 
 
 # ------------------------------------------------------------------ track catalogue

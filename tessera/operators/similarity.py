@@ -152,26 +152,21 @@ def blocked_cosine_top_k(queries: DataFrame, candidates: DataFrame, block: list[
 
 # ---------------------------------------------------------------- approximate search
 
-MAX_BITS = 20
-
-
-def simhash_codes(tables: int, seed: int = 17):
-    """mapInArrow function adding ``codes`` (array<long>): per hash table, the signs of the
-    first ``__bits`` (a per-row column) random-hyperplane projections of ``vec`` packed
-    into one integer. Hyperplanes depend only on (seed, vector length), so every task
+def simhash_codes(bits: int, tables: int, seed: int = 17):
+    """mapInArrow function adding ``codes`` (array<long>): per hash table, the signs of
+    ``bits`` random-hyperplane projections of ``vec`` packed into one integer. Hyperplanes depend only on (seed, vector length), so every task
     draws the same ones."""
 
     def hyperplanes(dim: int) -> np.ndarray:
         rng = np.random.default_rng([seed, dim])
-        return rng.standard_normal((dim, tables * MAX_BITS))
+        return rng.standard_normal((dim, tables * bits))
 
-    powers = (1 << np.arange(MAX_BITS)).astype(np.int64)
+    powers = (1 << np.arange(bits)).astype(np.int64)
 
     def fn(batches):
         cache: dict[int, np.ndarray] = {}
         for batch in batches:
             vec = batch.column(batch.schema.get_field_index("vec"))
-            bits = batch.column(batch.schema.get_field_index("__bits")).to_numpy(zero_copy_only=False)
             offsets = vec.offsets.to_numpy()
             lengths = np.diff(offsets)
             flat = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -182,9 +177,8 @@ def simhash_codes(tables: int, seed: int = 17):
                     continue
                 planes = cache.setdefault(int(dim), hyperplanes(int(dim)))
                 mat = np.stack([flat[offsets[r]:offsets[r] + dim] for r in rows])
-                signs = (mat @ planes > 0).reshape(len(rows), tables, MAX_BITS)
-                weights = np.where(np.arange(MAX_BITS)[None, :] < bits[rows][:, None], powers[None, :], 0)
-                codes[rows] = (signs * weights[:, None, :]).sum(axis=2)
+                signs = (mat @ planes > 0).reshape(len(rows), tables, bits)
+                codes[rows] = (signs * powers).sum(axis=2)
             out = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, len(vec) * tables + 1, tables, dtype=np.int32)),
                 pa.array(codes.reshape(-1)))
@@ -194,30 +188,20 @@ def simhash_codes(tables: int, seed: int = 17):
 
 
 def approx_cosine_top_k(queries: DataFrame, candidates: DataFrame, block: list[str],
-                        threshold: float, k: int, exact_max: int = 512, tables: int = 8,
-                        bucket_rows: int = 2048, tile_size: int = DEFAULT_TILE) -> DataFrame:
-    """Like ``blocked_cosine_top_k`` but blocks with more than ``exact_max`` candidates
-    are searched through SimHash buckets: ``tables`` independent tables, each with
-    ceil(log2(candidates / bucket_rows)) hyperplanes (at least one), so a bucket holds
-    about ``bucket_rows`` candidates and the work per table grows linearly with the
-    block. A pair is scored when it shares a bucket in at least one table. Every
-    returned score is exact; recall is what the buckets trade away."""
-    c_sizes = candidates.groupBy(*block).agg(F.count(F.lit(1)).alias("__nc"))
-    big = F.col("__nc") > exact_max
-    q = queries.join(c_sizes, block)
-    c = candidates.join(c_sizes, block)
-    exact = blocked_cosine_top_k(q.where(~big).drop("__nc"), c.where(~big).drop("__nc"),
-                                 block, threshold, k, tile_size)
-    bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.ceil(F.log2(F.col("__nc") / F.lit(bucket_rows))))).cast("int")
-
+                        threshold: float, k: int, bits: int = 6, tables: int = 16,
+                        tile_size: int = DEFAULT_TILE) -> DataFrame:
+    """Like ``blocked_cosine_top_k``, but a pair is scored only if it shares a SimHash bucket.
+
+    Each of ``tables`` independent tables splits every block by ``bits`` random hyperplanes.
+    Two vectors at an angle of ``a`` share a bucket with probability 1 - (1 - (1 - a / pi) ** bits)
+    ** tables: with the defaults about 95% at a cosine of 0.7, and more above it, in blocks of any
+    size. More bits score fewer pairs and need more tables for the same recall. Every returned
+    score is exact."""
     def hashed(df: DataFrame) -> DataFrame:
-        with_bits = df.where(big).withColumn("__bits", bits).drop("__nc")
-        schema = StructType(with_bits.schema.fields + [StructField("codes", ArrayType(LongType()), False)])
-        coded = with_bits.mapInArrow(simhash_codes(tables), schema)
+        schema = StructType(df.schema.fields + [StructField("codes", ArrayType(LongType()), False)])
+        coded = df.mapInArrow(simhash_codes(bits, tables), schema)
         return coded.select(*block, "id", "vec", F.posexplode("codes").alias("__table", "__code"))
 
-    hq, hc = hashed(q), hashed(c)
-    sub_block = [*block, "__table", "__code"]
-    found = (_tile_pairs(hq, hc, sub_block, threshold, k, tile_size)
+    found = (_tile_pairs(hashed(queries), hashed(candidates), [*block, "__table", "__code"], threshold, k, tile_size)
              .groupBy("query_id", "neighbour_id").agg(F.max("score").alias("score")))
-    return exact.unionByName(_best_k(found, k))
+    return _best_k(found, k)

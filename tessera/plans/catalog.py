@@ -158,13 +158,12 @@ def similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: i
 
 
 def approx_similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
-                          exact_max: int = 512, tables: int = 8, bucket_rows: int = 2048) -> DataFrame:
-    """``similar_tracks`` with SimHash buckets inside blocks of more than ``exact_max``
-    candidates: work per block grows linearly instead of quadratically, at the price of
-    recall; scores stay exact."""
+                          bits: int = 6, tables: int = 16) -> DataFrame:
+    """``similar_tracks`` through SimHash buckets: fewer pairs are scored, at the price of
+    recall; scores stay exact. ``bits`` and ``tables`` hold for blocks of every size."""
     queries, candidates = _search_sides(tracks)
     top = approx_cosine_top_k(queries, candidates, ["key", "tempo", "dim"], threshold, k,
-                              exact_max=exact_max, tables=tables, bucket_rows=bucket_rows)
+                              bits=bits, tables=tables)
     return drop_near_identical(top)
 
 
@@ -274,7 +273,7 @@ def stem_candidates(tracks: DataFrame, matrix: DataFrame, prefix: str = DEFAULT_
     similar = similar_tracks(tracks, threshold, k)
     labels = label_families(catalogue_labels(tracks))
     kept = drop_family_clashes(graded_pairs(tracks, matrix, similar, labels))
-    score = F.round(F.col("score").cast(DecimalType(38, 12)), 6).cast(DecimalType(18, 6))
+    score = F.round(F.col("score").cast(DecimalType(38, 20)), 6).cast(DecimalType(18, 6))
     return kept.select(
         _path(prefix, F.col("query_folder"), F.col("query_file")).alias("track_path"),
         F.col("original_type").alias("replaced_stem_type"),

@@ -168,18 +168,22 @@ def product_performance_class(units: Column) -> Column:
 
 def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Product dimension with distinct orders, units, revenue, profit, mean unit price per
-    line and a five-way performance class. Lines are aggregated per product with map-side
-    partial aggregation, so a best seller holding a large share of lines does not make one
-    hot task."""
+    line and a five-way performance class. Lines are aggregated per product, partly before the
+    shuffle, and only then joined to the products, so a best seller holding a large share of
+    lines does not make one hot task. A product has one cost, so its lines' total profit is
+    their revenue less that cost times their units."""
+    both = F.col("quantity").isNotNull() & F.col("line_total").isNotNull()
     per_product = lines.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("times_ordered"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         money_sum("line_total").alias("total_revenue"),
-        money_sum("gross_profit").alias("total_profit"),
+        F.sum(F.when(both, F.col("quantity"))).alias("costed_units"),
+        F.sum(F.when(both, F.col("line_total"))).alias("costed_revenue"),
         _exact_mean("unit_price").alias("avg_selling_price"),
     )
     zero = F.lit(0).cast(MONEY_SUM)
     units = F.coalesce("total_quantity_sold", F.lit(0)).cast("bigint")
+    profit = (F.col("costed_revenue") - F.col("costed_units") * F.col("cost")).cast(MONEY_SUM)
     return (products.join(per_product, "product_id", "left")
             .select("product_id", "product_name", "category", "subcategory", "brand",
                     F.col("price").alias("current_price"), F.col("cost").alias("current_cost"),
@@ -187,7 +191,7 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("times_ordered", F.lit(0)).cast("bigint").alias("times_ordered"),
                     units.alias("total_quantity_sold"),
                     F.coalesce("total_revenue", zero).alias("total_revenue"),
-                    F.coalesce("total_profit", zero).alias("total_profit"),
+                    F.coalesce(profit, zero).alias("total_profit"),
                     F.coalesce("avg_selling_price", F.lit(0.0)).alias("avg_selling_price"),
                     product_performance_class(units).alias("product_performance")))
 

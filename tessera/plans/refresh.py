@@ -69,7 +69,7 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     if "dim_customers" in selected:
         dims["dim_customers"] = (lambda: cm.dim_customers(customers, fct), _mart(location, "dim_customers"))
     if "dim_products" in selected:
-        dims["dim_products"] = (lambda: cm.dim_products(products, costed), _mart(location, "dim_products"))
+        dims["dim_products"] = (lambda: cm.dim_products(products, items), _mart(location, "dim_products"))
     written.update(publish_tables(dims))
     if "fct_orders" not in selected:
         written.pop("fct_orders", None)

@@ -11,8 +11,12 @@ from pyspark.sql.types import StringType, StructType
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, earliest_by: str | None = None) -> DataFrame:
-    """The target after loading ``batch``: every target row stays as it is, and each batch
-    key the target lacks adds one row (the earliest by ``earliest_by`` when given).
+    """The target after loading ``batch``: every target row stays as it is, and ``absent_rows`` are added."""
+    return target.unionByName(absent_rows(target, batch, key, earliest_by))
+
+
+def absent_rows(target: DataFrame, batch: DataFrame, key: str, earliest_by: str | None = None) -> DataFrame:
+    """One row for each batch key the target lacks (the earliest by ``earliest_by`` when given).
 
     The batch is reduced to one row per key with ``min_by`` (partial aggregation, so a
     key repeated many times never lands whole in one task), then anti-joined to the
@@ -25,8 +29,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, earliest_by:
                .select(key, "__row.*"))
     else:
         one = batch.dropDuplicates([key])
-    new_rows = one.select(*columns).join(target.select(key), key, "left_anti")
-    return target.unionByName(new_rows)
+    return one.select(*columns).join(target.select(key), key, "left_anti")
 
 
 # Declared maximum lengths (characters) of the raw string columns; others allow 100.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -59,3 +60,15 @@ def scan_tracks(spark: SparkSession, location: str, with_vectors: bool = True, f
     """
     flat = flatten_tracks(spark.read.schema(schemas.TRACK_POINTS).format(fmt).load(location))
     return flat if with_vectors else flat.drop("audio")
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A table that a job keeps, with its declared columns; None if nothing is stored at ``path`` yet.
+
+    Only a missing path counts as nothing: any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -8,24 +8,27 @@ other output is ever replaced or deleted.
 
 "Each id once" is kept without unbounded stream state: the ids already taken are stored
 as a table partitioned by id range (``id >> 24``). A micro-batch deduplicates itself and
-anti-joins only the ranges its ids fall into (order-line ids grow with time, so those are
-few); when a batch touches more than ``MAX_PRUNED_RANGES`` ranges it falls back to
-joining every range.
+anti-joins only the ranges between its smallest and largest id (order-line ids grow with time, so
+those are few).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.numeric import MONEY_SUM
+from tessera.sources.readers import read_stored
 from tessera.sources.schemas import RAW_ORDER_ITEMS
 
 BATCH = "batch"
 ID_RANGE = "id_range"
 RANGE_BITS = 24
-MAX_PRUNED_RANGES = 1024
+SEEN_SCHEMA = f"id bigint, {ID_RANGE} bigint, {BATCH} bigint"
+LINES_SCHEMA = StructType([*RAW_ORDER_ITEMS.fields, StructField(ID_RANGE, LongType()), StructField(BATCH, LongType())])
+DAILY_SCHEMA = f"day date, lines bigint, units bigint, revenue {MONEY_SUM.simpleString()}, {BATCH} bigint"
+QUARANTINE_SCHEMA = f"order_item_id bigint, reason string, {BATCH} bigint"
 
 
 def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -40,11 +43,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def _earlier_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-    except AnalysisException:
-        return None
+def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table kept by these jobs; without rows if no batch has written any yet."""
+    found = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -59,13 +61,10 @@ def first_seen(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int)
     ``id_range``. ``seen`` is a table of (id_range, id, batch) partitioned by range and
     batch; the caller records this batch's ids there."""
     fresh = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.shiftright(F.col("id"), RANGE_BITS))
-    earlier = _earlier_rows(spark, seen, batch_id)
-    if earlier is None:
-        return fresh
-    ranges = fresh.select(ID_RANGE).distinct()
-    if ranges.limit(MAX_PRUNED_RANGES + 1).count() <= MAX_PRUNED_RANGES:
-        touched = [r[ID_RANGE] for r in ranges.collect()]
-        earlier = earlier.where(F.col(ID_RANGE).isin(touched))
+    low, high = batch.agg(F.min("id"), F.max("id")).first()
+    earlier = _stored(spark, seen, SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
+    if low is not None:
+        earlier = earlier.where(F.col(ID_RANGE).between(low >> RANGE_BITS, high >> RANGE_BITS))
     return fresh.join(earlier.select(ID_RANGE, "id"), [ID_RANGE, "id"], "left_anti")
 
 
@@ -96,7 +95,7 @@ def incremental_load(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*RAW_ORDER_ITEMS.fieldNames())
+    return _stored(spark, target, LINES_SCHEMA).select(*RAW_ORDER_ITEMS.fieldNames())
 
 
 # ------------------------------------------------------------------- daily revenue
@@ -122,7 +121,7 @@ def daily_revenue(spark: SparkSession, source: str, output: str, work: str,
         _write_batch(daily_totals(fresh), deltas, batch_id)
         _record_seen(fresh, seen, batch_id)
         fresh.unpersist()
-        snapshot = (spark.read.parquet(deltas).where(F.col(BATCH) <= batch_id).groupBy("day")
+        snapshot = (_stored(spark, deltas, DAILY_SCHEMA).where(F.col(BATCH) <= batch_id).groupBy("day")
                     .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
                          F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
         _write_batch(snapshot, output, batch_id)
@@ -134,7 +133,7 @@ def daily_revenue(spark: SparkSession, source: str, output: str, work: str,
 
 def latest_daily(spark: SparkSession, output: str) -> DataFrame:
     """The newest daily snapshot (one small row per day)."""
-    snapshots = spark.read.parquet(output)
+    snapshots = _stored(spark, output, DAILY_SCHEMA)
     last = snapshots.agg(F.max(BATCH)).first()[0]
     return snapshots.where(F.col(BATCH) == last).drop(BATCH)
 
@@ -172,4 +171,4 @@ def quarantine(spark: SparkSession, source: str, orders: DataFrame, products: Da
 
     stream = read_line_stream(spark, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(route), f"{work}/checkpoint")
-    return spark.read.parquet(quarantined).drop(BATCH)
+    return _stored(spark, quarantined, QUARANTINE_SCHEMA).drop(BATCH)

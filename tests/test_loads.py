@@ -121,3 +121,10 @@ def test_conform_batch_defaults_casts_and_flags(spark):
     assert out[None].violations == ["not_null:id"]
     no_discount = ld.conform_batch(batch.drop("discount_amount"), RAW_ORDER_ITEMS)
     assert {r.discount_amount for r in no_discount.collect()} == {D("0.00")}
+
+
+def test_customer_load_can_be_repeated(spark, sf_small, scratch):
+    first = jobs.customer_load_if_absent(spark, sf_small, f"{scratch}/customers")
+    files, rows = set(first.inputFiles()), first.count()
+    again = jobs.customer_load_if_absent(spark, sf_small, f"{scratch}/customers")
+    assert again.count() == rows and files <= set(again.inputFiles())

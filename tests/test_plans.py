@@ -81,3 +81,17 @@ def test_track_filters_reach_the_scan(spark, sf_small):
     # nested schema pruning: only the payload fields the filter and projection use are read
     assert "ReadSchema: struct<id:bigint,payload:struct<key:string,tempo:int,stem_1_type:string" in plan
     assert "genre" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_product_totals_come_before_the_product_join(spark, sf_small):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = plan_of(jobs.dim_products(spark, sf_small))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("SortMergeJoin") <= 2 and "partial_sum" in plan
+    assert plan.index("SortMergeJoin") < plan.index("partial_sum")

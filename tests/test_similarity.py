@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,11 +104,10 @@ def test_similar_tracks_equal_plain_walk(spark, data_root, folder):
         assert got[key] == pytest.approx(score, rel=1e-9)
 
 
-@pytest.mark.parametrize("bucket_rows", [2048, 4])
-def test_approximate_search_keeps_recall_and_exact_scores(spark, sf_medium, bucket_rows):
+def test_approximate_search_keeps_recall_and_exact_scores(spark, sf_medium):
     tracks = scan_tracks(spark, table_path(sf_medium, "track_points"))
     exact = {(r.query_id, r.neighbour_id): r.score for r in ct.similar_tracks(tracks).collect()}
-    approx_rows = ct.approx_similar_tracks(tracks, exact_max=8, bucket_rows=bucket_rows).collect()
+    approx_rows = ct.approx_similar_tracks(tracks).collect()
     approx = {(r.query_id, r.neighbour_id): r.score for r in approx_rows}
     assert len(approx) == len(approx_rows)
     per_query = {}
@@ -166,3 +166,18 @@ def test_search_edges_on_built_tracks(spark):
     assert len(neighbours) == 10 - 3                                            # the cut to 10 came first
     # a zero vector scores nothing; a tempo-0 track is no query and shares no block with one
     assert not any(5 in pair or 6 in pair for pair in got)
+
+
+def test_approximate_search_keeps_recall_in_one_large_block(spark):
+    from tessera.operators.similarity import approx_cosine_top_k
+    rng = np.random.default_rng(5)  # made-up vectors: 5,000 groups of about ten neighbours
+    vectors = (np.repeat(rng.standard_normal((5000, 16)), 10, axis=0) + 0.45 * rng.standard_normal((50_000, 16))).astype(np.float32)
+    table = pa.table({"block": np.zeros(50_000, np.int64), "id": np.arange(50_000), "vec": list(vectors)})
+    tracks = spark.createDataFrame(table)
+    queries = tracks.where("id % 250 = 0")
+    found = {(r.query_id, r.neighbour_id) for r in approx_cosine_top_k(queries, tracks, ["block"], 0.7, 10).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::250] @ unit.T
+    best = np.argsort(-scores, axis=1)[:, :10]
+    exact = {(q * 250, int(c)) for q, row in enumerate(best) for c in row if scores[q, c] >= 0.7}
+    assert len(exact & found) >= 0.9 * len(exact)

@@ -61,12 +61,34 @@ def test_daily_revenue_and_quarantine_match_batch(spark, sf_small, scratch):
     assert clean.count() + reasons.where(F.size("reasons") > 0).count() == items.dropDuplicates(["id"]).count()
 
 
-def test_first_seen_without_range_pruning_gives_the_same_lines(spark, sf_small, scratch, monkeypatch):
-    items, staged = landed(spark, sf_small, scratch)
-    landing = f"{scratch}/landing"
-    for i in range(3):
-        land(staged, landing, i)
-    monkeypatch.setattr(st, "MAX_PRUNED_RANGES", 0)
-    final = st.incremental_load(spark, landing, f"{scratch}/target", f"{scratch}/ckpt", files_per_trigger=1)
-    expected = items.dropDuplicates(["id"])
-    assert final.count() == expected.count() and final.exceptAll(expected).count() == 0
+def test_ids_far_apart_are_taken_once(spark, sf_small, scratch):
+    items = read_table(spark, sf_small, "raw_order_items").limit(50)
+    far = items.withColumn("id", F.col("id") % 1000 + (F.col("id") % 7) * F.lit(1 << 40))
+    landing, keep = f"{scratch}/landing", [f"{scratch}/target", f"{scratch}/ckpt"]
+    far.write.parquet(landing)
+    st.incremental_load(spark, landing, *keep)
+    far.unionByName(items).write.mode("append").parquet(landing)
+    assert st.incremental_load(spark, landing, *keep).count() == far.unionByName(items).select("id").distinct().count()
+
+
+def test_jobs_start_with_nothing_clean_lines_or_no_dates(spark, sf_small, scratch):
+    orders, products = (read_table(spark, sf_small, name) for name in ("raw_orders", "raw_products"))
+    lines = read_table(spark, sf_small, "raw_order_items").dropDuplicates(["id"])
+    undated = st.line_reasons(lines, orders, products).where(F.size("reasons") == 0).select(*lines.columns).limit(20).withColumn(
+        "created_at", F.lit(None).cast(lines.schema["created_at"].dataType))
+    for name, first in (("empty", lines.limit(0)), ("undated", undated)):
+        at = f"{scratch}/{name}"
+        landing = f"{at}/landing"
+        first.write.parquet(landing)
+
+        def run(at=at, landing=landing):
+            return (st.incremental_load(spark, landing, f"{at}/target", f"{at}/ckpt").count(),
+                    st.daily_revenue(spark, landing, f"{at}/daily", f"{at}/d").agg(F.sum("lines")).first()[0],
+                    st.quarantine(spark, landing, orders, products, f"{at}/clean", f"{at}/bad", f"{at}/q").count())
+
+        assert run() == (first.count(), None, 0)
+        lines.write.mode("append").parquet(landing)
+        loaded, daily, bad = run()
+        known = lines.join(first.select("id"), "id", "left_anti")
+        assert loaded == lines.count() and bad > 0
+        assert daily == known.where("created_at IS NOT NULL").count()
