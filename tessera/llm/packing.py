@@ -19,17 +19,16 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import PIECES, EncodedChunks, int_lists, ship_file
+from tessera.llm.bpe import PIECES, int_lists, ship_file
 from tessera.llm.words import in_small_batches
 
 
 @functools.lru_cache(maxsize=2)
-def worker_chunks(file_name: str) -> EncodedChunks:
+def worker_encoding(file_name: str) -> tiktoken.Encoding:
     """The encoder of a Python worker, built once from the rank file that Spark shipped."""
     with open(SparkFiles.get(file_name), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    encoding = tiktoken.Encoding(file_name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-    return EncodedChunks(encoding.encode_ordinary)
+    return tiktoken.Encoding(file_name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -37,11 +36,11 @@ def token_ids(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_
     name = ship_file(docs.sparkSession, ranks_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = worker_chunks(name)
+        encoding = worker_encoding(name)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                ids = [np.frombuffer(chunks.encode(text or ""), np.int32) for text in part.column(1).to_pylist()]
+                ids = [np.array(encoding.encode_ordinary(text or ""), np.int32) for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), int_lists(ids)], ["row_key", "token_ids"])
 
     rows = in_small_batches(docs).select(F.col(id_column).alias("row_key"), F.col(text_column).alias("row_text"))
