@@ -21,7 +21,7 @@ from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
-from tessera.sources.readers import load_seed, read_stored, read_table, scan_tracks, table_path
+from tessera.sources.readers import read_stored, read_table, scan_tracks, table_path
 from tessera.sources.sinks import export_csv, publish_table, publish_tables
 from tessera.streaming import order_items as st
 
@@ -38,7 +38,7 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order line (once per id) with product attributes and current cost, the order's
     customer, date and status, and the line's cost and gross profit."""
     items, products, orders = _raw(spark, tables_dir, "raw_order_items", "raw_products", "raw_orders")
-    return cm.order_lines(cm.stg_order_items(items), cm.stg_products(products), cm.stg_orders(orders))
+    return cm.order_lines(cm.costed_lines(items, cm.stg_products(products)), cm.stg_orders(orders))
 
 
 def order_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,11 +58,6 @@ def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.dim_customers(cm.stg_customers(customers), fct_orders(spark, tables_dir))
 
 
-def _product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items, products = _raw(spark, tables_dir, "raw_order_items", "raw_products")
-    return cm._lines_with_cost(cm.stg_order_items(items), cm.stg_products(products))
-
-
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension: orders, units, revenue, profit, mean selling price and performance class."""
     products, items = _raw(spark, tables_dir, "raw_products", "raw_order_items")
@@ -79,6 +74,17 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.customer_cohorts(dim_customers(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again in each later month, and their spending."""
+    (customers,) = _raw(spark, tables_dir, "raw_customers")
+    return cm.cohort_retention(cm.stg_customers(customers), fct_orders(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance."""
+    return cm.products_bought_together(*_raw(spark, tables_dir, "raw_order_items"))
+
+
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintiles and RFM segments of customers with orders."""
     return cm.customer_rfm(dim_customers(spark, tables_dir))
@@ -266,6 +272,13 @@ def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: s
     return spark.read.schema(customers.schema).parquet(path)
 
 
+def commerce_source_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Load the four raw tables as one checked batch, quarantine what breaks a rule and return the loaded order lines."""
+    names = ("raw_customers", "raw_products", "raw_orders", "raw_order_items")
+    batch = dict(zip(names, _raw(spark, tables_dir, *names), strict=True))
+    return ld.load_batch(batch, location or new_work_dir(spark, "source_load"))["raw_order_items"]
+
+
 # ------------------------------------------------------------------ track catalogue
 
 def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,19 +348,44 @@ def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.stem_candidates(_tracks(spark, tables_dir), read_table(spark, tables_dir, "family_matrix"))
 
 
+def _exported(spark: SparkSession, rows: DataFrame, name: str, export_path: str | None, order_by: list[str] | None = None) -> DataFrame:
+    """Store ``rows``, export them as CSV from there and return the stored rows, so they are computed once."""
+    stored = spark.read.parquet(publish_table(rows, new_work_dir(spark, name)))
+    export_csv(stored, export_path or new_work_dir(spark, f"{name}_csv"), order_by=order_by)
+    return stored.orderBy(*order_by) if order_by else stored
+
+
 def stem_candidate_generation(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
-    """Generate the candidates, export them as CSV and return the exported rows."""
-    path = export_path or new_work_dir(spark, "stem_candidates")
-    export_csv(_candidates(spark, tables_dir), path)
-    return load_seed(spark, path, rp.COMBINATION_SCHEMA)
+    """Generate the candidates, export them as CSV and return them."""
+    return _exported(spark, _candidates(spark, tables_dir), "stem_candidates", export_path)
+
+
+def stem_candidate_export_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidates with the ids of both tracks and both stem slots."""
+    return ct.stem_candidates_with_ids(_tracks(spark, tables_dir), read_table(spark, tables_dir, "family_matrix"))
+
+
+def replacement_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many similar tracks, matches and candidates every track has, and where it drops out."""
+    tracks = _tracks(spark, tables_dir)
+    similar = spark.read.parquet(publish_table(ct.similar_tracks(tracks), new_work_dir(spark, "similar_tracks")))
+    return ct.replacement_coverage(tracks, read_table(spark, tables_dir, "family_matrix"), similar)
+
+
+def family_matrix_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of the family grid that are neither YES nor NO, and families without a column."""
+    return ct.family_matrix_audit(read_table(spark, tables_dir, "family_matrix"))
+
+
+def unmapped_stem_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stem types of the candidates that the family mapping does not cover."""
+    return rp.unmapped_stem_types(_candidates(spark, tables_dir), read_table(spark, tables_dir, "stem_family_map"))
 
 
 def track_metadata_export(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
     """Export the per-path metadata as CSV sorted by path (to ``export_path`` or a new
     work folder) and return it with empty text kept as ''."""
-    metadata = ct.track_metadata(_tracks(spark, tables_dir))
-    export_csv(metadata, export_path or new_work_dir(spark, "track_metadata"), order_by=["track_path"])
-    return metadata
+    return _exported(spark, ct.track_metadata(_tracks(spark, tables_dir)), "track_metadata", export_path, ["track_path"])
 
 
 def metadata_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,8 +541,10 @@ def customer_address_history(spark: SparkSession, tables_dir: str, location: str
 
 
 def version_timeline(spark: SparkSession, tables_dir: str, product_id: int = DEFAULT_TIMELINE_PRODUCT) -> DataFrame:
-    """One product's price versions, oldest first."""
-    return hs.version_timeline(product_price_history(spark, tables_dir), product_id)
+    """One product's price versions, oldest first. Only this product's rows are replayed."""
+    initial, extracts = (read_table(spark, tables_dir, name).where(F.col("id") == product_id) for name in ("raw_products", "product_extracts"))
+    history = hs.product_price_history(spark, new_work_dir(spark, "version_timeline"), initial, extracts)
+    return hs.version_timeline(history, product_id)
 
 
 # -------------------------------------------------------------------------- streaming
@@ -550,6 +590,13 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, location: str | None
     return fct_orders(spark, tables_dir)
 
 
+def warehouse_reports(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Refresh the star schema, publish the four reports from it and list all seven current tables."""
+    location = location or new_work_dir(spark, "warehouse")
+    warehouse_refresh(spark, tables_dir, location)
+    return rf.publish_reports(spark, location)
+
+
 def replacement_marts_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Build and write the eight replacement marts; return the recommendations mart."""
     location = location or new_work_dir(spark, "replacement_marts")

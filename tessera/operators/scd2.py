@@ -2,18 +2,16 @@
 
 A history is kept under one folder:
 
-* ``versions/run=<n>/attempt=<a>/kind=open``: every open version after run n;
-* ``versions/run=<n>/attempt=<a>/kind=closed``: the versions that run n closed;
+* ``versions/run=<n>/attempt=<a>``: the versions that run n opened;
 * ``runs``: the run log, one row (run, time, attempt) appended when a run completes.
 
-Both kinds of a run are written by one job into a new attempt folder; nothing is ever
-overwritten or deleted. Readers take only the attempt the log names, so the files of an
-attempt that stopped before its log row was written are simply ignored.
+Versions are only ever added: a version ends when the next one of its key starts, so ``valid_to``
+is derived on reading, and a run writes no more than what changed. Readers take only the
+attempt the log names, so the files of an attempt that stopped before its log row was
+written are ignored.
 
-A run reads only the open versions of the previous run and the new source, so its cost
-grows with the number of keys, not with the length of history. A run that stops before
-its log entry is written is simply redone; a run whose time is already logged is a
-no-op, and a run time not after the last logged one is rejected.
+A run that stops before its log entry is written is simply redone; a run whose time is already
+logged is a no-op, and a run time not after the last logged one is rejected.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
@@ -99,35 +97,16 @@ def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, t
     src = source.select(key, *tracked, *carried).distinct()
     _validate_source(src, key)
     run = runs[-1][0] + 1 if runs else 0
-    ts = wall_clock(run_ts)
-    version_cols = [key, *carried, *tracked]
-    opened = F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat())))
-
-    prev = (_logged_versions(spark, location, log).where((F.col("run") == runs[-1][0]) & (F.col("kind") == "open"))
-            .drop("run", "kind") if runs else None)
-    if prev is None:
-        out = src.select(*version_cols, ts.alias("valid_from"), F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
-                         opened.alias("version_id"), F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"),
-                         F.lit("open").alias("kind"))
-    else:
-        p = prev.alias("p")
-        s = src.alias("s")
-        joined = p.join(s, F.col(f"p.{key}") == F.col(f"s.{key}"), "full_outer")
-        in_prev, in_src = F.col(f"p.{key}").isNotNull(), F.col(f"s.{key}").isNotNull()
-        changed = in_prev & in_src & _differs([F.col(f"p.{c}") for c in tracked], [F.col(f"s.{c}") for c in tracked])
-        joined = joined.withColumn("__state", F.when(~in_prev, "new").when(changed, "changed").otherwise("kept"))
-        kept = joined.where("__state = 'kept'").select("p.*").withColumn("kind", F.lit("open"))
-        fresh = (joined.where("__state != 'kept'")
-                 .select(*[F.col(f"s.{c}").alias(c) for c in version_cols], ts.alias("valid_from"),
-                         F.lit(None).cast(TimestampNTZType()).alias("valid_to"),
-                         F.md5(F.concat_ws("|", F.col(f"s.{key}").cast("string"), F.lit(run_ts.isoformat()))).alias("version_id"),
-                         F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"),
-                         F.lit("open").alias("kind")))
-        closed = (joined.where("__state = 'changed'").select("p.*").withColumn("valid_to", ts)
-                  .withColumn("kind", F.lit("closed")))
-        out = kept.unionByName(fresh).unionByName(closed)
+    if runs:
+        last = (_logged_versions(spark, location, log).groupBy(key)
+                .agg(F.max_by(F.struct(*tracked), "valid_from").alias("__last")))
+        changed = _differs([F.col(c) for c in tracked], [F.col(f"__last.{c}") for c in tracked])
+        src = src.join(last, key, "left").where(F.col("__last").isNull() | changed)
+    out = src.select(key, *carried, *tracked, wall_clock(run_ts).alias("valid_from"),
+                     F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat()))).alias("version_id"),
+                     F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"))
     attempt = f"x{uuid.uuid4().hex}"
-    out.write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/versions/run={run}/attempt={attempt}")
+    out.write.mode("errorifexists").parquet(f"{location}/versions/run={run}/attempt={attempt}")
     spark.createDataFrame([(run, run_ts, attempt)], RUN_LOG_SCHEMA).write.mode("append").parquet(f"{location}/runs")
     return True
 
@@ -139,17 +118,13 @@ def _logged_versions(spark: SparkSession, location: str,
     log = _run_log(spark, location) if log is None else log
     base = f"{location}/versions"
     folders = [f"{base}/run={run}/attempt={attempt}" for run, _, attempt in log]
-    return spark.read.option("basePath", base).parquet(*folders).drop("attempt")
+    return spark.read.option("basePath", base).parquet(*folders).drop("run", "attempt")
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """Every version after the last completed run: versions closed by completed runs plus
-    the open versions of the last run."""
+def read_history(spark: SparkSession, location: str, key: str) -> DataFrame:
+    """Every version of completed runs; ``valid_to`` is where the next version of its ``key`` starts."""
     log = _run_log(spark, location)
     if not log:
         raise HistoryRunError(f"no completed run at {location}")
-    last = log[-1][0]
-    run, kind = F.col("run"), F.col("kind")
-    return (_logged_versions(spark, location, log)
-            .where(((run == last) & (kind == "open")) | (kind == "closed"))
-            .drop("run", "kind"))
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return _logged_versions(spark, location, log).withColumn("valid_to", following)

@@ -129,6 +129,17 @@ def label_pair_grades(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("o_family"), F.col("d_family"), F.col("__allowed")).alias("match_type"))
 
 
+def family_matrix_audit(matrix: DataFrame) -> DataFrame:
+    """Faults of the compatibility grid: cells other than exactly 'YES' or 'NO', and row
+    families that no column is named for."""
+    columns = [c for c in matrix.columns if c != "family"]
+    cells = matrix.unpivot(["family"], columns, "replacing_family", "cell_value")
+    bad = cells.where(~F.coalesce(F.col("cell_value").isin("YES", "NO"), F.lit(False)))
+    missing = matrix.where(~F.coalesce(F.col("family").isin(columns), F.lit(False)))
+    return (bad.select("family", "replacing_family", F.lit("bad_cell").alias("issue"), "cell_value")
+            .union(missing.select("family", "family", F.lit("missing_column"), F.lit(None).cast("string"))))
+
+
 # ------------------------------------------------------------------------- similarity
 
 def _search_sides(tracks: DataFrame, min_stems: int = MIN_CANDIDATE_STEMS) -> tuple[DataFrame, DataFrame]:
@@ -249,15 +260,19 @@ STEM_MATCH_COLUMNS = ["query_id", "original_slot", "neighbour_id", "donor_slot",
                       "original_normalized", "matched_normalized", "match_rank"]
 
 
-def drop_family_clashes(matches: DataFrame) -> DataFrame:
-    """Drop a swap whose donor family is known, differs from the replaced stem's family and
+def family_clash() -> Column:
+    """Whether a swap's donor family is known, differs from the replaced stem's family and
     is already among the families of the query's original stems once every occurrence
     of the replaced family is removed (``__families`` comes with each original stem)."""
     orig, donor = F.col("original_family"), F.col("donor_family")
     # NULL families never clash; dropping them keeps array_contains from returning NULL.
     others = F.filter("__families", lambda f: f.isNotNull() & ~f.eqNullSafe(orig))
     clash = donor.isNotNull() & ~donor.eqNullSafe(orig) & F.array_contains(others, donor)
-    return matches.where(~F.coalesce(clash, F.lit(False)))
+    return F.coalesce(clash, F.lit(False))
+
+
+def drop_family_clashes(matches: DataFrame) -> DataFrame:
+    return matches.where(~family_clash())
 
 
 def _path(prefix: str, folder: Column, filename: Column) -> Column:
@@ -265,16 +280,26 @@ def _path(prefix: str, folder: Column, filename: Column) -> Column:
                     F.coalesce(filename, F.lit("")))
 
 
+STEM_SWAP_IDS = ["query_id", "original_slot", "neighbour_id", "donor_slot"]
+
+
 def stem_candidates(tracks: DataFrame, matrix: DataFrame, prefix: str = DEFAULT_PREFIX,
                     threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K) -> DataFrame:
-    """Proposed stem swaps as path rows: track_path, replaced_stem_type (cut),
-    replacing_stem_type (as written), replacing_stem_path and the track similarity
-    rounded half up to 6 places. Rows are not deduplicated."""
+    """Proposed stem swaps as path rows: ``stem_candidates_with_ids`` without the ids, not deduplicated."""
+    return stem_candidates_with_ids(tracks, matrix, prefix, threshold, k).drop(*STEM_SWAP_IDS)
+
+
+def stem_candidates_with_ids(tracks: DataFrame, matrix: DataFrame, prefix: str = DEFAULT_PREFIX,
+                             threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K) -> DataFrame:
+    """Proposed stem swaps: the ids of both tracks and the slots of both stems, track_path,
+    replaced_stem_type (cut), replacing_stem_type (as written), replacing_stem_path and the
+    track similarity rounded half up to 6 places."""
     similar = similar_tracks(tracks, threshold, k)
     labels = label_families(catalogue_labels(tracks))
     kept = drop_family_clashes(graded_pairs(tracks, matrix, similar, labels))
     score = F.round(F.col("score").cast(DecimalType(38, 20)), 6).cast(DecimalType(18, 6))
     return kept.select(
+        *STEM_SWAP_IDS,
         _path(prefix, F.col("query_folder"), F.col("query_file")).alias("track_path"),
         F.col("original_type").alias("replaced_stem_type"),
         F.col("donor_type").alias("replacing_stem_type"),
@@ -282,6 +307,28 @@ def stem_candidates(tracks: DataFrame, matrix: DataFrame, prefix: str = DEFAULT_
         score.alias("similarity_score"))
 
 
+def replacement_coverage(tracks: DataFrame, matrix: DataFrame, similar: DataFrame) -> DataFrame:
+    """How far every track gets: its numbers of similar tracks, stem matches and candidates,
+    and as ``outcome`` the first step at which nothing is left."""
+    labels = label_families(catalogue_labels(tracks))
+    one = F.count(F.lit(1))
+    found = similar.groupBy(F.col("query_id").alias("id")).agg(one.alias("similar_tracks"))
+    swaps = (graded_pairs(tracks, matrix, similar, labels).groupBy(F.col("query_id").alias("id"))
+             .agg(one.alias("stem_matches"), F.count_if(~family_clash()).alias("candidates")))
+    usable = F.lit(False)
+    for i in range(1, ORIGINAL_SLOTS + 1):
+        usable = usable | (_non_empty(F.col(f"stem_{i}_type")) & _non_empty(F.col(f"stem_{i}_filename")))
+    state = tracks.select("id", _has_vector(F.col("audio")).alias("audio"), usable.alias("usable"),
+                          (_non_empty(F.col("key")) & F.coalesce(F.col("tempo") != 0, F.lit(False))).alias("placed"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("similar_tracks", "stem_matches", "candidates")]
+    outcome = (F.when(~F.col("audio"), "no_audio").when(~F.col("placed"), "no_key_or_tempo")
+               .when(~F.col("usable"), "no_usable_stem").when(F.col("similar_tracks") == 0, "no_similar_track")
+               .when(F.col("stem_matches") == 0, "no_compatible_stem")
+               .when(F.col("candidates") == 0, "only_family_clashes").otherwise("has_candidates"))
+    return (state.join(found, "id", "left").join(swaps, "id", "left").select("id", "audio", "placed", "usable", *counts)
+            .select("id", outcome.alias("outcome"), "similar_tracks", "stem_matches", "candidates"))
+
+
 # ----------------------------------------------------------------------------- metadata
 
 def track_metadata(tracks: DataFrame, prefix: str = DEFAULT_PREFIX, default_source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -296,7 +343,7 @@ def track_metadata(tracks: DataFrame, prefix: str = DEFAULT_PREFIX, default_sour
         F.coalesce(F.col("source"), F.lit(default_source)).alias("source"))
     return (tracks.where(_non_empty(F.col("folder")) & _non_empty(F.col("audio_filename")))
             .groupBy(path.alias("track_path")).agg(F.min_by(fields, F.col("id")).alias("m"))
-            .select("track_path", "m.*").orderBy("track_path"))
+            .select("track_path", "m.*"))
 
 
 def metadata_summary(metadata: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each function takes DataFrames and returns a lazy DataFrame, so Catalyst sees one plan
 per mart. Raw orders and order lines may hold exact repeated rows; staging keeps one row
-per id. Order lines are hash-partitioned on ``order_id`` once: deduplication, the join to
-orders and the roll-up per order then reuse that partitioning instead of shuffling again.
+per id. Product attributes join the order lines first; the lines are then hash-partitioned on
+``order_id`` once, and deduplication, the join to orders and the roll-up per order reuse that.
 """
 
 from __future__ import annotations
@@ -59,22 +59,25 @@ ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_pri
                 "discount_amount", "line_total", "created_at"]
 
 
-def _lines_with_cost(items: DataFrame, products: DataFrame) -> DataFrame:
+def costed_lines(raw_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines, once per id, with their product's attributes and cost. Products are joined before
+    the lines are partitioned by order, so a join that shuffles can still be split where a product is hot."""
     prod = products.select("product_id", "product_name", "category", "subcategory", "brand",
                            F.col("cost").alias("product_cost"))
     total_cost = (F.col("quantity") * F.col("product_cost")).cast(MONEY_SUM)
-    return (items.select(*ITEM_COLUMNS).join(prod, "product_id", "left")
+    return (stg_order_items(raw_items.join(prod, "product_id", "left"))
+            .select(*ITEM_COLUMNS, *prod.columns[1:])
             .withColumn("total_cost", total_cost)
             .withColumn("gross_profit", (F.col("line_total") - F.col("total_cost")).cast(MONEY_SUM)))
 
 
-def order_lines(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each order line with its product's attributes and *current* cost, its order's
+def order_lines(costed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each of the ``costed_lines`` with its product's attributes and *current* cost, its order's
     customer, date and status, and the line's cost and gross profit. Lines whose product
     or order is missing stay, with those columns NULL; ``line_total`` is taken as given."""
     ords = orders.select("order_id", "customer_id", "order_date",
                          F.col("status").alias("order_status"))
-    lines = _lines_with_cost(items, products).join(ords, "order_id", "left")
+    lines = costed.join(ords, "order_id", "left")
     return lines.select(*ITEM_COLUMNS, "product_name", "category", "subcategory", "brand",
                         "product_cost", "customer_id", "order_date", "order_status",
                         "total_cost", "gross_profit")
@@ -101,7 +104,7 @@ def order_rollup(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def rollup_from_raw(raw_items: DataFrame, raw_products: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """``order_rollup`` straight from the raw tables; only product cost is joined to the
     lines, since the order's own columns come from the orders side."""
-    lines = _lines_with_cost(stg_order_items(raw_items), stg_products(raw_products))
+    lines = costed_lines(raw_items, stg_products(raw_products))
     return order_rollup(stg_orders(raw_orders), lines)
 
 
@@ -245,6 +248,43 @@ def customer_cohorts(dim: DataFrame) -> DataFrame:
             .orderBy(F.col("cohort").desc()))
 
 
+def cohort_retention(customers: DataFrame, fct: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again some months later, and what they spend.
+
+    Orders become one row per customer and month before anything else, so a customer with very
+    many orders is aggregated before the shuffle. Orders without a date are left out."""
+    month = F.trunc("order_date", "month")
+    monthly = (fct.where(F.col("order_date").isNotNull()).join(customers.select("customer_id"), "customer_id", "left_semi")
+               .groupBy("customer_id", month.alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), money_sum("order_revenue").alias("revenue"))
+               .withColumn("first", F.min("month").over(Window.partitionBy("customer_id"))))
+    cells = monthly.groupBy(F.date_format("first", "yyyy-MM").alias("cohort"),
+                            F.months_between("month", "first").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("orders").cast("bigint").alias("orders"),
+        F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY_SUM)).alias("revenue"))
+    # All customers of a cohort order in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return (cells.withColumn("cohort_size", size)
+            .select("cohort", "months_since", "cohort_size", "active_customers", "orders", "revenue",
+                    pct(F.col("active_customers"), F.col("cohort_size")).cast(MONEY_SUM).alias("retention_pct")))
+
+
+def products_bought_together(raw_items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, how many orders they share, and how many times
+    more that is than if products met by chance (lift). Each product counts once per order."""
+    baskets = (raw_items.select("order_id", "product_id").where("order_id IS NOT NULL AND product_id IS NOT NULL")
+               .repartition("order_id").distinct())
+    other = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = raw_items.agg(F.count_distinct("order_id").cast("double")).scalar()
+    return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+            .join(sold.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
             .when((r >= 3) & (f >= 3) & (m >= 3), "Loyal Customers")

@@ -36,7 +36,7 @@ def replay(spark: SparkSession, location: str, initial: DataFrame, extracts: Dat
     times = [r.extracted_at for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     for ts in times:
         apply_run(spark, location, extracts.where(F.col("extracted_at") == wall_clock(ts)), key, tracked, carried, ts)
-    return read_history(spark, location)
+    return read_history(spark, location, key)
 
 
 def product_price_history(spark: SparkSession, location: str, products: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Each build stages its inputs, exposes staging and intermediate results as tempor
 views for SQL users, writes complete new copies of its marts as Parquet tables into a new
 build folder, and reads shared intermediates back from what it wrote, so no lineage is
 recomputed per mart. Rerunning over unchanged inputs writes identical tables.
+
+A finished build adds its tables to a log under the location. ``current_tables`` reads it, so
+each table is found by its name, and a build that stopped halfway is never seen.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
 from tessera.plans import replacements as rp
+from tessera.sources.readers import read_stored
+from tessera.sources.schemas import MONEY_SUM
 from tessera.sources.sinks import publish_table, publish_tables, publish_view
 
 WAREHOUSE_MARTS = ["fct_orders", "dim_customers", "dim_products"]
@@ -31,6 +36,29 @@ def _mart(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
+TABLE_LOG = "table_name string, path string, built_at timestamp_ntz"
+# The column of each commerce table that holds its revenue.
+REVENUE = {"fct_orders": "order_revenue", "dim_customers": "lifetime_revenue", "dim_products": "total_revenue",
+           "monthly_revenue": "total_revenue", "customer_cohorts": "total_revenue", "customer_rfm": "monetary",
+           "product_performance": "total_revenue"}
+
+
+def log_build(spark: SparkSession, location: str, written: dict[str, str]) -> None:
+    """Make the tables of a finished build the current ones of ``location``, all at once: they are one file."""
+    rows = spark.createDataFrame(list(written.items()), "table_name string, path string").coalesce(1)
+    (rows.withColumn("built_at", F.current_timestamp().cast("timestamp_ntz"))
+     .write.mode("append").parquet(_mart(location, "tables")))
+
+
+def current_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """Name -> path of the newest finished copy of each table under ``location``."""
+    log = read_stored(spark, _mart(location, "tables"), TABLE_LOG)
+    if log is None:
+        return {}
+    newest = log.groupBy("table_name").agg(F.max_by("path", "built_at").alias("path"))
+    return {row.table_name: row.path for row in newest.collect()}  # one row for each mart
+
+
 def new_build_folder(location: str) -> str:
     """A new folder for one full build under ``location``: ``build=<UTC time>-<random>``.
     Each refresh writes complete new copies there; earlier builds are left in place."""
@@ -43,7 +71,7 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     """Build the star schema from the four raw tables and write the selected marts
     (default: all of fct_orders, dim_customers, dim_products) into a new build folder
     under ``location``. Returns mart -> path."""
-    location = new_build_folder(location)
+    root, location = location, new_build_folder(location)
     selected = list(models) if models is not None else list(WAREHOUSE_MARTS)
     unknown = set(selected) - set(WAREHOUSE_MARTS)
     if unknown:
@@ -55,8 +83,8 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     for name, df in [("customers", customers), ("products", products), ("orders", orders),
                      ("order_items", items)]:
         publish_view(df, "stg", name)
-    costed = cm._lines_with_cost(items, products)
-    publish_view(cm.order_lines(items, products, orders), "int", "order_lines")
+    costed = cm.costed_lines(raw["raw_order_items"], products)
+    publish_view(cm.order_lines(costed, orders), "int", "order_lines")
     rollup = cm.order_rollup(orders, costed)
     publish_view(rollup, "int", "order_rollup")
 
@@ -73,6 +101,7 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location:
     written.update(publish_tables(dims))
     if "fct_orders" not in selected:
         written.pop("fct_orders", None)
+    log_build(spark, root, written)
     return written
 
 
@@ -85,13 +114,30 @@ def warehouse_reports(spark: SparkSession, marts: dict[str, str]) -> dict[str, D
             "customer_rfm": cm.customer_rfm(dim_c), "product_performance": cm.product_performance(dim_p)}
 
 
+def publish_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Write the four reports over the current marts of ``location``, expose all seven current
+    tables as ``mart_<name>`` views and return each one's row count and revenue."""
+    folder = new_build_folder(location)
+    reports = warehouse_reports(spark, current_tables(spark, location))
+    log_build(spark, location, publish_tables({name: (lambda r=report: r, _mart(folder, name)) for name, report in reports.items()}))
+    summary = None
+    for name, path in current_tables(spark, location).items():
+        if name in REVENUE:
+            table = spark.read.parquet(path)
+            publish_view(table, "mart", name)
+            revenue = F.coalesce(F.sum(REVENUE[name]), F.lit(0)).cast(MONEY_SUM)
+            row = table.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("revenue")).select(F.lit(name).alias("table_name"), "*")
+            summary = row if summary is None else summary.union(row)
+    return summary
+
+
 def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFrame, mapping: DataFrame,
                          location: str) -> dict[str, str]:
     """Generate candidates from the track points and build every replacement mart.
     The staged and the scored combinations are written once as intermediate tables and
     every mart reads them back. Everything goes into a new build folder under
     ``location``. Returns mart -> path."""
-    location = new_build_folder(location)
+    root, location = location, new_build_folder(location)
     candidates = ct.stem_candidates(tracks, matrix)
     staged_path = publish_table(rp.stage_combinations(candidates), _mart(location, "intermediate/staged_combinations"))
     staged = spark.read.parquet(staged_path)
@@ -116,7 +162,9 @@ def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFra
         "best_replacements": lambda: rp.best_replacements(top),
         "replacement_recommendations": lambda: rp.replacement_recommendations(top),
     }
-    return publish_tables({name: (build, _mart(location, name)) for name, build in builders.items()})
+    written = publish_tables({name: (build, _mart(location, name)) for name, build in builders.items()})
+    log_build(spark, root, written)
+    return written
 
 
 def replacement_checks(spark: SparkSession, tracks: DataFrame, matrix: DataFrame, mapping: DataFrame,

@@ -103,6 +103,19 @@ def with_stem_families(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return out.drop("__rt", "__pt")
 
 
+def unmapped_stem_types(combos: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Stem types (lower case, no outer spaces) that the family mapping lacks, with the
+    number of combinations in which each is replaced and in which it replaces."""
+    def role(column: str, replaced: int) -> Column:
+        return F.struct(F.lower(F.trim(column)).alias("stem_type"), F.lit(replaced).alias("replaced"))
+
+    roles = F.inline(F.array(role("replaced_stem_type", 1), role("replacing_stem_type", 0)))
+    known = mapping.select(F.lower(F.trim("stem_type")).alias("stem_type"))
+    return (combos.select(roles).where(F.col("stem_type").isNotNull()).groupBy("stem_type")
+            .agg(F.count_if(F.col("replaced") == 1).alias("as_replaced"), F.count_if(F.col("replaced") == 0).alias("as_replacing"))
+            .join(known, "stem_type", "left_anti"))
+
+
 def quality_scored(df: DataFrame, weight: int = DEFAULT_WEIGHT) -> DataFrame:
     """Quality tier by similarity, same-family flag (false, never NULL, when a family is
     unknown) and composite = similarity x weight + (100 - weight if same family), exact

@@ -8,6 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
+from pyspark.storagelevel import StorageLevel
+
+from tessera.sources.readers import read_stored
+from tessera.sources.schemas import TABLES
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, earliest_by: str | None = None) -> DataFrame:
@@ -152,3 +156,40 @@ def conform_batch(batch: DataFrame, schema: StructType, key: str = "id",
         problems.append(F.when(F.col(key).isNull(), F.lit(f"not_null:{key}")))
     violations = F.array_compact(F.array(*problems)) if problems else F.array().cast("array<string>")
     return batch.select(*columns, violations.alias("violations"))
+
+
+def load_batch(batch: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Load a batch of the four commerce tables under ``location``, parents first; return the stored tables.
+
+    Rows with one id count once. A row is quarantined with its ``violations`` if any copy of it has a value
+    that does not fit, lacks a required one or is too long, or if a parent is not loaded; so a
+    rejected customer's orders and their lines are rejected too. Ids that are already stored are
+    left as they are, so loading a batch again adds nothing."""
+    loaded: dict[str, DataFrame] = {}
+    for table in SOURCE_REQUIRED:
+        rows = conform_batch(batch[table], TABLES[table])
+        broken = F.array_compact(F.array(*[F.when(flag, F.lit(rule)) for rule, flag in _row_flags(rows, table).items()]))
+        others = [c for c in rows.columns if c not in ("id", "violations")]
+        rows = (rows.withColumn("violations", F.concat("violations", broken)).groupBy("id")
+                .agg(F.min(F.struct(*others)).alias("first"), F.array_distinct(F.flatten(F.collect_set("violations"))).alias("violations"))
+                .select("id", "first.*", "violations"))
+        for child, column, parent in SOURCE_PARENTS:
+            if child == table:
+                keys = loaded[parent].select(F.col("id").alias(column), F.lit(True).alias("found"))
+                missing = F.when(F.col(column).isNotNull() & F.col("found").isNull(), F.lit(f"missing_parent:{column}"))
+                rows = (rows.join(keys, column, "left")
+                        .withColumn("violations", F.concat("violations", F.array_compact(F.array(missing)))).drop("found"))
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+        clean = F.size("violations") == 0
+        loaded[table] = _append_new(rows.where(clean).select("id", *others), f"{location}/{table}")
+        _append_new(rows.where(~clean), f"{location}/quarantine/{table}")
+        rows.unpersist()
+    return loaded
+
+
+def _append_new(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows whose ids ``path`` lacks, and return all that is stored there."""
+    stored = read_stored(rows.sparkSession, path, rows.schema)
+    new = rows if stored is None else rows.join(stored.select(F.col("id").alias("known")), F.col("id").eqNullSafe(F.col("known")), "left_anti")
+    new.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

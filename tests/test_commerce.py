@@ -58,7 +58,7 @@ def test_joins_ladders_and_reports(spark):
     assert dim[4].lifetime_orders == 1 and dim[4].avg_order_value == 0.0 and dim[5].first_order_date is None
     assert dim[1].lifetime_revenue == D("500.00")
 
-    lines = cm._lines_with_cost(cm.stg_order_items(raw_items), cm.stg_products(products))
+    lines = cm.costed_lines(raw_items, cm.stg_products(products))
     dp = {r.product_id: r for r in cm.dim_products(cm.stg_products(products), lines).collect()}
     assert dp[10].total_quantity_sold == 1 * 17 + 2 * 10 + 1 and dp[10].product_performance == "Moderate"
     assert dp[12].product_performance == "No Sales" and dp[12].total_revenue == D("0.00")

@@ -22,7 +22,7 @@ def run(spark, location, rows, ts):
 
 def versions(spark, location):
     return sorted((r.product_id, str(r.price), str(r.cost), r.valid_from, r.valid_to)
-                  for r in read_history(spark, location).collect())
+                  for r in read_history(spark, location, "product_id").collect())
 
 
 def test_three_runs(spark, scratch):
@@ -37,7 +37,7 @@ def test_three_runs(spark, scratch):
     assert versions(spark, loc) == sorted([
         (1, "10.00", "4.00", T0, T1), (1, "12.00", "4.00", T1, T2), (1, "12.00", "None", T2, None),
         (2, "5.00", "None", T0, None), (3, "1.00", "0.50", T1, None)])
-    hist = read_history(spark, loc)
+    hist = read_history(spark, loc, "product_id")
     assert hist.select("version_id").distinct().count() == hist.count()
     assert hist.where("product_id = 2").first().product_name == "b"
     before = versions(spark, loc)
@@ -86,11 +86,11 @@ def test_unfinished_attempt_is_ignored(spark, scratch):
     from decimal import Decimal as D
     loc = f"{scratch}/h"
     run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T0)
-    # files of a run that stopped before its log entry: a bogus open version of product 9
+    # Made-up files of a run that stopped before its log entry: a version of product 9.
     stray = products(spark, [(9, "z", "c", "b", D("9.00"), None, None)])
-    (stray.withColumn("valid_from", F.lit(T1)).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-     .withColumn("version_id", F.lit("x")).withColumn("recorded_at", F.lit(T1)).withColumn("kind", F.lit("open"))
-     .write.partitionBy("kind").parquet(f"{loc}/versions/run=1/attempt=xstopped"))
+    (stray.withColumn("valid_from", F.lit(T1))
+     .withColumn("version_id", F.lit("x")).withColumn("recorded_at", F.lit(T1))
+     .write.parquet(f"{loc}/versions/run=1/attempt=xstopped"))
     assert versions(spark, loc) == [(1, "1.00", "None", T0, None)]
     run(spark, loc, [(1, "a", "c", "b", D("2.00"), None, None)], T1)
     assert versions(spark, loc) == [(1, "1.00", "None", T0, T1), (1, "2.00", "None", T1, None)]

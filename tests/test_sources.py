@@ -4,6 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from tessera import jobs
 from tessera.plans import catalog as ct
 from tessera.sources import schemas
 from tessera.sources.readers import load_seed, read_table, scan_tracks, table_path
@@ -42,7 +43,7 @@ def test_metadata_export_sorted_csv(spark, sf_small, scratch):
     export_csv(metadata, f"{scratch}/meta", order_by=["track_path"])
     text = spark.read.option("header", "true").csv(f"{scratch}/meta")
     assert text.count() == metadata.count()
-    paths = [r.track_path for r in metadata.collect()]
+    paths = [r.track_path for r in jobs.track_metadata_export(spark, sf_small).collect()]
     assert paths == sorted(paths)
 
 
