@@ -1,18 +1,20 @@
-"""Score texts with a Katz backoff language model of word pairs.
+"""Score texts with a Katz backoff language model of word n-grams.
 
-Seen pairs have Good-Turing discounted counts. What that leaves over for each history goes to the
-unseen words in proportion to their own frequency, with a weight that makes the probabilities
-after each history sum to exactly one:
+Seen n-grams have Good-Turing discounted counts, with discounts of their own for each length. What
+that leaves over for each history goes to the words not seen after it, in proportion to their
+probability after the history without its first word. So the model backs off from length to length,
+and the probabilities after each history sum to one:
 
-    P(word | history) = discount(c) * c(history, word) / c(history)   if the pair was seen
-                      = weight(history) * P(word)                      otherwise
+    P(word | history) = discount(c) * c(history, word) / c(history)   if the n-gram was seen
+                      = weight(history) * P(word | shorter history)    otherwise
 
-The most frequent words are the model's vocabulary. All other words share the unknown word, and
-split its probability by their own counts, so every word has a probability of its own.
+Single words have smoothed frequencies, in which all words never seen share one count. Every word
+is known by a hash of its own and keeps all its counts, however rare it is.
 
-Counts of words and pairs are tables, partitioned by key. Their most frequent entries, a number
-that is a parameter, go to every executor; they answer most lookups, and the rest are joined.
-So no key of the join is a large part of the data.
+The log probability of a text is a sum of one value for each n-gram in it: what the n-gram changes
+against backing off, and its weight as a history. These values are a table, partitioned by key. The
+most frequent ones, a number that is a parameter, go to every executor; they answer most lookups,
+and the rest are joined. So no key of the join is a large part of the data.
 """
 
 from __future__ import annotations
@@ -30,43 +32,59 @@ from pyspark.sql import functions as F
 from tessera.llm.words import in_small_batches, split_words, text_blocks
 from tessera.session import new_work_dir
 
-END = xxhash.xxh64_intdigest(b"") >> 2  # no word is empty
-RARE_WORD = 1 << 62  # set in the keys of words, which pairs of vocabulary words leave free
-PAIR_BITS = 24  # vocabulary words have numbers below 2 ** 24
 DISCOUNTED = 5  # counts up to this one are discounted
+PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
 
 
-def block_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the distinct words of a block, and the word and the text of each token in order.
+def word_key(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) >> 1
 
-    A text is its words in lower case (A-Z only), then one end token.
+
+START, END = word_key(b" "), word_key(b"")  # no word is blank or empty
+
+
+def joined_keys(history: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from those of their first and last n - 1 words; ``joined_key`` for arrays."""
+    one, two, three, four, five = PRIMES
+    out = np.uint64(42)
+    for part in (history, suffix):
+        part = part.view(np.uint64) * two
+        out = (out + five + np.uint64(8)) ^ (((part << np.uint64(31)) | (part >> np.uint64(33))) * one)
+        out = ((out << np.uint64(27)) | (out >> np.uint64(37))) * one + four
+        out = (out ^ (out >> np.uint64(33))) * two
+        out = (out ^ (out >> np.uint64(29))) * three
+        out ^= out >> np.uint64(32)
+    return (out >> np.uint64(1)).view(np.int64)
+
+
+def joined_key(history: str, suffix: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(history, suffix), 1)
+
+
+def ngrams(block: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: keys of all n-grams, of their histories and suffixes, and their texts.
+
+    A text is a start token, its words in lower case (A-Z only), and an end token.
     """
     words, owners = split_words(pc.ascii_lower(block.column("row_text")))
     coded = words.dictionary_encode()
-    keys = np.array([*(xxhash.xxh64_intdigest(w) >> 2 for w in coded.dictionary.cast(pa.binary()).to_pylist()), END], np.int64)
-    size = len(words) + block.num_rows
-    tokens = np.full(size, len(keys) - 1)
-    tokens[np.arange(len(words)) + owners] = coded.indices.to_numpy(zero_copy_only=False)
-    lengths = np.bincount(owners, minlength=block.num_rows) + 1
-    return keys, tokens, np.repeat(np.arange(block.num_rows), lengths)
-
-
-def frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and counts of the most frequent entries: as many as fit ``limit`` with a common least count."""
-    level = F.floor(16 * F.log2("count"))
-    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # about a thousand rows at most
-    least, total = None, 0
-    for row in sizes:
-        total += row["count"]
-        if total > limit:
-            break
-        least = row.level
-    if least is None:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    found = counts.where(level >= least).select("key", "count").toArrow()
-    keys, n = (found.column(i).to_numpy() for i in (0, 1))
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    keys = np.array([*map(word_key, coded.dictionary.cast(pa.binary()).to_pylist()), START, END], np.int64)
+    lengths = np.bincount(owners, minlength=block.num_rows) + 2
+    starts = np.cumsum(lengths) - lengths
+    tokens = np.full(lengths.sum(), len(keys) - 1)
+    tokens[starts] = len(keys) - 2
+    tokens[np.arange(len(words)) + 2 * owners + 1] = coded.indices.to_numpy(zero_copy_only=False)
+    texts = np.repeat(np.arange(block.num_rows), lengths)
+    places = np.arange(len(tokens)) - starts[texts]
+    grams = keys[tokens]
+    yield grams, np.zeros(len(grams), np.int64), grams, texts
+    for size in range(2, order + 1):
+        ends = np.flatnonzero(places >= size - 1)
+        history, suffix = grams[ends - 1], grams[ends]
+        found = joined_keys(history, suffix)
+        yield found, history, suffix, texts[ends]
+        grams = np.zeros(len(tokens), np.int64)
+        grams[ends] = found
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -78,7 +96,7 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def good_turing_discounts(kinds: dict[int, int]) -> np.ndarray:
-    """Katz discount factors by count, from 0 to ``DISCOUNTED`` + 1, given how many pairs have each count.
+    """Katz discount factors by count, from 0 to ``DISCOUNTED`` + 1, given how many n-grams have each count.
 
     The last stands for all higher counts and is 1. Where the estimate is not between 0 and 1, as
     on very small corpora, half a count is taken off instead.
@@ -94,120 +112,90 @@ def good_turing_discounts(kinds: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """The frequent part of a model in arrays, and ``counts`` (key, count) for the rest."""
+    """``entries`` (key, count, base, value) without the most frequent ones, which are in arrays.
+
+    A key may have two entries, one as an n-gram and one as a history; their values add up. ``base``
+    is set for single words only.
+    """
 
-    words: np.ndarray  # keys of the vocabulary in order; numbers of words are places here
-    word_counts: np.ndarray
-    pairs: np.ndarray  # frequent pairs
-    pair_counts: np.ndarray
+    order: int
     tokens: int
-    distinct: int
-    rare_tokens: int
-    rare_distinct: int
-    discounts: np.ndarray
-    history_totals: np.ndarray  # what discounted counts are divided by
-    backoff: np.ndarray  # log10 of each history's weight
-    log_words: np.ndarray  # log10 of the probability of each vocabulary word and the unknown word
-    counts: DataFrame | None = None
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """Vocabulary numbers of word keys; one past the last is the unknown word."""
-        at = find(self.words, keys)
-        return np.where(at < 0, len(self.words), at)
-
-    def pair_scores(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 P(word | history) of pairs with their counts."""
-        history, word = pairs >> PAIR_BITS, pairs & ((1 << PAIR_BITS) - 1)
-        seen = self.discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / np.maximum(self.history_totals[history], 1e-300)
-        with np.errstate(divide="ignore"):
-            return np.where(counts > 0, np.log10(seen), self.backoff[history] + self.log_words[word])
-
-    def base_scores(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the smoothed frequency of words with these counts."""
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-    def rare_scores(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the share that a word outside the vocabulary has in the unknown word."""
-        return np.log10((counts + 1) / (self.rare_tokens + self.rare_distinct + 1))
-
-
-def token_pairs(numbers: np.ndarray, owners: np.ndarray, start: int) -> np.ndarray:
-    """Each token with the one before it; the first of a text follows the word ``start``."""
-    history = np.concatenate([[start], numbers[:-1]])
-    history[np.flatnonzero(np.diff(owners, prepend=-1))] = start
-    return (history.astype(np.int64) << PAIR_BITS) | numbers
-
-
-def fit_katz_model(docs: DataFrame, vocabulary: int = 1 << 17, frequent_pairs: int = 1 << 20) -> KatzModel:
-    """Learn from every text of ``docs``; a NULL text is an empty one.
-
-    ``vocabulary`` and ``frequent_pairs`` bound what executors and the driver hold in memory. Word and
-    pair counts of any size are stored in the shared folder.
+    whole: int  # what counts of single words are divided by
+    keys: np.ndarray  # in order
+    learned: np.ndarray  # 1 for single words
+    base: np.ndarray
+    values: np.ndarray
+    entries: DataFrame | None = None
+
+
+def fit_katz_model(docs: DataFrame, order: int = 2, frequent: int = 1 << 20) -> KatzModel:
+    """Learn n-grams of up to ``order`` words from every text of ``docs``; a NULL text is an empty one.
+
+    ``frequent`` bounds what executors and the driver hold in memory, and changes no result. Counts
+    and values of any size are stored in the shared folder.
     """
-    if vocabulary > (1 << PAIR_BITS) - 2:
-        raise ValueError(f"the vocabulary may have {(1 << PAIR_BITS) - 2} words at most")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "katz")
     texts = in_small_batches(docs).select(F.coalesce("text", F.lit("")).alias("row_text"))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.groupBy("key").agg(F.sum("n").alias("count")).write.parquet(f"{folder}/{name}")
+        rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            keys, tokens, _ = block_words(block)
-            n = np.bincount(tokens, minlength=len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    words = stored(texts.mapInArrow(count_words, "key bigint, n bigint"), "words")
-    size = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
-    keys, counts = frequent(words, vocabulary)
-    tokens, distinct = size.tokens or 0, size.distinct
-    rare = tokens - int(counts.sum())
-    shares = np.append(counts, rare + 1) / (tokens + 1)
-    model = KatzModel(keys, counts, np.empty(0, np.int64), np.empty(0, np.int64), tokens, distinct, rare,
-                      distinct - len(keys), np.ones(DISCOUNTED + 2), np.zeros(len(keys) + 2), np.zeros(len(keys) + 2), np.log10(shares))
-    sent = spark.sparkContext.broadcast(model)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            own, order, owners = block_words(block)
-            pairs, n = np.unique(token_pairs(known.numbers(own)[order], owners, len(known.words) + 1), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["key", "n"])
-
-    pairs = stored(texts.mapInArrow(count_pairs, "key bigint, n bigint"), "pairs")
-    kinds = {row["count"]: row.kinds for row in pairs.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count("*").alias("kinds")).collect()}
-    model.discounts = good_turing_discounts(kinds)
-    discounts = model.discounts
-
-    def sum_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(shares) + 1
-        sums = np.zeros((3, width))
-        for batch in batches:
-            pair, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            history, word = pair >> PAIR_BITS, pair & ((1 << PAIR_BITS) - 1)
-            for total, values in zip(sums, (n, n * discounts[np.minimum(n, DISCOUNTED + 1)], shares[word]), strict=True):
-                total += np.bincount(history, values, minlength=width)
-        own = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(total[own]) for total in sums)], ["history", "n", "kept", "seen"])
-
-    history, total, kept, seen = (column.to_numpy() for column in  # one row for each vocabulary word at most
-                                  pairs.select("key", "count").mapInArrow(sum_histories, "history bigint, n double, kept double, seen double")
-                                  .groupBy("history").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "seen"))).toArrow().columns)
-    unseen = np.maximum(1 - seen, 0)
-    complete = unseen < 1e-9  # every word was seen after it: nothing to leave over
-    # Where discounts leave nothing, one more count stands for the unseen words.
-    total = np.where(complete, kept, np.where(total - kept < 1e-9, total + 1, total))
-    model.history_totals[history] = total
-    with np.errstate(divide="ignore"):
-        model.backoff[history] = np.where(complete, -np.inf, np.log10((1 - kept / total) / np.where(complete, 1, unseen)))
-    model.pairs, model.pair_counts = frequent(pairs, frequent_pairs)
-
-    least = int(counts.min()) if len(counts) else None
-    rare_words = words if least is None else words.where(F.col("count") < least)
-    model.counts = rare_words.select(F.col("key").bitwiseOR(F.lit(RARE_WORD)).alias("key"), "count").union(pairs)
-    return model
+            for size, (keys, history, suffix, _) in enumerate(ngrams(block, order), 1):
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(history[first]), pa.array(suffix[first]), pa.array(n)],
+                                                 ["size", "history", "suffix", "n"])
+
+    counts = stored(texts.mapInArrow(count, "size int, history bigint, suffix bigint, n bigint")
+                    .groupBy("size", "history", "suffix").agg(F.sum("n").alias("count")), "counts")
+    words = counts.where((F.col("size") == 1) & (F.col("suffix") != START))
+    sums = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
+    tokens = sums.tokens or 0
+    whole = tokens + sums.distinct + 1
+    kinds: dict[int, dict[int, int]] = {}
+    for row in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("size", "count").agg(F.count("*").alias("kinds")).collect():
+        kinds.setdefault(row["size"], {})[row["count"]] = row.kinds
+
+    frequency = F.log10(F.col("count") + 1)
+    entries = words.select(F.col("suffix").alias("key"), "count", frequency.alias("base"), frequency.alias("value"))
+    shorter = words.select(F.col("suffix").alias("key"), ((F.col("count") + 1) / whole).alias("usual"))
+    for size in range(2, order + 1):
+        discounts = F.array(*map(F.lit, good_turing_discounts(kinds.get(size, {})).tolist()))
+        kept = F.col("count") * F.get(discounts, F.least("count", F.lit(DISCOUNTED + 1)).cast("int"))
+        seen = (counts.where(F.col("size") == size).join(shorter, F.col("suffix") == F.col("key"))
+                .select("history", "suffix", "count", kept.alias("kept"), "usual"))
+        # Where discounts leave nothing, one more count stands for the unseen words.
+        total = F.when(F.col("n") - F.col("all_kept") < 1e-9, F.col("n") + 1).otherwise(F.col("n"))
+        unseen = F.greatest(1 - F.col("all_usual"), F.lit(1e-15))  # some is left for words never seen, but for rounding
+        histories = (seen.groupBy("history").agg(F.sum("count").alias("n"), F.sum("kept").alias("all_kept"), F.sum("usual").alias("all_usual"))
+                     .select("history", "n", total.alias("total"), F.log10((1 - F.col("all_kept") / total) / unseen).alias("weight")))
+        share = F.col("kept") / F.col("total")
+        none = F.lit(None).cast("double")
+        level = stored(
+            seen.join(histories, "history")
+            .select(joined_key("history", "suffix").alias("key"), "count", (share if size < order else none).alias("usual"),
+                    (F.log10(share) - F.log10("usual") - F.col("weight")).alias("value"))
+            .union(histories.select("history", "n", none, "weight")), f"values-{size}")
+        entries = entries.union(level.select("key", "count", none, "value"))
+        shorter = level.where("usual IS NOT NULL").select("key", "usual")
+
+    # An n-gram has the same count as a history, so both entries of a key are on the same side of any least count.
+    level = F.floor(16 * F.log2("count"))
+    least, total = None, 0
+    for row in entries.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # about a thousand rows at most
+        total += row["count"]
+        if total > frequent:
+            break
+        least = row.level
+    top = entries.where(level >= least if least is not None else F.lit(False))
+    found = top.groupBy("key").agg(F.count("base").alias("learned"), F.coalesce(F.sum("base"), F.lit(0.0)).alias("base"), F.sum("value").alias("value")).toArrow()
+    arrays = [column.to_numpy() for column in found.columns]
+    in_order = np.argsort(arrays[0])
+    return KatzModel(order, tokens, whole, *(a[in_order] for a in arrays), entries if least is None else entries.where(level < least))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id") -> DataFrame:
@@ -217,59 +205,44 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id") ->
     that under smoothed word frequencies. ``n_known`` counts the tokens that the model learned from. A
     NULL text is an empty one, which is its end alone. Repeated rows are scored one by one.
     """
-    arrays = KatzModel(**{**vars(model), "counts": None})
-    sent = docs.sparkSession.sparkContext.broadcast(arrays)
+    sent = docs.sparkSession.sparkContext.broadcast(KatzModel(**{**vars(model), "entries": None}))
     kind = docs.schema[id_column].dataType.simpleString()
     sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    names = ["place", "row_key", "key", *sums]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
+        learned, base, values = (np.append(a, 0) for a in (known.learned, known.base, known.values))
         for block in text_blocks(batches):
-            rows = block.num_rows
-            keys, tokens, owners = block_words(block)
-            numbers = known.numbers(keys)
-            counts = np.append(known.word_counts, -1)[numbers]  # -1: to be looked up
-            base = np.where(counts >= 0, known.base_scores(np.maximum(counts, 0)), 0)
-            pairs = token_pairs(numbers[tokens], owners, len(known.words) + 1)
-            distinct, of = np.unique(pairs, return_inverse=True)
-            at = find(known.pairs, distinct)
-            found = np.append(known.pair_counts, 0)[at]
-            scores = np.where(at >= 0, known.pair_scores(distinct, found), 0)
-            open_pairs, open_words = at[of] < 0, counts[tokens] < 0
-            wanted = np.concatenate([pairs[open_pairs], keys[tokens[open_words]] | RARE_WORD])
-            wanted_by = np.concatenate([owners[open_pairs], owners[open_words]])
-            summary = [np.bincount(owners, minlength=rows), np.bincount(owners[~open_words], minlength=rows),
-                       np.bincount(owners, base[tokens], minlength=rows), np.bincount(owners, scores[of], minlength=rows)]
-            every = pa.array(np.concatenate([np.arange(rows), wanted_by]))
-            # One row for what is known of each text, under a key that no count has, and one for each lookup.
-            yield pa.RecordBatch.from_arrays(
-                [block.column(0).take(every), block.column(1).take(every),
-                 pa.array(np.concatenate([-1 - block.column(0).to_numpy(), wanted])),
-                 *(pa.concat_arrays([pa.array(s), pa.nulls(len(wanted), pa.array(s).type)]) for s in summary)],
-                ["place", "row_key", "key", *sums])
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
-        for batch in batches:
-            key, count = batch.column(2).to_numpy(), pc.fill_null(batch.column(7), 0).to_numpy(zero_copy_only=False)
-            values = [pc.fill_null(batch.column(i), 0).to_numpy(zero_copy_only=False).copy() for i in range(3, 7)]
-            word, pair = key >= RARE_WORD, (key >= 0) & (key < RARE_WORD)
-            values[1][word] = count[word] > 0
-            values[2][word] = known.base_scores(count[word])
-            values[3][word] = known.rare_scores(count[word])
-            values[3][pair] = known.pair_scores(key[pair], count[pair])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, values)], ["place", "row_key", *sums])
+            rows, totals = block.num_rows, None
+            for keys, _, _, texts in ngrams(block, known.order):
+                if totals is None:
+                    lengths = np.bincount(texts, minlength=rows) - 1  # without the start
+                    totals = [lengths, np.zeros(rows), -lengths * np.log10(known.whole), -lengths * np.log10(known.whole)]
+                at = find(known.keys, keys)
+                for total, of in zip(totals[1:], (learned, base, values), strict=True):
+                    total += np.bincount(texts, of[at], minlength=rows)
+                missing = np.flatnonzero(at < 0)
+                for start in range(0, len(missing), 1 << 18):
+                    part = missing[start:start + (1 << 18)]
+                    yield pa.RecordBatch.from_arrays(
+                        [block.column(0).take(pa.array(texts[part])), pa.nulls(len(part), block.column(1).type), pa.array(keys[part]),
+                         *(pa.nulls(len(part), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+            # One row for what is known of each text, under a key that no entry has.
+            totals[1] = totals[1].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(-1 - block.column(0).to_numpy()), *map(pa.array, totals)], names)
 
     columns = ", ".join(f"{name} {type_}" for name, type_ in sums.items())
     texts = docs.select(F.monotonically_increasing_id().alias("place"), F.col(id_column).alias("row_key"), F.coalesce("text", F.lit("")).alias("row_text"))
     lookups = texts.mapInArrow(look_up, f"place bigint, row_key {kind}, key bigint, {columns}")
-    return (lookups.join(model.counts, "key", "left").select("place", "row_key", "key", *sums, "count")
-            .mapInArrow(finish, f"place bigint, row_key {kind}, {columns}")
-            .groupBy("place", "row_key").agg(*(F.sum(name).alias(name) for name in sums))
-            .select(F.col("row_key").alias(id_column), *sums))
+    zero = F.lit(0.0)
+    return (lookups.join(model.entries.select("key", "base", "value"), "key", "left").groupBy("place")
+            .agg(F.max("row_key").alias(id_column), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("base")).alias("n_known"),
+                 F.sum(F.coalesce("base_score", "base", zero)).alias("base_score"), F.sum(F.coalesce("score", "value", zero)).alias("score"))
+            .drop("place"))
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
     """Learn from the rows of ``docs`` that are not held out, and score all of them."""
-    model = fit_katz_model(docs.where(~held_out))
+    model = fit_katz_model(docs.where(~held_out), order)
     return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))

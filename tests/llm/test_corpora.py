@@ -1,5 +1,6 @@
 """Operators on whole corpora: packing, scoring, archives, URL templates, near duplicates."""
 
+import collections
 import os
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.katz import PAIR_BITS, fit_katz_model, score_documents, score_texts
+from tessera.llm.katz import fit_katz_model, good_turing_discounts, score_documents, score_texts
 from tessera.llm.packing import best_fit_decreasing, pack_tokens, token_ids
 from tessera.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
 from tessera.llm.url_templates import Rule, judge_urls
@@ -55,28 +56,63 @@ def test_ids_of_the_rank_file(spark):
     assert [len(r.token_ids) for r in rows] == [5, 0, 0]
 
 
-@pytest.mark.parametrize(("vocabulary", "pairs"), [(3, 2), (100, 1000)])
-def test_katz_probabilities_sum_to_one(spark, vocabulary, pairs):
+def plain_katz(texts, order):
+    """P(word | history) by the textbook recursion, and the counts it uses."""
+    lines = [[" ", *(text or "").lower().split(), ""] for text in texts]
+    counts = collections.Counter(tuple(line[i:i + n]) for line in lines for n in range(1, order + 1) for i in range(len(line) - n + 1))
+    words = {gram[0]: n for gram, n in counts.items() if len(gram) == 1 and gram != (" ",)}
+    kinds = {n: collections.Counter(c for gram, c in counts.items() if len(gram) == n) for n in range(2, order + 1)}
+
+    def chance(history, word):
+        if not history:
+            return (words.get(word, 0) + 1) / (sum(words.values()) + len(words) + 1)
+        after = {w: counts[(*history, w)] for w in words if (*history, w) in counts}
+        if not after:
+            return chance(history[1:], word)
+        discounts = good_turing_discounts(kinds[len(history) + 1])
+        kept = {w: c * discounts[min(c, 6)] for w, c in after.items()}
+        total = sum(after.values()) + (sum(after.values()) - sum(kept.values()) < 1e-9)
+        if word in kept:
+            return kept[word] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(chance(history[1:], w) for w in after)) * chance(history[1:], word)
+
+    return chance, words, counts
+
+
+@pytest.mark.parametrize(("order", "frequent"), [(1, 5), (2, 0), (2, 1000)])
+def test_katz_scores_equal_the_plain_recursion(spark, order, frequent):
     texts = ["a b c a b d", "a b", "b c d e a a a", "", None, "a c", "x y z a b", "a b a b a b"]
-    model = fit_katz_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary, pairs)
-    counts = {r.key: r["count"] for r in model.counts.collect()}
-    size = len(model.words) + 1
-    for history in np.flatnonzero(model.history_totals):
-        after = np.array([(history << PAIR_BITS) | word for word in range(size)])
-        scores = model.pair_scores(after, np.array([counts.get(int(p), 0) for p in after]))
-        assert abs((10 ** scores).sum() - 1) < 1e-9
+    model = fit_katz_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), order, frequent)
+    chance, words, counts = plain_katz(texts, order)
+    for history in {gram for gram in counts if len(gram) < order and gram[-1]}:  # "?" stands for all words never seen
+        assert abs(sum(chance(history, word) for word in [*words, "?"]) - 1) < 1e-9
+    asked = [*texts, "a b ? c", "c a b d e", "z z"]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(asked):
+        line = [" ", *(text or "").split(), ""]
+        plain = sum(np.log10(chance(tuple(line[max(0, j - order + 1):j]), line[j])) for j in range(1, len(line)))
+        assert abs(scores[i] - plain) < 1e-9
 
 
 def test_frequent_entries_do_not_change_scores(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
 
-    def scores(pairs):
-        return {r.doc_id: r.score for r in score_texts(docs, fit_katz_model(docs, 500, pairs)).collect()}
+    def scores(frequent):
+        return {r.doc_id: r.score for r in score_texts(docs, fit_katz_model(docs, 2, frequent)).collect()}
 
     few, many = scores(0), scores(10_000)
     assert few.keys() == many.keys() and all(abs(few[i] - many[i]) < 1e-6 * abs(few[i]) for i in few)
 
 
+def test_rare_words_keep_their_pairs(spark):
+    # More different words than any table of frequent ones would hold; each pair of neighbours is seen twice.
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(F.lit("w"), ((F.col("id") % 1000) * 100 + i).cast("string"), F.lit("x")))).alias("text"))
+    more = docs.unionByName(docs.select((F.col("doc_id") + 2000).alias("doc_id"), F.regexp_replace("text", "x", "y").alias("text")))
+    row = score_documents(more, F.lit(False)).agg(F.sum("score").alias("score"), F.sum("n_tokens").alias("n")).first()
+    assert row.score / row.n > -0.5  # one word follows each word, so each is likely after it
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
     held_out = F.col("doc_id") % 7 == 2
