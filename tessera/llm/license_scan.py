@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.license_texts import NOTICES, TEXTS
+from tessera.llm.license_texts import NOTICES, whole_texts
 
 # A line that states an owner: "Copyright (c) 2020 ...", also behind comment marks.
-COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|<year>)|\(c\)[ \t]*[0-9]{4}|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|<year>|\[yyyy\])|\(c\)[ \t]*[0-9]{4}|©)[^\n]*$"
+# Where licences name their owner within a sentence: "Neither the name of ... nor the names of its contributors".
+OWNER = r"(neither the name of|software is provided by|in no event shall) (?:[^ ]+ ){1,16}?(nor the names of|and contributors|or contributors)"
 # Words with two accepted spellings, the second of which stands for both.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("acknowledgement", "acknowledgment"),
     ("authoris", "authoriz"), ("organis", "organiz"), ("recognis", "recogniz"), ("utilis", "utiliz"),
     ("favour", "favor"), ("honour", "honor"), ("fulfil ", "fulfill "), ("wilful", "willful"),
     ("judgement", "judgment"), ("per cent", "percent"), ("non commercial", "noncommercial"),
-    ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"),
+    ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("https ", "http "),
 ]
 
 
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, single spaces, one spelling for each word."""
+    """Lower case without copyright lines and punctuation, single spaces, one spelling for each word, no owners."""
     words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " "))
     for spelling, standard in SPELLINGS:
         words = F.replace(words, F.lit(spelling), F.lit(standard))
-    return words
+    return F.regexp_replace(words, OWNER, "$1 $2")
 
 
 def digest(text: Column) -> Column:
@@ -33,7 +35,7 @@ def digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that come with this package."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in TEXTS + NOTICES]
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in whole_texts() + NOTICES]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 

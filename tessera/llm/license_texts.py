@@ -1,8 +1,11 @@
-"""Texts of common short licences and of the notices that name a licence.
+"""Texts of common licences and of the notices that name a licence.
 
-The texts are the published ones; years and names of owners stand in copyright lines only.
+The texts are the published ones; years and names of owners stand in copyright lines only. Longer
+ones are files in the folder ``licenses``, named by their licence.
 """
 
+from importlib.resources import files
+
 MIT = """MIT License
 
 Copyright (c) <year> <owner>
@@ -69,8 +72,19 @@ OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-# (licence, whole text)
-TEXTS = [("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", BSD_2_CLAUSE)]
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence, and is often left out
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(licence, whole text) of every known licence, also without its title and without advice after its terms."""
+    found = [("MIT", MIT), ("MIT", MIT.replace("MIT License", "The MIT License (MIT)", 1)), ("ISC", ISC), ("BSD-2-Clause", BSD_2_CLAUSE)]
+    found += sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files("tessera.llm").joinpath("licenses").iterdir())
+    for name, text in list(found):
+        title, _, rest = text.strip().partition("\n\n")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, rest)] * (not title.endswith((".", ":"))) + [(name, terms + last) for last in ("", end) if end]
+    return found
+
 
 # (licence, sentence that puts a work under it)
 NOTICES = [

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -144,3 +145,14 @@ def test_licences_match_in_any_spelling(spark, odd_docs):
     assert (1, "text", None, "MIT") in found and (3, "line", 1, "MIT") in found
     assert not [f for f in found if f[0] in (2, 4)]
     assert license_matches(odd_docs, known_licenses(spark)).count() == 0
+
+
+def test_long_licences_match_as_whole_texts(spark):
+    texts = {name: files("tessera.llm").joinpath("licenses", f"{name}.txt").read_text("utf-8")
+             for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "Unlicense")}
+    # Made-up owners where these licences name one.
+    texts["Apache-2.0"] = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 A. Person")
+    texts["BSD-3-Clause"] = texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Works Ltd. nor")
+    rows = [*texts.items(), ("cut", texts["GPL-3.0"][:-3000].replace("TERMS AND CONDITIONS", ""))]
+    found = license_matches(spark.createDataFrame(rows, "doc_id string, text string"), known_licenses(spark)).where("scope = 'text'")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == sorted((name, name) for name in texts)
