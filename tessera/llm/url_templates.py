@@ -1,13 +1,14 @@
 """Judge URLs by rules, and by path templates learned from the URLs that rules decide.
 
-The paths of each host form a tree of segments. Numbers and rare segments become wildcards,
-and branches whose share of blocked URLs is like that of their siblings are merged, so a few
-templates describe a host. A template is rejected if most of its judged URLs are blocked,
+The paths of each host form a tree of segments. Numbers become wildcards, and
+branches whose share of blocked URLs is like that of their siblings are merged, so a few templates
+describe a host. A template is rejected if most of its judged URLs are blocked,
 smoothed by what the same kind of path is worth on all hosts together.
 """
 
 from __future__ import annotations
 
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,32 +48,39 @@ def path_shape(path: Column) -> Column:
     return F.filter(F.split(plain, "/"), lambda segment: segment != "")
 
 
-def generalise(tree: DataFrame, level: int, min_share: float, min_score: float) -> DataFrame:
-    """Fix the template of one more level: a segment stays as it is only if it is common and its own kind."""
-    segment = F.get("shape", F.lit(level))
-    tree = tree.withColumn("segment", F.coalesce(segment, F.lit("")))
-    sums = [F.sum(c).alias(f"branch_{c}") for c in ("urls", "judged", "blocked")]
+def generalise(tree: DataFrame, level: int, min_judged: int, min_score: float) -> DataFrame:
+    """Fix the template of one more level: a segment stays as it is only if it has enough examples and is its own kind.
+
+    ``ended`` tells which templates are complete: those of paths without more segments, and those
+    below which no branch can differ, as all examples agree or are too few.
+    """
+    tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
+    sums = [F.sum(c).alias(f"branch_{c}") for c in ("judged", "blocked")]
     branches = tree.groupBy("scope", "template", "segment").agg(*sums)
-    parents = branches.groupBy("scope", "template").agg(*(F.sum(f"branch_{c}").alias(f"all_{c}") for c in ("urls", "judged", "blocked")))
+    parents = branches.groupBy("scope", "template").agg(*(F.sum(f"branch_{c}").alias(f"all_{c}") for c in ("judged", "blocked")))
     rest, pooled = F.col("all_judged") - F.col("branch_judged"), F.col("all_blocked") / F.col("all_judged")
     apart = F.abs(F.col("branch_blocked") / F.col("branch_judged") - (F.col("all_blocked") - F.col("branch_blocked")) / rest)
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("branch_judged") + 1 / rest))
-    differs = (F.col("branch_judged") > 0) & (rest > 0) & (pooled > 0) & (pooled < 1)
-    own = (F.col("branch_urls") >= min_share * F.col("all_urls")) & F.when(differs, apart > min_score * error).otherwise(False)
+    mixed = (F.col("all_judged") > min_judged) & (F.col("all_blocked") > 0) & (F.col("all_blocked") < F.col("all_judged"))
+    differs = mixed & (F.col("branch_judged") >= min_judged) & (rest > 0)
+    own = F.when(differs, apart > min_score * error).otherwise(False)
     kept = F.when(F.col("segment") == "", "").when(own, F.concat(F.lit("/"), "segment")).otherwise("/*")
-    chosen = branches.join(parents, ["scope", "template"]).select("scope", "template", "segment", kept.alias("kept"))
+    chosen = branches.join(parents, ["scope", "template"]).select("scope", "template", "segment", kept.alias("kept"), mixed.alias("mixed"))
+    below = F.when(F.col("mixed"), "").otherwise(F.repeat(F.lit("/*"), F.greatest(F.size("shape") - level - 1, F.lit(0))))
     return (tree.join(chosen, ["scope", "template", "segment"])
-            .withColumn("template", F.concat("template", "kept")).drop("segment", "kept"))
+            .withColumn("template", F.concat("template", "kept", below))
+            .withColumn("ended", ~F.col("mixed") | (F.col("segment") == "")).drop("segment", "kept", "mixed"))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], levels: int = 4, min_share: float = 0.02, min_score: float = 3.0,
+def judge_urls(pages: DataFrame, rules: list[Rule], min_judged: int = 10, min_score: float = 3.0,
                smoothing: float = 10.0, max_blocked: float = 0.5, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict, template, blocked_share) of every URL.
 
     A rule decides if one fits, the longest first. The URLs that rules decide are the judged
     examples for the rest: a URL without a rule is blocked if its template's smoothed share of
-    blocked examples is over ``max_blocked``. With no examples at all, it is allowed. Segments
-    beyond ``levels`` are described by their number only. NULL URLs and those without ``://`` have
+    blocked examples is over ``max_blocked``. With no examples at all, it is allowed. A segment
+    has a template of its own, at any depth, if it has ``min_judged`` examples and their share of blocked
+    ones is ``min_score`` standard errors from that of its siblings. NULL URLs and those without ``://`` have
     an empty host and path and are judged like others. Repeated rows stay.
     """
     checkpoint_dir(pages.sparkSession)
@@ -80,16 +88,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], levels: int = 4, min_share:
     urls = (pages.select(F.col(id_column), F.translate(url_part(F.col(url_column), 1), UPPER, LOWER).alias("host"),
                          url_part(F.col(url_column), 2).alias("path"))
             .select(id_column, "host", "path", matching_rule(rules, host, path, "rule").alias("rule"),
-                    matching_rule(rules, host, path, "verdict").alias("ruled"), path_shape(path).alias("segments"))
-            .withColumn("shape", F.when(F.size("segments") > levels, F.concat(
-                F.slice("segments", 1, levels), F.array(F.concat(F.lit("+"), (F.size("segments") - levels).cast("string")))))
-                .otherwise(F.col("segments"))).drop("segments"))
+                    matching_rule(rules, host, path, "verdict").alias("ruled"), path_shape(path).alias("shape")))
     shapes = urls.groupBy("host", "shape").agg(
-        F.count("*").alias("urls"), F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")).checkpoint()
-    everywhere = shapes.groupBy("shape").agg(*(F.sum(c).alias(c) for c in ("urls", "judged", "blocked"))).select(F.lit(ANY_HOST).alias("host"), "*")
+        F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")).checkpoint()
+    everywhere = shapes.groupBy("shape").agg(*(F.sum(c).alias(c) for c in ("judged", "blocked"))).select(F.lit(ANY_HOST).alias("host"), "*")
     tree = shapes.unionByName(everywhere).withColumnRenamed("host", "scope").withColumn("template", F.lit(""))
-    for level in range(levels + 1):
-        tree = generalise(tree, level, min_share, min_score).checkpoint()
+    ended, level = [], 0
+    while not ended or not tree.isEmpty():
+        placed = generalise(tree, level, min_judged, min_score).checkpoint()
+        ended.append(placed.where("ended"))
+        tree, level = placed.where("NOT ended").drop("ended"), level + 1
+    tree = functools.reduce(DataFrame.unionByName, ended)
     templates = tree.groupBy("scope", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
     total = shapes.agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")).first()
     overall = total.blocked / total.judged if total.judged else 0.0

@@ -171,6 +171,17 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_deep_and_small_sections_have_their_own_verdict(spark):
+    rules = [Rule("block", "x.com", "/2024/05/12/blog/ads/"), Rule("allow", "x.com", "/2024/05/12/blog/news/"),
+             Rule("allow", "big.com", "/a/"), Rule("block", "big.com", "/small/1")]
+    urls = [f"http://x.com/2024/05/12/blog/{kind}/{i}" for kind in ("ads", "news") for i in range(40)]
+    urls += [f"http://big.com/a/{i}" for i in range(3000)] + [f"http://big.com/small/1{i}" for i in range(30)]  # 1% of the host
+    asked = ["http://x.com/2023/01/02/blog/ads/7", "http://x.com/2023/01/02/blog/news/7", "http://big.com/small/2", "http://big.com/a2/2"]
+    pages = spark.createDataFrame(list(enumerate(asked + urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, rules).where(F.col("page_id") < len(asked)).collect()}
+    assert [found[i] for i in range(len(asked))] == ["block", "allow", "block", "allow"]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(7, 7), (9, 8), (8, 9)]
     random.Random(2).shuffle(edges)
