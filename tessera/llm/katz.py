@@ -128,7 +128,7 @@ class KatzModel:
     entries: DataFrame | None = None
 
 
-def fit_katz_model(docs: DataFrame, order: int = 2, frequent: int = 1 << 20) -> KatzModel:
+def fit_katz_model(docs: DataFrame, order: int = 3, frequent: int = 1 << 20) -> KatzModel:
     """Learn n-grams of up to ``order`` words from every text of ``docs``; a NULL text is an empty one.
 
     ``frequent`` bounds what executors and the driver hold in memory, and changes no result. Counts
@@ -167,13 +167,13 @@ def fit_katz_model(docs: DataFrame, order: int = 2, frequent: int = 1 << 20) ->
         discounts = F.array(*map(F.lit, good_turing_discounts(kinds.get(size, {})).tolist()))
         kept = F.col("count") * F.get(discounts, F.least("count", F.lit(DISCOUNTED + 1)).cast("int"))
         seen = (counts.where(F.col("size") == size).join(shorter, F.col("suffix") == F.col("key"))
-                .select("history", "suffix", "count", kept.alias("kept"), "usual"))
+                .select("history", "suffix", "count", "usual"))
         # Where discounts leave nothing, one more count stands for the unseen words.
         total = F.when(F.col("n") - F.col("all_kept") < 1e-9, F.col("n") + 1).otherwise(F.col("n"))
         unseen = F.greatest(1 - F.col("all_usual"), F.lit(1e-15))  # some is left for words never seen, but for rounding
-        histories = (seen.groupBy("history").agg(F.sum("count").alias("n"), F.sum("kept").alias("all_kept"), F.sum("usual").alias("all_usual"))
+        histories = (seen.groupBy("history").agg(F.sum("count").alias("n"), F.sum(kept).alias("all_kept"), F.sum("usual").alias("all_usual"))
                      .select("history", "n", total.alias("total"), F.log10((1 - F.col("all_kept") / total) / unseen).alias("weight")))
-        share = F.col("kept") / F.col("total")
+        share = kept / F.col("total")
         none = F.lit(None).cast("double")
         level = stored(
             seen.join(histories, "history")
@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id") ->
             .drop("place"))
 
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Learn from the rows of ``docs`` that are not held out, and score all of them."""
     model = fit_katz_model(docs.where(~held_out), order)
     return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))

@@ -88,7 +88,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log probability of every document under a model of word pairs learned from six of seven folds."""
+    """Log probability of every document under a model of up to three words learned from six of seven folds."""
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     scored = score_documents(table(spark, tables_dir, "documents"), held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -79,7 +79,7 @@ def plain_katz(texts, order):
     return chance, words, counts
 
 
-@pytest.mark.parametrize(("order", "frequent"), [(1, 5), (2, 0), (2, 1000)])
+@pytest.mark.parametrize(("order", "frequent"), [(1, 5), (2, 0), (2, 1000), (3, 6), (4, 1000)])
 def test_katz_scores_equal_the_plain_recursion(spark, order, frequent):
     texts = ["a b c a b d", "a b", "b c d e a a a", "", None, "a c", "x y z a b", "a b a b a b"]
     model = fit_katz_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), order, frequent)
@@ -104,6 +104,12 @@ def test_frequent_entries_do_not_change_scores(spark, sf_small):
     assert few.keys() == many.keys() and all(abs(few[i] - many[i]) < 1e-6 * abs(few[i]) for i in few)
 
 
+def test_contexts_longer_than_one_word_count(spark):
+    docs = spark.createDataFrame([(i, "a b c" if i % 2 else "d b e") for i in range(40)] + [(40, "a b e")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") == 40).collect()}
+    assert scores[40] < scores[1] - 1  # "e" follows "b" as often as "c" does, but never after "a b"
+
+
 def test_rare_words_keep_their_pairs(spark):
     # More different words than any table of frequent ones would hold; each pair of neighbours is seen twice.
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
