@@ -106,7 +106,7 @@ class Radii:
 
     def __init__(self, groups: list[list[int]], counts: list[np.ndarray], max_bits: int):
         self.groups, self.total = groups, max_bits - len(groups) + 1
-        self.widest = max(0, min(2, self.total + len(groups) - 1))
+        self.widest = max(min(2, max_bits), -(-(max_bits + 1) // len(groups)) - 1)  # the radii can always reach their sum
         self.masks = [[np.array([sum(1 << b for b in flip) for flip in itertools.combinations(range(len(g)), r)], np.int64)
                        for r in range(self.widest + 1)] for g in groups]
         # The cost of a radius: one for each value looked up and one for each fingerprint found there.
@@ -173,9 +173,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, parts: int = 4) -> D
                 for part, value in enumerate(found):
                     for radius, flips in enumerate(radii.masks[part]):
                         rows = chosen[:, part] >= radius
-                        near = (value[rows][:, None] ^ flips).ravel()
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array((part << 16) + near), pa.array(np.repeat(own[rows], len(flips)))], ["place", "probe"])
+                        for first in range(0, len(flips), 128):
+                            some = flips[first:first + 128]
+                            near = (value[rows][:, None] ^ some).ravel()
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array((part << 16) + near), pa.array(np.repeat(own[rows], len(some)))], ["place", "probe"])
 
     probed = prints.select("fingerprint").mapInArrow(probes, "place bigint, probe bigint")
     close = (F.col("found") < F.col("probe")) & (F.bit_count(F.col("found").bitwiseXOR(F.col("probe"))) <= max_bits)

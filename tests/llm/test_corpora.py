@@ -205,6 +205,16 @@ def test_links_equal_brute_force(spark):
     assert {(r.a, r.b) for r in links} == {(int(prints[i]), int(prints[j])) for i, j in zip(*np.nonzero(near), strict=True) if i < j}
 
 
+def test_links_within_many_bits(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-2**63, 2**63 - 1, 20)
+    flips = np.array([np.bitwise_or.reduce([np.int64(1) << np.int64(b) for b in rng.choice(63, 6, replace=False)]) for _ in range(60)])
+    prints = np.unique(rng.choice(centres, 60) ^ flips)
+    links = fingerprint_links(spark.createDataFrame([(int(p),) for p in prints], "fingerprint long"), max_bits=12).collect()
+    near = np.bitwise_count((prints[:, None] ^ prints[None]).view(np.uint64)) <= 12
+    assert links and {(r.a, r.b) for r in links} == {(int(prints[i]), int(prints[j])) for i, j in zip(*np.nonzero(near), strict=True) if i < j}
+
+
 def test_near_duplicate_groups(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(9, text), (4, text + " more"), (4, text), (20, "other words entirely"), (30, None), (31, " "), (None, ""), (5, text.upper())]
