@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,15 +68,21 @@ def flags(codes: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.isin(codes, t, assume_unique=True) for t in texts]).astype(np.float32)
 
 
-def fit_language_model(examples: list[tuple[str, np.ndarray]], landmarks: int = 96, ridge: float = 1e-2) -> LanguageModel:
-    """Fit on (language, n-gram codes) examples; landmarks are dealt evenly to the languages."""
+def fit_language_model(examples: list[tuple[str, np.ndarray]], landmarks: int = 96, ridge: float = 1e-2,
+                       least: int = 8) -> LanguageModel:
+    """Fit on (language, n-gram codes) examples.
+
+    Landmarks are dealt evenly to the languages, ``least`` or more to each that has as many different
+    examples. A hash of the n-grams chooses them, so texts of any length can be landmarks.
+    """
     languages = sorted({lang for lang, _ in examples})
     own = {lang: [codes for known, codes in examples if known == lang and len(codes)] for lang in languages}
     languages = [lang for lang in languages if own[lang]]
     if not languages:
         return LanguageModel([], np.empty(0, np.int32), np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
-    share = max(1, landmarks // len(languages))
-    marks = [codes for lang in languages for codes in own[lang][:share]]
+    share = max(least, landmarks // len(languages))
+    marks = [np.frombuffer(codes, np.int32) for lang in languages
+             for codes in sorted({codes.tobytes() for codes in own[lang]}, key=xxhash.xxh64_intdigest)[:share]]
     codes = np.unique(np.concatenate(marks))
     present = flags(codes, marks)
     model = LanguageModel(languages, codes, (present / np.sqrt(present.sum(axis=1, keepdims=True))).T.copy(),
@@ -115,7 +122,7 @@ def training_examples(docs: DataFrame, usable: Column, per_language: int) -> lis
             .select("lang", "text").mapInArrow(take, "lang string, codes array<int>").toArrow())
     examples = [(lang, np.array(codes, np.int32)) for lang, codes in
                 zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True)]
-    return sorted(examples, key=lambda x: (x[0], len(x[1]), x[1].tobytes()))
+    return sorted(examples, key=lambda x: (x[0], x[1].tobytes()))
 
 
 def predict_language(docs: DataFrame, usable: Column | None = None, per_language: int = 150,

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.bpe import BacktrackingBpe, encode_documents
 from tessera.llm.decontamination import closest_end, find_benchmark_items
-from tessera.llm.language_id import predict_language
+from tessera.llm.language_id import fit_language_model, predict_language, present_ngrams
 from tessera.llm.license_scan import known_licenses, license_matches
 from tessera.llm.license_texts import MIT
 from tessera.llm.quality_rules import judge_quality
@@ -65,6 +65,15 @@ def test_language_of_held_out_documents(spark, sf_medium):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_landmarks_are_different_texts_of_any_length():
+    copies = [("a", present_ngrams("ab"))] * 50
+    longer = [("a", present_ngrams(f"some longer text with the number {i}")) for i in range(20)]
+    others = [(f"l{i}", present_ngrams(f"{i} other")) for i in range(60)]
+    model = fit_language_model(copies + longer + others)
+    assert model.landmarks.shape[1] == 8 + 60  # eight of the first language, the only text of each other one
+    assert len(np.unique(model.landmarks, axis=1).T) == 68
+
+
 def test_language_of_odd_rows(odd_docs):
     labelled = odd_docs.sparkSession.createDataFrame([(90, "the cat and the dog", "en"), (91, "der hund und die katze", "de")],
                                                      "doc_id long, text string, lang string")
