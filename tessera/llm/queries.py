@@ -14,7 +14,10 @@ from tessera.llm.language_id import predict_language
 from tessera.llm.license_scan import known_licenses, license_matches
 from tessera.llm.packing import pack_tokens, token_ids
 from tessera.llm.quality_rules import judge_quality
+from tessera.llm.ranked_search import build_index, search
+from tessera.llm.repeated_passages import without_repeated_passages
 from tessera.llm.simhash import near_duplicate_groups
+from tessera.llm.source_audit import audit_sources
 from tessera.llm.url_templates import Rule, judge_urls
 from tessera.llm.warc import payload_records, read_archives, write_archives
 from tessera.session import new_work_dir
@@ -113,3 +116,20 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = token_ids(table(spark, tables_dir, "documents"), ranks)
     return pack_tokens(tokens, sequence_length=2048, padding_id=END_OF_TEXT)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document, and a digest of the words left when passages of earlier documents are removed."""
+    found = without_repeated_passages(table(spark, tables_dir, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms by which each stands out."""
+    return audit_sources(table(spark, tables_dir, "documents"), min_docs=10, top=10)
+
+
+def documents_like_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit the words of each benchmark item best."""
+    index = build_index(table(spark, tables_dir, "documents"), new_work_dir(spark, "search-index"))
+    return search(index, table(spark, tables_dir, "benchmark"), k=50)

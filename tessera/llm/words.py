@@ -40,3 +40,22 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     owners = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     real = pc.greater(pc.binary_length(words), 0)
     return words.filter(real), owners[real.to_numpy(zero_copy_only=False)]
+
+
+def separated_by(kept: str) -> bytes:
+    """Byte table that turns every ASCII character outside ``kept`` into a space, and A-Z into lower case."""
+    table = bytearray(b" " * 128 + bytes(range(128, 256)))
+    for c in kept.encode():
+        table[c] = c
+    return bytes(table).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
+
+
+def split_terms(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
+    """``split_words`` after one pass over the bytes of the texts with a table from ``separated_by``."""
+    texts = pc.fill_null(texts, "").cast(pa.string())
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return pa.array([], pa.string()), np.zeros(0, np.int64)
+    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    found = bytes(memoryview(data)[ends[0]:ends[-1]]).translate(table)
+    return split_words(pa.StringArray.from_buffers(len(texts), pa.py_buffer((ends - ends[0]).tobytes()), pa.py_buffer(found)))
