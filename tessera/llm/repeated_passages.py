@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import in_small_batches, split_words
 
-BLOCK_BYTES = 16 << 20  # of text in a block, and about as much in a subtree
+BLOCK_BYTES = 8 << 20  # of text in a block, and about as much in a subtree
 SAMPLE, FREQUENT = 5_000, 100_000  # documents from which frequent words are told, and the most words told
 NO_ID = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B185EBCA87)
@@ -71,7 +71,8 @@ def pieces_of(texts: pa.Array, window: int, frequent: np.ndarray) -> Pieces:
 
     digest = np.zeros(n, np.uint64)
     for i in range(window if n else 0):
-        digest = digest * MIX + codes[i:i + n] + np.uint64(1)
+        digest *= MIX
+        digest += codes[i:i + n]
     digest ^= digest >> np.uint64(29)
     least = least[:n]
     whole = least >> np.uint64(63) > 0  # only frequent words
@@ -107,6 +108,15 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def pack_words(codes: np.ndarray) -> tuple[bytes, bytes]:
+    """Each word as its place among the words by frequency, and those words: few bits for frequent ones."""
+    distinct, numbers, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    places = np.empty(len(order), np.uint32)
+    places[order] = np.arange(len(order))
+    return pack(places[numbers]), distinct[order].astype(np.uint32).tobytes()
+
+
 def nodes_at(words: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """(suffixes, nodes): those under an inner node of the suffix tree that is ``depth`` words deep, and its number.
 
@@ -165,10 +175,10 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_column: str
         out = []
         for own in np.split(order, np.flatnonzero(np.diff(subtree[order])) + 1) if len(order) else []:
             first = found.first[own]
-            words = found.codes[runs(found.starts[first], found.windows[first] + window - 1)].astype(np.uint32)
-            out.append((int(subtree[own[0]]), table["block"][0].as_py(), pack(smallest[own]), pack(found.windows[first].astype(np.uint32)), pack(words)))
+            words = found.codes[runs(found.starts[first], found.windows[first] + window - 1)]
+            out.append((int(subtree[own[0]]), table["block"][0].as_py(), pack(smallest[own]), pack(found.windows[first].astype(np.uint32)), *pack_words(words)))
         return pa.table({name: pa.array(values, kind) for name, kind, values in zip(
-            ("subtree", "block", "ids", "windows", "words"), (pa.int64(), pa.int64(), *[pa.binary()] * 3), zip(*out, strict=True) if out else [[]] * 5, strict=True)})
+            ("subtree", "block", "ids", "windows", "words", "distinct"), (pa.int64(), pa.int64(), *[pa.binary()] * 4), zip(*out, strict=True) if out else [[]] * 6, strict=True)})
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -177,6 +187,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_column: str
         own = np.concatenate([np.repeat(i, c) for i, c in zip(ids, counts, strict=True)])
         lengths = np.concatenate(counts)
         places = np.cumsum(lengths + window - 1) - lengths - window + 1
+        words = [np.frombuffer(x, "<u4")[w] for w, x in zip(words, table["distinct"].to_pylist(), strict=True)]
         live, node = nodes_at(np.concatenate(words), runs(places, lengths), window)
         smallest = np.full(int(node.max(initial=0)) + 1, NO_ID)
         np.minimum.at(smallest, node, own[live])
@@ -211,7 +222,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, id_column: str
         parts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(left)]).astype(np.int32)), found.words.filter(pa.array(kept)))
         return pa.table({"row_id": column(table, "row_id"), "n_words": n_words, "n_removed": n_words - left, "kept_text": pc.binary_join(parts, " ")})
 
-    sent = dealt.groupBy("block").applyInArrow(send, "subtree bigint, block bigint, ids binary, windows binary, words binary")
+    sent = dealt.groupBy("block").applyInArrow(send, "subtree bigint, block bigint, ids binary, windows binary, words binary, distinct binary")
     answers = sent.groupBy("subtree").applyInArrow(build, "block bigint, subtree bigint, less binary")
     result = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, "row_id bigint, n_words bigint, n_removed bigint, kept_text string")
     return result.withColumnRenamed("row_id", id_column)
