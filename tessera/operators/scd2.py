@@ -2,24 +2,26 @@
 
 A history is kept under one folder:
 
-* ``versions/run=<n>/attempt=<a>``: the versions that run n opened;
-* ``runs``: the run log, one row (run, time, attempt) appended when a run completes.
+* ``versions/attempt=<a>``: the versions that one pass over one or more runs opened;
+* ``runs``: the run log, one row (run, time, attempt) for each completed run.
 
 Versions are only ever added: a version ends when the next one of its key starts, so ``valid_to``
-is derived on reading, and a run writes no more than what changed. Readers take only the
-attempt the log names, so the files of an attempt that stopped before its log row was
+is derived on reading, and a pass writes no more than what changed. Readers take only the
+attempts the log names, so the files of an attempt that stopped before its log rows were
 written are ignored.
 
-A run that stops before its log entry is written is simply redone; a run whose time is already
-logged is a no-op, and a run time not after the last logged one is rejected.
+Any number of runs go through one pass: each row is compared with the one before it of its key, which is
+the key's row in an earlier run or its newest stored version. So a backfill reads its extracts once, however many
+there are. Runs already logged are left out, and a run time before the last logged one is rejected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
@@ -61,64 +63,75 @@ def wall_clock(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TimestampNTZType())
 
 
-def _differs(left: list[Column], right: list[Column]) -> Column:
-    same = F.lit(True)
-    for a, b in zip(left, right):
-        same = same & a.eqNullSafe(b)
-    return ~same
+def apply_runs(spark: SparkSession, location: str, source: DataFrame, key: str, tracked: list[str], carried: list[str],
+               time_column: str = "run_ts", times: Iterable[dt.datetime] = ()) -> list[dt.datetime]:
+    """Apply all runs in ``source`` that are not logged yet, and return their times in order.
 
+    ``source`` has the rows of every run, told apart by ``time_column``; exact repeats within a run count once.
+    ``times`` names runs that may have no rows, which are logged all the same.
+    New keys open a version, and so does a key whose tracked columns differ from its open version
+    (NULL compared as a value), which ends there. Carried columns alone never make a version, and absent keys
+    keep theirs open.
 
-def _validate_source(source: DataFrame, key: str) -> None:
-    """Reject NULL keys and keys with conflicting rows, in one aggregation job."""
-    stats = (source.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.count_if(F.col(key).isNull()).alias("null_keys"),
-                  F.count_if(F.col("n") > 1).alias("conflicts")).first())
-    if stats.null_keys:
-        raise HistoryRunError(f"source has rows with a NULL {key}")
-    if stats.conflicts:
-        raise HistoryRunError(f"source has conflicting rows for one {key}")
+    A NULL key, or different rows for one key, make their run invalid. The runs before it are applied, and
+    then it is rejected. Rows are shuffled once, by key.
+    """
+    log = _run_log(spark, location)
+    last = log[-1][1] if log else None
+    when, row = F.col(time_column).cast(TimestampNTZType()), F.struct(*tracked, *carried)
+    rows = source.select(F.col(key), when.alias("run_ts"), row.alias("row"), F.lit(False).alias("stored"))
+    known = {ts for _, ts, _ in log}
+    named = set(times) - known
+    if last:
+        # Nearly always this leaves only later runs to read; of others, only the times are looked at.
+        late = {r.run_ts for r in rows.where(F.col("run_ts") <= wall_clock(last)).select("run_ts").distinct().collect()} - known
+        late |= {ts for ts in named if ts <= last}
+        if late:
+            raise HistoryRunError(f"run time {min(late)} is not after the last run {last}")
+        rows = rows.where(F.col("run_ts") > wall_clock(last))
+        if not named and rows.isEmpty():
+            return []
+        rows = rows.union(_logged_versions(spark, location, log).select(key, "valid_from", row, F.lit(True)))
+
+    per_run = (rows.repartition(key).groupBy(key, "run_ts", "stored").agg(F.min("row").alias("row"), F.max("row").alias("other")))
+    previous = F.lag(F.struct(*(F.col(f"row.{c}") for c in tracked))).over(Window.partitionBy(key).orderBy("run_ts"))
+    compared = per_run.withColumn("previous", previous)
+    invalid = ~F.col("stored") & (F.col(key).isNull() | ~F.col("row").eqNullSafe(F.col("other")))
+    seen = Observation()
+    compared = compared.observe(seen, F.min(F.when(invalid, F.col("run_ts"))).alias("invalid"),
+                                F.collect_set(F.when(~F.col("stored"), F.col("run_ts").cast("string"))).alias("times"))
+    opened = ~F.col("stored") & (F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.struct(*(F.col(f"row.{c}") for c in tracked))))
+    versions = compared.where(opened).select(
+        key, *(F.col(f"row.{c}").alias(c) for c in (*carried, *tracked)), F.col("run_ts").alias("valid_from"),
+        F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col("run_ts").cast("string"))).alias("version_id"),
+        F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"))
+    attempt = f"x{uuid.uuid4().hex}"
+    versions.write.mode("errorifexists").parquet(f"{location}/versions/attempt={attempt}")
+    found = seen.get
+    if found["invalid"] is not None:
+        earlier = source.where(when < wall_clock(found["invalid"]))
+        apply_runs(spark, location, earlier, key, tracked, carried, time_column, [ts for ts in named if ts < found["invalid"]])
+        raise HistoryRunError(f"the run of {found['invalid']} has a NULL {key}, or different rows for one {key}")
+    applied = sorted(named.union(map(dt.datetime.fromisoformat, found["times"])))
+    if applied:
+        first = log[-1][0] + 1 if log else 0
+        done = [(first + number, ts, attempt) for number, ts in enumerate(applied)]
+        spark.createDataFrame(done, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location}/runs")
+    return applied
 
 
 def apply_run(spark: SparkSession, location: str, source: DataFrame, key: str, tracked: list[str],
               carried: list[str], run_ts: dt.datetime) -> bool:
-    """Apply one run of ``source`` (one row per key after dropping exact repeats) at
-    ``run_ts``. Returns False when that run time is already recorded (nothing changes).
-
-    New keys open a version; a key whose tracked columns differ from its open version
-    (NULL compared as a value) has it closed at ``run_ts`` and a new one opened; carried
-    columns alone never make a version, and absent keys keep theirs open.
-    """
-    log = _run_log(spark, location)
-    runs = [(r, ts) for r, ts, _ in log]
-    if any(ts == run_ts for _, ts in runs):
-        return False
-    if runs and run_ts <= runs[-1][1]:
-        raise HistoryRunError(f"run time {run_ts} is not after the last run {runs[-1][1]}")
-    src = source.select(key, *tracked, *carried).distinct()
-    _validate_source(src, key)
-    run = runs[-1][0] + 1 if runs else 0
-    if runs:
-        last = (_logged_versions(spark, location, log).groupBy(key)
-                .agg(F.max_by(F.struct(*tracked), "valid_from").alias("__last")))
-        changed = _differs([F.col(c) for c in tracked], [F.col(f"__last.{c}") for c in tracked])
-        src = src.join(last, key, "left").where(F.col("__last").isNull() | changed)
-    out = src.select(key, *carried, *tracked, wall_clock(run_ts).alias("valid_from"),
-                     F.md5(F.concat_ws("|", F.col(key).cast("string"), F.lit(run_ts.isoformat()))).alias("version_id"),
-                     F.current_timestamp().cast(TimestampNTZType()).alias("recorded_at"))
-    attempt = f"x{uuid.uuid4().hex}"
-    out.write.mode("errorifexists").parquet(f"{location}/versions/run={run}/attempt={attempt}")
-    spark.createDataFrame([(run, run_ts, attempt)], RUN_LOG_SCHEMA).write.mode("append").parquet(f"{location}/runs")
-    return True
+    """Apply one run (see ``apply_runs``). False when its time is logged already, and nothing changes."""
+    return bool(apply_runs(spark, location, source.withColumn("run_ts", wall_clock(run_ts)), key, tracked, carried, times=[run_ts]))
 
 
-def _logged_versions(spark: SparkSession, location: str,
-                     log: list[tuple[int, dt.datetime, str]] | None = None) -> DataFrame:
-    """Version rows of completed runs only: the folder of each run's logged attempt is
-    read directly (one per run), so stray attempts are never even listed."""
-    log = _run_log(spark, location) if log is None else log
+def _logged_versions(spark: SparkSession, location: str, log: list[tuple[int, dt.datetime, str]]) -> DataFrame:
+    """Version rows of completed runs only: the logged attempts' folders are read directly, so stray
+    attempts are never even listed."""
     base = f"{location}/versions"
-    folders = [f"{base}/run={run}/attempt={attempt}" for run, _, attempt in log]
-    return spark.read.option("basePath", base).parquet(*folders).drop("run", "attempt")
+    folders = [f"{base}/attempt={attempt}" for attempt in dict.fromkeys(attempt for _, _, attempt in log)]
+    return spark.read.option("basePath", base).parquet(*folders).drop("attempt")
 
 
 def read_history(spark: SparkSession, location: str, key: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Price and address histories: replay the initial table and each later weekly extract
-as runs of a type 2 history (see ``tessera.operators.scd2``)."""
+"""Price and address histories: the initial table and each later weekly extract are runs of a
+type 2 history (see ``tessera.operators.scd2``), applied in one pass."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.scd2 import apply_run, read_history, wall_clock
+from tessera.operators.scd2 import apply_runs, read_history, wall_clock
 
 INITIAL_RUN_TS = dt.datetime(2025, 1, 1)
 
@@ -28,14 +28,11 @@ def _customers(df: DataFrame) -> DataFrame:
 
 def replay(spark: SparkSession, location: str, initial: DataFrame, extracts: DataFrame, key: str,
            tracked: list[str], carried: list[str], initial_ts: dt.datetime = INITIAL_RUN_TS) -> DataFrame:
-    """Run the initial table at ``initial_ts``, then one run per distinct ``extracted_at``
-    in ascending order, persisting after every run; completed runs are skipped, so a
-    stopped replay resumes where it left off. Returns the history after the last run.
-    The extract times are one row per weekly extract, a small list."""
-    apply_run(spark, location, initial, key, tracked, carried, initial_ts)
-    times = [r.extracted_at for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    for ts in times:
-        apply_run(spark, location, extracts.where(F.col("extracted_at") == wall_clock(ts)), key, tracked, carried, ts)
+    """Apply the initial table as the run of ``initial_ts``, and the rows of each distinct ``extracted_at``
+    as a run of that time. Runs that are stored already are left out. Returns the history after the last run."""
+    columns = [key, *tracked, *carried]
+    runs = initial.select(*columns, wall_clock(initial_ts).alias("run_ts")).union(extracts.select(*columns, "extracted_at"))
+    apply_runs(spark, location, runs, key, tracked, carried, times=[initial_ts])
     return read_history(spark, location, key)
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.scd2 import HistoryRunError, apply_run, completed_runs, read_history
+from tessera.operators.scd2 import HistoryRunError, apply_run, apply_runs, completed_runs, read_history
 from tessera.plans import history as hs
 
 T0, T1, T2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 8), dt.datetime(2025, 1, 15)
@@ -106,3 +106,60 @@ def test_return_to_an_earlier_value_opens_a_new_version(spark, scratch):
     run(spark, loc, [(1, "a", "c", "b", D("1.00"), None, None)], T3)      # no change
     assert versions(spark, loc) == [(1, "1.00", "None", T0, T1), (1, "1.00", "None", T2, None),
                                     (1, "2.00", "1.00", T1, T2)]
+
+
+def weekly(rng, runs):
+    """Made-up extracts: most products in each, most of them unchanged, some NULL, some repeated."""
+    rows, price = [], {}
+    for week in range(runs):
+        for product in range(1, 40):
+            if rng.random() < 0.2:
+                price[product] = rng.choice([None, 1, 2, 3])
+            if rng.random() < 0.8:
+                rows += [(product, rng.choice("ab"), T0 + dt.timedelta(weeks=week), price.get(product))]
+                rows += rows[-1:] if rng.random() < 0.1 else []
+    return rows
+
+
+def test_one_pass_over_many_runs_equals_run_after_run(spark, scratch):
+    import random
+    schema = "k long, note string, at timestamp_ntz, price int"
+    rows = weekly(random.Random(3), 9)
+    source = spark.createDataFrame(rows, schema)
+    times = sorted({r[2] for r in rows})
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def stored(name):
+        return sorted((tuple(r) for r in read_history(spark, f"{scratch}/{name}", "k").select("k", "note", "price", "valid_from", "valid_to", "version_id").collect()), key=str)
+
+    assert apply_runs(spark, f"{scratch}/one", source.mapInArrow(counted, schema), "k", ["price"], ["note"], "at") == times
+    assert read.value == len(rows)
+    for ts in times:
+        apply_run(spark, f"{scratch}/each", source.where(F.col("at") == F.lit(ts)), "k", ["price"], ["note"], ts)
+    assert stored("one") == stored("each")
+    # Half of the runs, then all: the stored ones are left out.
+    apply_runs(spark, f"{scratch}/resumed", source.where(F.col("at") <= F.lit(times[3])), "k", ["price"], ["note"], "at")
+    assert apply_runs(spark, f"{scratch}/resumed", source, "k", ["price"], ["note"], "at") == times[4:]
+    assert apply_runs(spark, f"{scratch}/resumed", source, "k", ["price"], ["note"], "at") == []
+    assert stored("resumed") == stored("one")
+    assert [run for run, _ in completed_runs(spark, f"{scratch}/resumed")] == list(range(len(times)))
+
+
+def test_runs_before_an_invalid_one_are_applied(spark, scratch):
+    schema = "k long, at timestamp_ntz, price int"
+    source = spark.createDataFrame([(1, T0, 5), (1, T1, 6), (1, T1, 7), (1, T2, 8)], schema)
+    with pytest.raises(HistoryRunError):
+        apply_runs(spark, f"{scratch}/h", source, "k", ["price"], [], "at")
+    assert [ts for _, ts in completed_runs(spark, f"{scratch}/h")] == [T0]
+    assert read_history(spark, f"{scratch}/h", "k").select("price", "valid_to").collect() == [(5, None)]
+
+
+def test_run_without_rows_is_logged(spark, scratch):
+    empty = products(spark, [])
+    assert apply_run(spark, f"{scratch}/h", empty, "product_id", hs.PRODUCT_TRACKED, hs.PRODUCT_CARRIED, T0)
+    assert read_history(spark, f"{scratch}/h", "product_id").count() == 0 and len(completed_runs(spark, f"{scratch}/h")) == 1
