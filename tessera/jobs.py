@@ -305,6 +305,15 @@ def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.approx_similar_tracks(_tracks(spark, tables_dir))
 
 
+def key_tempo_suggestions(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
+    """Key and tempo for the tracks that lack them, from each one's most similar track.
+
+    ``index`` is the folder of the search index, which is kept there for the next run."""
+    tracks, index = _tracks(spark, tables_dir), index or new_work_dir(spark, "track_index")
+    ct.index_tracks(tracks, index)
+    return ct.key_tempo_suggestions(tracks, index)
+
+
 def neighbour_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each similar track labelled with its position and its genre, mood and energy."""
     tracks = _tracks(spark, tables_dir)

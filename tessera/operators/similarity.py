@@ -106,7 +106,7 @@ def _tiles(count: Column, tile_size: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(count / F.lit(tile_size))).cast("int")
 
 
-def _tile_pairs(queries: DataFrame, candidates: DataFrame, block: list[str],
+def tile_pairs(queries: DataFrame, candidates: DataFrame, block: list[str],
                 threshold: float, k: int, tile_size: int) -> DataFrame:
     """Per (query, candidate tile): the best ``k`` qualifying candidates of that tile.
 
@@ -135,7 +135,7 @@ def _tile_pairs(queries: DataFrame, candidates: DataFrame, block: list[str],
     return q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInArrow(tile_top_k(threshold, k), PAIR_SCHEMA)
 
 
-def _best_k(pairs: DataFrame, k: int) -> DataFrame:
+def best_k(pairs: DataFrame, k: int) -> DataFrame:
     """Best ``k`` rows per query (at most ``k`` per tile reach this window)."""
     rank = F.row_number().over(Window.partitionBy("query_id")
                                .orderBy(F.col("score").desc(), F.col("neighbour_id").asc()))
@@ -147,7 +147,7 @@ def blocked_cosine_top_k(queries: DataFrame, candidates: DataFrame, block: list[
     """Best ``k`` candidates with cosine >= ``threshold`` for every query, within equal
     ``block`` columns. Both inputs have ``id``, ``vec`` (array<float>) and the block
     columns. Returns (query_id, neighbour_id, score), ties by neighbour id ascending."""
-    return _best_k(_tile_pairs(queries, candidates, block, threshold, k, tile_size), k)
+    return best_k(tile_pairs(queries, candidates, block, threshold, k, tile_size), k)
 
 
 # ---------------------------------------------------------------- approximate search
@@ -202,6 +202,6 @@ def approx_cosine_top_k(queries: DataFrame, candidates: DataFrame, block: list[s
         coded = df.mapInArrow(simhash_codes(bits, tables), schema)
         return coded.select(*block, "id", "vec", F.posexplode("codes").alias("__table", "__code"))
 
-    found = (_tile_pairs(hashed(queries), hashed(candidates), [*block, "__table", "__code"], threshold, k, tile_size)
+    found = (tile_pairs(hashed(queries), hashed(candidates), [*block, "__table", "__code"], threshold, k, tile_size)
              .groupBy("query_id", "neighbour_id").agg(F.max("score").alias("score")))
-    return _best_k(found, k)
+    return best_k(found, k)

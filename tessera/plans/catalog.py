@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from tessera.functions.labels import cut_type, label_family, normalize_label
 from tessera.operators.similarity import approx_cosine_top_k, blocked_cosine_top_k
 from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.vector_index import add_to_index, search_index
 from tessera.sources.schemas import STEM_SLOTS
 
 DEFAULT_THRESHOLD = 0.7
@@ -178,6 +179,46 @@ def approx_similar_tracks(tracks: DataFrame, threshold: float = DEFAULT_THRESHOL
     return drop_near_identical(top)
 
 
+# ----------------------------------------------------------------- stored track index
+
+def _known_key_and_tempo(tracks: DataFrame) -> DataFrame:
+    """Key and tempo, NULL where they are missing (an empty key, a tempo of 0), with the vector."""
+    return tracks.select("id", F.nullif("key", F.lit("")).alias("key"), F.nullif("tempo", F.lit(0)).alias("tempo"),
+                         "found_stems", F.col("audio").alias("vec"))
+
+
+def index_tracks(tracks: DataFrame, location: str) -> None:
+    """Add the tracks with a vector, a key and a tempo to the search index at ``location``.
+
+    The first call creates the index. Later ones add the tracks that it lacks, without a rebuild."""
+    add_to_index(_known_key_and_tempo(tracks).where("key IS NOT NULL AND tempo IS NOT NULL"), location)
+
+
+def indexed_similar_tracks(tracks: DataFrame, location: str, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
+                           probes: int = 8) -> DataFrame:
+    """``similar_tracks`` of ``tracks`` among those in the index at ``location``. Few pairs are scored, so
+    some neighbours can be missed: more ``probes`` miss fewer. Scores are exact."""
+    queries = eligible_tracks(tracks).select("id", "key", "tempo", F.col("audio").alias("vec"))
+    return drop_near_identical(search_index(queries, location, threshold, k, ["key", "tempo"], probes,
+                                            where=F.col("found_stems") >= MIN_CANDIDATE_STEMS))
+
+
+def key_tempo_suggestions(tracks: DataFrame, location: str, threshold: float = DEFAULT_THRESHOLD, probes: int = 16) -> DataFrame:
+    """For each track without a key or tempo, those of its most similar track in the index at ``location``.
+
+    What the track does have must be equal in the other track. A track without a vector, or without
+    another one scoring ``threshold``, gets no row."""
+    queries = _known_key_and_tempo(tracks)
+    found = None
+    for has in ([], ["key"], ["tempo"]):
+        missing = [c for c in ("key", "tempo") if c not in has]
+        own = queries.where(F.expr(" AND ".join([*(f"{c} IS NULL" for c in missing), *(f"{c} IS NOT NULL" for c in has)])))
+        best = search_index(own, location, threshold, 1, has, probes)
+        found = best if found is None else found.union(best)
+    known = _known_key_and_tempo(tracks).select(F.col("id").alias("neighbour_id"), "key", "tempo")
+    return found.join(known, "neighbour_id").select(F.col("query_id").alias("id"), "neighbour_id", "score", "key", "tempo")
+
+
 def neighbour_descriptions(similar: DataFrame, tracks: DataFrame) -> DataFrame:
     """'{position} - {genre} - {mood} - {energy}' per similar track; position counts from
     0 within its query by score, and a NULL field reads 'Unknown'."""
