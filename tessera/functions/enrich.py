@@ -34,9 +34,13 @@ def with_days_since(df: DataFrame, column: str, as_of: dt.date | None = None,
 
 
 def with_dollars(df: DataFrame, cents: str, name: str = "dollars") -> DataFrame:
-    """An integer cents column as dollars with 2 places."""
-    return df.withColumn(name, F.round(F.col(cents).cast(DecimalType(38, 0)) / F.lit(100), 2)
-                         .cast(DecimalType(38, 2)))
+    """An integer cents column as dollars with exactly 2 places."""
+    return df.withColumn(name, (F.col(cents).cast(DecimalType(20, 0)) * F.lit(0.01).cast(DecimalType(3, 2))).cast(DecimalType(18, 2)))
+
+
+def amounts_in_dollars(df: DataFrame, key: str, cents: str = "cents") -> DataFrame:
+    """Key, cents and dollars of each row; repeated rows count once."""
+    return with_dollars(df.select(key, cents).distinct(), cents)
 
 
 def with_surrogate_key(df: DataFrame, columns: list[str], name: str = "surrogate_key") -> DataFrame:

@@ -229,14 +229,14 @@ def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | None = None) -> DataFrame:
     """One pass/fail row per data check of the raw commerce tables and the family
-    mapping; with ``failures_path`` the failing rows of each check are stored."""
+    mapping. The tally is logged; with ``failures_path`` the failing rows of each check are stored."""
     tables = _commerce_tables(spark, tables_dir)
+    counts = au.commerce_check_counts(tables)
+    report = spark.createDataFrame(counts.collect(), counts.schema)  # one row for each of the 13 checks
+    LOG.info("quality report: %(passed)d checks passed, %(failed)d failed", au.tally(report))
     if failures_path:
-        report = au.quality_report(au.commerce_checks(tables), failures_path)
-        counts = au.tally(report)
-        LOG.info("quality report: %d checks passed, %d failed", counts["passed"], counts["failed"])
-        return report
-    return au.commerce_check_counts(tables)
+        au.store_failures(report, au.commerce_checks(tables), failures_path)
+    return report
 
 
 def source_validation(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -273,9 +273,11 @@ def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: s
 
 
 def commerce_source_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Load the four raw tables as one checked batch, quarantine what breaks a rule and return the loaded order lines."""
+    """Load the four raw tables as one checked batch, quarantine what breaks a rule and return the loaded order lines.
+
+    The batch is read with the columns it has, so one that it omits gets its default."""
     names = ("raw_customers", "raw_products", "raw_orders", "raw_order_items")
-    batch = dict(zip(names, _raw(spark, tables_dir, *names), strict=True))
+    batch = {name: spark.read.parquet(table_path(tables_dir, name)) for name in names}
     return ld.load_batch(batch, location or new_work_dir(spark, "source_load"))["raw_order_items"]
 
 

@@ -62,3 +62,26 @@ def global_ntile(df: DataFrame, order_by: list[Column], tiles: int, name: str,
     tile = (F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1)
             .otherwise(r + F.floor(F.try_divide(rn - big - 1, q)) + 1))
     return out.withColumn(name, tile.cast("int")).drop(_PART, _LOCAL, _OFFSET, _TOTAL)
+
+
+def global_row_numbers(df: DataFrame, key: str, orders: dict[str, Column]) -> DataFrame:
+    """Add several global row numbers at once: name -> a numeric column, the largest first, ties by ``key``.
+
+    The rows of all orders share one range partitioning and one checkpoint, and carry only their key and value.
+    ``key`` is unique; NULL values come last.
+    """
+    measures = F.array(*(F.struct(F.lit(name).alias("order"), column.cast("decimal(38,2)").alias("value")) for name, column in orders.items()))
+    long = df.select(F.col(key).alias("key"), F.inline(measures))
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    order_by = [F.col("order").asc(), F.col("value").desc(), F.col("key").asc()]
+    part = F.spark_partition_id().cast("long")
+    placed = (long.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order_by).sortWithinPartitions(*order_by)
+              .select("order", "key", part.alias(_PART), (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias(_LOCAL)).checkpoint(eager=True))
+    # One row for each partition and order in it. An order's first rows in a partition may come after others.
+    counts = placed.groupBy("order", _PART).agg(F.count(F.lit(1)).alias("__n"), F.min(_LOCAL).alias("__first"))
+    before = Window.partitionBy("order").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("order", _PART, (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias(_OFFSET))
+    numbers = (placed.join(F.broadcast(offsets), ["order", _PART]).groupBy(F.col("key").alias(key))
+               .agg(*(F.max(F.when(F.col("order") == name, F.col(_OFFSET) + F.col(_LOCAL) + 1)).cast("int").alias(name) for name in orders)))
+    return df.join(numbers, key)

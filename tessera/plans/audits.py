@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import MONEY_SUM
@@ -180,12 +180,23 @@ def quality_report(checks: Mapping[str, DataFrame], failures_path: str | None =
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     if failures_path:
         report = report.cache()
-        failing = [r.check_name for r in report.where("status = 'fail'").select("check_name").collect()]
-        for name in failing:
-            checks[name].write.mode("errorifexists").parquet(f"{failures_path.rstrip('/')}/{name}")
+        store_failures(report, checks, failures_path, weights)
     return report
 
 
+def store_failures(report: DataFrame, checks: Mapping[str, DataFrame], path: str, weights: Mapping[str, str] | None = None) -> None:
+    """Store the rows of each failing check under ``<path>/<check_name>``.
+
+    They are counted as they are written; a count other than that of ``report`` means that the tables
+    changed in between, and raises an error."""
+    for check in report.where("status = 'fail'").collect():
+        name, seen = check.check_name, Observation()
+        measure = F.sum(weights[name]) if weights and name in weights else F.count(F.lit(1))
+        checks[name].observe(seen, measure.cast("bigint").alias("failures")).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{name}")
+        if seen.get["failures"] != check.failures:
+            raise RuntimeError(f"{name}: {check.failures} failures reported, {seen.get['failures']} stored")
+
+
 def tally(report: DataFrame) -> dict[str, int]:
     """Pass and fail counts of a report (one small aggregate)."""
     row = report.agg(F.count_if(F.col("status") == "pass").alias("passed"),

@@ -17,7 +17,9 @@ from tessera.functions.enrich import with_days_since
 from tessera.functions.numeric import (
     MONEY_SUM, exact_ratio, mean_exact, money_sum, pct, round_half_up,
 )
-from tessera.operators.ranking import global_ntile, global_row_number
+from tessera.operators.ranking import global_row_numbers
+from tessera.operators.selection import with_tiles
+from tessera.session import checkpoint_dir
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -298,18 +300,19 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 def customer_rfm(dim: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quintiles (5 is best) and seven RFM segments.
 
-    Each quintile is a distributed global tile (see ``tessera.operators.ranking``); ties are
-    broken by ``customer_id`` so the result is reproducible."""
+    The customers at which a quintile ends are found first (see ``tessera.operators.selection``), and
+    the scores follow by comparison with them; ties are broken by ``customer_id``."""
     base = with_days_since(dim.where(F.col("last_order_date").isNotNull()),
                            "last_order_date", as_of, "recency_days")
     base = base.select("customer_id", "first_name", "last_name", "recency_days",
                        F.col("lifetime_orders").alias("frequency"),
                        F.col("lifetime_revenue").alias("monetary"))
-    cid = F.col("customer_id").asc()
-    scored = global_ntile(base, [F.col("recency_days").desc(), cid], 5, "r")
-    scored = global_ntile(scored, [F.col("frequency").asc(), cid], 5, "f")
-    scored = global_ntile(scored, [F.col("monetary").asc(), cid], 5, "m")
-    r, f, m = F.col("r"), F.col("f"), F.col("m")
+    checkpoint_dir(dim.sparkSession)
+    # Customers seen longest ago come first, and those without revenue before all others.
+    ordered = base.withColumns({"r": -F.col("recency_days"), "f": F.coalesce("frequency", F.lit(-1)),
+                                "m": F.coalesce("monetary", F.lit(-10**15))}).checkpoint()
+    scored = with_tiles(ordered, ["r", "f", "m"], "customer_id", 5)
+    r, f, m = F.col("r_tile"), F.col("f_tile"), F.col("m_tile")
     return (scored.select(
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
         "recency_days", "frequency", "monetary",
@@ -331,10 +334,7 @@ def product_performance(dim: DataFrame) -> DataFrame:
         F.when(revenue > 0, pct(profit, revenue)).otherwise(F.lit(0).cast(MONEY_SUM)).alias("realized_margin_pct"),
         F.when(units > 0, round_half_up(exact_ratio(F.col("stock_quantity"), units), 2)).alias("inventory_turnover_ratio"),
         "product_performance")
-    pid = F.col("product_id").asc()
-    ranked = global_row_number(base, [revenue.desc(), pid], "revenue_rank")
-    ranked = global_row_number(ranked, [profit.desc(), pid], "profit_rank")
-    ranked = global_row_number(ranked, [units.desc(), pid], "quantity_rank")
+    ranked = global_row_numbers(base, "product_id", {"revenue_rank": revenue, "profit_rank": profit, "quantity_rank": units})
     return ranked.drop("product_id").orderBy("revenue_rank")
 
 

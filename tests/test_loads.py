@@ -98,6 +98,23 @@ def test_quality_report_stores_failing_rows(spark, sf_small, scratch):
     assert tally(report) == {"passed": len(passing), "failed": len(failing)}
 
 
+def test_every_quality_report_logs_its_tally(spark, sf_small, caplog):
+    with caplog.at_level("INFO", logger="tessera"):
+        report = jobs.quality_report(spark, sf_small).collect()
+    failed = sum(r.status == "fail" for r in report)
+    assert f"{13 - failed} checks passed, {failed} failed" in caplog.text
+
+
+def test_source_load_fills_only_an_omitted_discount(spark, sf_small, scratch):
+    for name in ("raw_customers", "raw_products", "raw_orders", "raw_order_items"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        table.drop("discount_amount").write.parquet(f"{scratch}/batch/{name}.parquet")
+    loaded = jobs.commerce_source_load(spark, f"{scratch}/batch", f"{scratch}/omitted")
+    assert loaded.count() > 0 and loaded.where("discount_amount IS DISTINCT FROM 0").count() == 0
+    whole = jobs.commerce_source_load(spark, sf_small, f"{scratch}/whole")
+    assert whole.count() == loaded.count() and whole.where("discount_amount IS NULL").count() > 0
+
+
 def test_consolidated_counts_equal_per_check_counts(spark, data_root):
     from tessera.plans import audits as au
     for folder in ("sf0.01", "odd"):
