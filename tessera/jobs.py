@@ -17,6 +17,7 @@ from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
 from tessera.plans import history as hs
+from tessera.plans import incremental as inc
 from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
 from tessera.session import new_work_dir
@@ -608,6 +609,15 @@ def warehouse_reports(spark: SparkSession, tables_dir: str, location: str | None
     return rf.publish_reports(spark, location)
 
 
+def incremental_warehouse_refresh(spark: SparkSession, tables_dir: str, location: str | None = None, until: str | None = None) -> DataFrame:
+    """Bring the order fact and customer dimension at ``location`` up to date with the monthly loads that are
+    not in them yet (up to ``until``), and show how each load changed the revenue of every month."""
+    location = location or new_work_dir(spark, "incremental_warehouse")
+    names = ("raw_products", "raw_orders", "raw_order_items")
+    inc.apply_loads(spark, location, *inc.monthly_loads(dict(zip(names, _raw(spark, tables_dir, *names), strict=True))), until)
+    return inc.monthly_changes(spark, location)
+
+
 def replacement_marts_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Build and write the eight replacement marts; return the recommendations mart."""
     location = location or new_work_dir(spark, "replacement_marts")

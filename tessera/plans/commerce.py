@@ -152,6 +152,11 @@ def dim_customers(customers: DataFrame, fct: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return customer_dimension(customers, per_customer)
+
+
+def customer_dimension(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Customers with the totals of their orders, which are 0 for those without any."""
     orders_count = F.coalesce("lifetime_orders", F.lit(0)).cast("bigint")
     zero = F.lit(0).cast(MONEY_SUM)
     return (customers.join(per_customer, "customer_id", "left")
