@@ -28,6 +28,19 @@ from tessera.llm.words import in_small_batches
 
 # The split pattern of the byte-level pre-tokenizer.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers that came after Unicode 16. The vocabulary's own tokenizer takes them for symbols.
+NEWER = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+NEWER_CHARACTER = regex.compile(f"[{NEWER}]")
 # A single space between two visible characters always starts a new piece.
 LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 BLANK_PAIR = regex.compile(r"\s\s|^\s|\s$")
@@ -152,7 +165,10 @@ class BacktrackingBpe:
         if chunk.isascii() and (chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha()):
             return self.encode_piece(chunk)  # plain words are one piece each
         ids: list[int] = []
-        for piece in self.pieces.findall(chunk):
+        pieces = self.pieces.findall(chunk)
+        if not chunk.isascii() and NEWER_CHARACTER.search(chunk):
+            pieces = [chunk[m.start():m.end()] for m in self.pieces.finditer(NEWER_CHARACTER.sub("\u00A7", chunk))]
+        for piece in pieces:
             ids += self.encode_piece(piece.encode().decode("latin-1"))
         return ids
 

@@ -50,10 +50,16 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of this part of ``text``."""
+    return not any(text[max(at - 1, 0):at].isalnum() and text[at:at + 1].isalnum() for at in (start, end))
+
+
 class BenchmarkIndex:
     """The pieces of all items, and the verified matches that they lead to."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float):
+    def __init__(self, items: list[tuple[object, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
         self.items = [(item, text, int(len(text) * error_rate)) for item, text in items]
         owners = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
@@ -76,6 +82,10 @@ class BenchmarkIndex:
         out = []
         for number, starts in sorted(begins.items()):
             item, pattern, budget = self.items[number]
+            if len(pattern) < self.min_chars:
+                whole = [s for s in starts if text.startswith(pattern, s) and stands_alone(text, s, s + len(pattern))]
+                out += [(item, 0, min(whole), min(whole) + len(pattern))] if whole else []
+                continue
             exact = text.find(pattern)
             if exact >= 0:
                 out.append((item, 0, exact, exact + len(pattern)))
@@ -101,8 +111,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
     ``benchmark`` has item_id and text. An item matches where at most ``error_rate`` of its
     characters need edits; letter case and the kind of white space do not count. ``start`` and
-    ``end`` are positions in the text with single spaces. Items under ``min_chars`` characters, which
-    chance would find anywhere, and NULL texts match nothing. Repeated items count once. Every
+    ``end`` are positions in the text with single spaces. Items under ``min_chars`` characters must occur
+    without edits and as whole words; empty ones and NULL texts match nothing. Repeated items count once. Every
     executor gets the whole benchmark, so one of over ``max_benchmark_mb`` is refused; pass it in parts.
     ``keep`` names the columns to return besides the matches. There is no shuffle.
     """
@@ -111,7 +121,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     if size > max_benchmark_mb << 20:
         raise ValueError(f"the benchmark has {size >> 20} MB of text; pass parts of at most {max_benchmark_mb} MB")
     items = {(row.item_id, normalised(row.text)): None for row in usable.collect()}
-    sent = docs.sparkSession.sparkContext.broadcast([x for x in items if len(x[1]) >= min_chars])
+    sent = docs.sparkSession.sparkContext.broadcast([x for x in items if x[1]])
     kept = docs.columns if keep is None else keep
     kind = benchmark.schema["item_id"].dataType.simpleString()
     rows = in_small_batches(docs).select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.col("text").alias("row_text"))
@@ -120,7 +130,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     match_type = pa.list_(pa.struct([("item_id", item_type), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = BenchmarkIndex(sent.value, error_rate)
+        index = BenchmarkIndex(sent.value, error_rate, min_chars)
         for block in text_blocks(batches):
             found = [[dict(zip(("item_id", "distance", "start", "end"), match, strict=True)) for match in index.matches(normalised(text))]
                      for text in block.column("row_text").to_pylist()]

@@ -165,3 +165,18 @@ def test_long_licences_match_as_whole_texts(spark):
     rows = [*texts.items(), ("cut", texts["GPL-3.0"][:-3000].replace("TERMS AND CONDITIONS", ""))]
     found = license_matches(spark.createDataFrame(rows, "doc_id string, text string"), known_licenses(spark)).where("scope = 'text'")
     assert sorted((r.doc_id, r.license) for r in found.collect()) == sorted((name, name) for name in texts)
+
+
+def test_characters_newer_than_the_vocabulary(bpe):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("\U00018FAC'll", "a\U00018FAC b", " \u088F\u088F'sé", "1\U00011DE0 2", "é\u0C5C!?\U0003D000 x"):
+        assert bpe.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert bpe.decode(bpe.encode(text)) == text
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "It is six  times Seven."), (2, "sixtimes seven"), (3, "ssix times seven"), (4, "six times sevens, six times seven"), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "six times seven"), (8, ""), (9, "a?")], "item_id long, text string")
+    found = {r.doc_id: [tuple(m) for m in r.benchmark_matches] for r in find_benchmark_items(docs, items).collect()}
+    assert found == {1: [(7, 0, 6, 21)], 2: [], 3: [], 4: [(7, 0, 18, 33)], 5: []}
