@@ -19,14 +19,24 @@ from tessera.llm.simhash import near_duplicate_groups
 from tessera.session import new_work_dir
 
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all further columns that no operator adds, so that they pass through."""
+    return docs.toDF(*(c if c in DOCUMENT_COLUMNS else f"further_{i}" for i, c in enumerate(docs.columns)))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: without text, or without a letter."""
-    return predict_language(docs).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    rows = apart(docs)
+    return predict_language(rows).where(F.col("lang_pred") != UNDETERMINED).select(*rows.columns).toDF(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break the word rules or look like no language of the corpus."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    rows = apart(docs)
+    return judge_quality(rows).where("kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,23 +44,24 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
     Ties go by a hash of the text, and of exactly repeated rows one stays. Documents without an id come last.
     """
-    content = F.xxhash64("doc_id", "text")
-    keyed = docs.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content.alias("content")).alias("key"), "text")
+    rows, content = apart(docs), F.xxhash64("doc_id", "text")
+    keyed = rows.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content.alias("content")).alias("key"), "text")
     groups = near_duplicate_groups(keyed, shingle=4, max_bits=4, id_column="key")
     first = groups.where("key <=> component_id").select("key.content").distinct()
-    kept = docs.withColumn("content", content).join(first, "content", "left_semi")
-    return kept.dropDuplicates(["content", "doc_id"]).select(*docs.columns)
+    kept = rows.withColumn("content", content).join(first, "content", "left_semi")
+    return kept.dropDuplicates(["content", "doc_id"]).select(*rows.columns).toDF(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with small edits."""
-    found = find_benchmark_items(docs, table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("benchmark_matches") == 0).select(*docs.columns)
+    rows = apart(docs)
+    found = find_benchmark_items(rows, table(spark, tables_dir, "benchmark"))
+    return found.where(F.size("benchmark_matches") == 0).select(*rows.columns).toDF(*docs.columns)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document that is left."""
-    return encode_documents(docs, byte_bpe_file()).select("doc_id", "token_ids")
+    return encode_documents(apart(docs), byte_bpe_file()).select("doc_id", "token_ids")
 
 
 STAGES = [
