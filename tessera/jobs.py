@@ -267,9 +267,9 @@ def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: s
     batch = read_table(spark, tables_dir, "customer_extracts")
     path = target_path or new_work_dir(spark, "customer_load")
     if read_stored(spark, path, customers.schema) is None:
-        customers.write.mode("errorifexists").parquet(path)
-    stored = spark.read.schema(customers.schema).parquet(path)
-    ld.absent_rows(stored, batch, "id", earliest_by="extracted_at").write.mode("append").parquet(path)
+        ld.append_with_ranges(customers, path, "id")
+    stored = ld.stored_near(batch, path, customers.schema, "id")
+    ld.append_with_ranges(ld.absent_rows(stored, batch, "id", earliest_by="extracted_at"), path, "id")
     return spark.read.schema(customers.schema).parquet(path)
 
 

@@ -36,6 +36,40 @@ def absent_rows(target: DataFrame, batch: DataFrame, key: str, earliest_by: str
     return one.select(*columns).join(target.select(key), key, "left_anti")
 
 
+# The ranges of keys that each stored file holds are kept inside the table's folder; readers skip such names.
+RANGES, RANGE_SCHEMA, RANGE_WIDTH = "_key_ranges", "file string, range bigint", 1 << 16
+
+
+def _range(key: str) -> Column:
+    return F.floor(F.col(key) / RANGE_WIDTH)
+
+
+def append_with_ranges(rows: DataFrame, path: str, key: str) -> None:
+    """Add ``rows`` to the table at ``path``, sorted by their integer ``key``, and note the key ranges of the new files."""
+    spark, schema = rows.sparkSession, rows.schema
+    stored = read_stored(spark, path, schema)
+    before = set() if stored is None else set(stored.inputFiles())
+    rows.repartitionByRange(key).sortWithinPartitions(key).write.mode("append").parquet(path)
+    new = sorted(set(spark.read.schema(schema).parquet(path).inputFiles()) - before)
+    if new:
+        (spark.read.schema(schema).parquet(*new).select(F.input_file_name().alias("file"), _range(key).alias("range")).distinct()
+         .coalesce(1).write.mode("append").parquet(f"{path}/{RANGES}"))
+
+
+def stored_near(batch: DataFrame, path: str, schema: StructType, key: str) -> DataFrame:
+    """The rows at ``path`` from the files that can hold a key of ``batch``.
+
+    Files without noted ranges, as after a load that stopped early, always count as such."""
+    spark = batch.sparkSession
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    ranges = read_stored(spark, f"{path}/{RANGES}", RANGE_SCHEMA)
+    if ranges is not None:
+        touched = ranges.join(batch.select(_range(key).alias("range")).distinct(), "range", "left_semi").select("file").distinct()
+        known, hit = ({r.file for r in df.collect()} for df in (ranges.select("file").distinct(), touched))  # names of files
+        files = [f for f in files if f in hit or f not in known]
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+
+
 # Declared maximum lengths (characters) of the raw string columns; others allow 100.
 LENGTH_LIMITS = {
     "email": 255, "address": 255, "name": 255, "shipping_address": 255,

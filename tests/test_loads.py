@@ -145,3 +145,21 @@ def test_customer_load_can_be_repeated(spark, sf_small, scratch):
     files, rows = set(first.inputFiles()), first.count()
     again = jobs.customer_load_if_absent(spark, sf_small, f"{scratch}/customers")
     assert again.count() == rows and files <= set(again.inputFiles())
+
+
+def test_small_load_opens_only_files_that_can_hold_its_keys(spark, scratch):
+    path, width = f"{scratch}/table", ld.RANGE_WIDTH
+    for part in range(6):
+        ld.append_with_ranges(spark.range(part * width, part * width + 50).withColumn("v", F.lit(part)).coalesce(1), path, "id")
+    schema = spark.read.parquet(path).schema
+    every = spark.read.parquet(path).inputFiles()
+    batch = spark.createDataFrame([(2 * width + 3, 9), (2 * width + 70, 9)], "id long, v int")
+    near = ld.stored_near(batch, path, schema, "id")
+    assert len(near.inputFiles()) == 1 < len(every)
+    new = ld.absent_rows(near, batch, "id")
+    assert [r.id for r in new.collect()] == [2 * width + 70] and set(new.inputFiles()) & set(every) == set(near.inputFiles())
+    # A file that a stopped load left without its ranges is always opened; keys outside all ranges open no other.
+    spark.createDataFrame([(10**12, 1)], schema).coalesce(1).write.mode("append").parquet(path)
+    far = spark.createDataFrame([(10**12, 5), (10**13, 5), (None, 5)], "id long, v int")
+    assert len(ld.stored_near(far, path, schema, "id").inputFiles()) == 1
+    assert ld.absent_rows(ld.stored_near(far, path, schema, "id"), far.where("id > 0"), "id").count() == 1
