@@ -24,7 +24,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-from pyspark.errors import AnalysisException
+
+from tessera.sources.readers import read_stored
 
 RUN_LOG_SCHEMA = StructType([StructField("run", LongType(), False),
                              StructField("run_ts", TimestampNTZType(), False),
@@ -35,23 +36,13 @@ class HistoryRunError(ValueError):
     """A run cannot be applied: its time goes backwards or its source is inconsistent."""
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def completed_runs(spark: SparkSession, location: str) -> list[tuple[int, dt.datetime]]:
     """(run, run time) of every completed run, in order; the log is one row per run."""
     return [(run, ts) for run, ts, _ in _run_log(spark, location)]
 
 
 def _run_log(spark: SparkSession, location: str) -> list[tuple[int, dt.datetime, str]]:
-    log = _read_or_none(spark, f"{location}/runs", RUN_LOG_SCHEMA)
+    log = read_stored(spark, f"{location}/runs", RUN_LOG_SCHEMA)
     if log is None:
         return []
     return sorted((r.run, r.run_ts, r.attempt) for r in log.collect())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -62,13 +61,15 @@ def scan_tracks(spark: SparkSession, location: str, with_vectors: bool = True, f
     return flat if with_vectors else flat.drop("audio")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """A table that a job keeps, with its declared columns; None if nothing is stored at ``path`` yet.
 
-    Only a missing path counts as nothing: any other failure to read is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    Only a missing path counts as nothing: any failure to read is raised."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
