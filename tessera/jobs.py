@@ -86,6 +86,12 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.products_bought_together(*_raw(spark, tables_dir, "raw_order_items"))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the segments at the start and end of each month."""
+    customers, orders = _raw(spark, tables_dir, "raw_customers", "raw_orders")
+    return cm.segment_migration(cm.stg_customers(customers), cm.stg_orders(orders))
+
+
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintiles and RFM segments of customers with orders."""
     return cm.customer_rfm(dim_customers(spark, tables_dir))

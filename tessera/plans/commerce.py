@@ -171,6 +171,34 @@ def customer_dimension(customers: DataFrame, per_customer: DataFrame) -> DataFra
                     customer_segment(orders_count).alias("customer_segment")))
 
 
+def segment_migration(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers move from one segment to another in each month, or stay in theirs.
+
+    Only the months in which a customer orders can move them. The others are counted without a row for
+    each: who stays in a segment is its size, from all moves so far, less those who leave. So what is
+    left after the first aggregation is a few rows for each month."""
+    monthly = (orders.where("order_date IS NOT NULL").join(customers.select("customer_id"), "customer_id", "left_semi")
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("orders")))
+    so_far = F.sum("orders").over(Window.partitionBy("customer_id").orderBy("month"))
+    moves = (monthly.select("month", customer_segment(so_far - F.col("orders")).alias("from_segment"), customer_segment(so_far).alias("to_segment"))
+             .groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+    gone = moves.where("from_segment <> to_segment")
+    months = moves.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    everyone = customers.agg(F.count(F.lit(1)).alias("everyone"))
+    segments = months.select("month", F.explode(F.array(*map(F.lit, ("New", "One-time", "Regular", "Loyal", "VIP")))).alias("segment"))
+    change = (gone.select("month", F.inline(F.array(
+        F.struct(F.col("from_segment").alias("segment"), F.col("customers").alias("left"), F.lit(0).alias("joined")),
+        F.struct(F.col("to_segment").alias("segment"), F.lit(0).alias("left"), F.col("customers").alias("joined")))))
+        .groupBy("month", "segment").agg(F.sum("left").alias("left"), F.sum("joined").alias("joined")))
+    before = Window.partitionBy("segment").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    size = (F.when(F.col("segment") == "New", F.col("everyone")).otherwise(0)
+            + F.coalesce(F.sum(F.col("joined") - F.col("left")).over(before), F.lit(0)))
+    stays = (segments.join(change, ["month", "segment"], "left").fillna(0, ["left", "joined"]).join(F.broadcast(everyone))
+             .select("month", F.col("segment").alias("from_segment"), F.col("segment").alias("to_segment"), (size - F.col("left")).alias("customers")))
+    return (gone.unionByName(stays).where("customers > 0")
+            .select(F.date_format("month", "yyyy-MM").alias("month"), "from_segment", "to_segment", F.col("customers").cast("bigint").alias("customers")))
+
+
 def product_performance_class(units: Column) -> Column:
     return (F.when(units >= 100, "Best Seller").when(units >= 50, "Popular")
             .when(units >= 10, "Moderate").when(units > 0, "Slow Moving").otherwise("No Sales"))

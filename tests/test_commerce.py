@@ -103,3 +103,22 @@ def test_growth_after_zero_month_is_null_and_missing_month_skipped(spark):
     assert rows["2024-03"].revenue_growth_pct is None          # previous month with orders had 0 revenue
     assert rows["2024-04"].revenue_growth_pct == D("50.00")
     assert rows["2024-04"].avg_order_value == D("15.00") and rows["2024-04"].total_orders == 2
+
+
+def test_segment_migration_laws(spark, sf_medium):
+    from tessera import jobs
+    rows = jobs.segment_migration(spark, sf_medium).collect()
+    months = sorted({r.month for r in rows})
+    customers = spark.read.parquet(f"{sf_medium}/raw_customers.parquet").count()
+
+    def sizes(month, side):
+        out = {}
+        for r in rows:
+            if r.month == month:
+                out[r[side]] = out.get(r[side], 0) + r.customers
+        return out
+
+    assert sizes(months[0], "from_segment") == {"New": customers}
+    for month, following in zip(months, months[1:]):
+        assert sizes(month, "to_segment") == sizes(following, "from_segment")
+    assert sizes(months[-1], "to_segment") == {r.customer_segment: r.customer_count for r in jobs.segment_counts(spark, sf_medium).collect()}
