@@ -239,8 +239,10 @@ def quality_report(spark: SparkSession, tables_dir: str, failures_path: str | No
     mapping. The tally is logged; with ``failures_path`` the failing rows of each check are stored."""
     tables = _commerce_tables(spark, tables_dir)
     counts = au.commerce_check_counts(tables)
-    report = spark.createDataFrame(counts.collect(), counts.schema)  # one row for each of the 13 checks
-    LOG.info("quality report: %(passed)d checks passed, %(failed)d failed", au.tally(report))
+    rows = counts.collect()  # one for each of the 13 checks
+    report = spark.createDataFrame(rows, counts.schema)
+    passed = sum(row.status == "pass" for row in rows)
+    LOG.info("quality report: %d checks passed, %d failed", passed, len(rows) - passed)
     if failures_path:
         au.store_failures(report, au.commerce_checks(tables), failures_path)
     return report
