@@ -7,6 +7,7 @@ These are the functions a scheduler or notebook calls; all the work is in
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,12 @@ from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
 from tessera.plans import history as hs
+from tessera.plans import identities as idn
 from tessera.plans import incremental as inc
+from tessera.plans import monitoring as mon
 from tessera.plans import refresh as rf
 from tessera.plans import replacements as rp
+from tessera.plans import repurchase as rep
 from tessera.session import new_work_dir
 from tessera.sources import loading as ld
 from tessera.sources.readers import read_stored, read_table, scan_tracks, table_path
@@ -92,6 +96,16 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.segment_migration(cm.stg_customers(customers), cm.stg_orders(orders))
 
 
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer accounts of one person, by every email they ever had, with the person's orders and segment."""
+    return idn.customer_identities(*_raw(spark, tables_dir, "raw_customers", "customer_extracts", "raw_orders"))
+
+
+def repurchase_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """How likely each customer is to order again within the 92 days from ``as_of``."""
+    return rep.repurchase_scores(*_raw(spark, tables_dir, "raw_customers", "raw_orders"), as_of)
+
+
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintiles and RFM segments of customers with orders."""
     return cm.customer_rfm(dim_customers(spark, tables_dir))
@@ -266,6 +280,11 @@ def source_validation(spark: SparkSession, tables_dir: str, location: str | None
     return violations
 
 
+def source_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows received per raw table and week, missing weeks included, and how many of them fail a check."""
+    return mon.source_monitoring(_commerce_tables(spark, tables_dir))
+
+
 def customer_load_if_absent(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
     """Load the customer extracts into the customer table and return the stored result.
 
@@ -325,6 +344,11 @@ def key_tempo_suggestions(spark: SparkSession, tables_dir: str, index: str | Non
     return ct.key_tempo_suggestions(tracks, index)
 
 
+def duplicate_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recording that each track is a copy of, by its path or its audio, and the number of copies."""
+    return idn.duplicate_recordings(_tracks(spark, tables_dir))
+
+
 def neighbour_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each similar track labelled with its position and its genre, mood and energy."""
     tracks = _tracks(spark, tables_dir)
@@ -450,6 +474,11 @@ def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored(spark, tables_dir)
 
 
+def exclusive_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One replacement plan for the whole catalogue in which every donor stem is used at most once."""
+    return rp.exclusive_replacements(_scored(spark, tables_dir))
+
+
 def top_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best options per stem type of each track."""
     return rp.top_combinations(_scored(spark, tables_dir))

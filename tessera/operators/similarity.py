@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 PAIR_SCHEMA = StructType([
@@ -30,7 +31,7 @@ PAIR_SCHEMA = StructType([
 DEFAULT_TILE = 4096
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def vector_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     arr = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     n = len(arr)
     if n == 0:
@@ -77,8 +78,8 @@ def tile_top_k(threshold: float, k: int, chunk_rows: int = 512):
             return _empty_pairs()
         q_ids = left.column("id").to_numpy()
         c_ids = right.column("id").to_numpy()
-        q = _matrix(left.column("vec"))
-        c = _matrix(right.column("vec"))
+        q = vector_matrix(left.column("vec"))
+        c = vector_matrix(right.column("vec"))
         order = np.argsort(c_ids, kind="stable")
         c_ids, c = c_ids[order], c[order]
         q_norm = np.linalg.norm(q, axis=1)
@@ -107,8 +108,13 @@ def _tiles(count: Column, tile_size: int) -> Column:
 
 
 def tile_pairs(queries: DataFrame, candidates: DataFrame, block: list[str],
-                threshold: float, k: int, tile_size: int) -> DataFrame:
-    """Per (query, candidate tile): the best ``k`` qualifying candidates of that tile.
+               threshold: float, k: int, tile_size: int) -> DataFrame:
+    """Per (query, candidate tile): the best ``k`` qualifying candidates of that tile."""
+    return tiled(queries, candidates, block, tile_size).applyInArrow(tile_top_k(threshold, k), PAIR_SCHEMA)
+
+
+def tiled(queries: DataFrame, candidates: DataFrame, block: list[str], tile_size: int) -> PandasCogroupedOps:
+    """Both sides cut into tiles, with every pair of tiles of a block as one group.
 
     Block sizes come from a grouped count (one row per block); Spark's size-checked
     automatic broadcast decides how that small table is joined back.
@@ -132,7 +138,7 @@ def tile_pairs(queries: DataFrame, candidates: DataFrame, block: list[str],
          # Fresh aliases: both sides may derive from one table.
          .select(*[F.col(x).alias(x) for x in (*block, "qtile", "ctile", "id", "vec")]))
     keys = [*block, "qtile", "ctile"]
-    return q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInArrow(tile_top_k(threshold, k), PAIR_SCHEMA)
+    return q.groupBy(*keys).cogroup(c.groupBy(*keys))
 
 
 def best_k(pairs: DataFrame, k: int) -> DataFrame:

@@ -372,18 +372,22 @@ def replacement_coverage(tracks: DataFrame, matrix: DataFrame, similar: DataFram
 
 # ----------------------------------------------------------------------------- metadata
 
+def with_track_path(tracks: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Tracks with their ``track_path``; those without a folder or file name have none and are left out."""
+    return (tracks.where(_non_empty(F.col("folder")) & _non_empty(F.col("audio_filename")))
+            .withColumn("track_path", _path(prefix, F.col("folder"), F.col("audio_filename"))))
+
+
 def track_metadata(tracks: DataFrame, prefix: str = DEFAULT_PREFIX, default_source: str = DEFAULT_SOURCE) -> DataFrame:
     """One metadata row per track path, from the track with the smallest id; tracks
     without a folder or file name are left out; NULL text reads '' and a NULL source the
     default label. ``min_by`` keeps this a partial aggregation, so a path shared by many
     re-imported tracks never gathers in one task."""
-    path = F.concat(F.lit(prefix.rstrip("/")), F.lit("/"), F.col("folder"), F.lit("/"), F.col("audio_filename"))
     fields = F.struct(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("genre", "mood", "energy", "key")],
         "tempo", "audio_filename", "folder",
         F.coalesce(F.col("source"), F.lit(default_source)).alias("source"))
-    return (tracks.where(_non_empty(F.col("folder")) & _non_empty(F.col("audio_filename")))
-            .groupBy(path.alias("track_path")).agg(F.min_by(fields, F.col("id")).alias("m"))
+    return (with_track_path(tracks, prefix).groupBy("track_path").agg(F.min_by(fields, F.col("id")).alias("m"))
             .select("track_path", "m.*"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tessera.functions.numeric import exact_ratio, pct, round_half_up
+from tessera.operators.first_choice import first_choices
 from tessera.operators.sizing import broadcast_if_small
 
 COMBINATION_SCHEMA = StructType([
@@ -130,6 +131,16 @@ def quality_scored(df: DataFrame, weight: int = DEFAULT_WEIGHT) -> DataFrame:
                            "composite_quality_score": composite})
 
 
+def exclusive_replacements(scored: DataFrame) -> DataFrame:
+    """Good and excellent swaps for the whole catalogue, best first, such that no stem type of a track is
+    replaced twice and no donor stem is used twice."""
+    text = ["track_path", "replaced_stem_type", "replacing_stem_path", "replacing_stem_type"]
+    rows = (scored.where(F.col("quality_tier").isin("excellent", "good"))
+            .select(*text, "similarity_score", "composite_quality_score"))
+    order = [-F.col("composite_quality_score"), -F.col("similarity_score"), *map(F.col, text)]
+    return first_choices(rows, order, ["track_path", "replaced_stem_type"], ["replacing_stem_path"])
+
+
 def top_combinations(scored: DataFrame, n: int = TOP_PER_STEM) -> DataFrame:
     """The ``n`` best options per (track, replaced type): composite, then similarity,
     descending, then donor path, type and families ascending (NULL first). Each group is
