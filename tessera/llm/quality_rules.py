@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import in_small_batches, split_words, text_blocks
@@ -49,10 +49,11 @@ def class_counts(texts: pa.Array) -> np.ndarray:
 
 
 def common_word_candidates(docs: DataFrame) -> DataFrame:
-    """(lang, word) for each word that is common in its language in some block of texts.
+    """(word) for every word that makes up ``COMMON_SHARE`` of some language, and few others.
 
-    A word with a given share of all words has at least that share in one of the blocks, so
-    none of the common words is missed, while each block names a bounded number of words.
+    Each block of texts names the words with half that share of its words in a language, and how many words it has.
+    What it leaves out is less than half the share, so a common word is named for at least the other half.
+    At most 2 / ``COMMON_SHARE`` words of a language can be, however many languages and blocks there are.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -61,11 +62,15 @@ def common_word_candidates(docs: DataFrame) -> DataFrame:
             for lang in dict.fromkeys(langs):
                 own = words.filter(pa.array(langs[owners] == lang))
                 counts = pc.value_counts(own)
-                common = counts.field(0).filter(pc.greater_equal(counts.field(1), COMMON_SHARE * len(own)))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(common), pa.string()), common], ["lang", "word"])
+                named = counts.filter(pc.greater_equal(counts.field(1), COMMON_SHARE / 2 * len(own)))
+                found = [*named.field(0).to_pylist(), None], [*named.field(1).to_pylist(), len(own)]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found[0]), pa.string()), pa.array(found[0], pa.string()),
+                                                  pa.array(found[1], pa.int64())], ["lang", "word", "n"])
 
-    return (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.col("text").alias("row_text"))
-            .mapInArrow(find, "lang string, word string").distinct())
+    named = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.col("text").alias("row_text"))
+             .mapInArrow(find, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    whole = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("lang"))
+    return named.withColumn("whole", whole).where(F.col("word").isNotNull() & (F.col("n") >= COMMON_SHARE / 2 * F.col("whole"))).select("word").distinct()
 
 
 class References:
@@ -102,10 +107,10 @@ def word_histogram(words: pa.Array, owners: np.ndarray, rows: int, common: pa.Ar
 def language_references(docs: DataFrame) -> References:
     """Reference histograms of every language, from all texts that name one.
 
-    The common words are a bounded list (their shares sum to one at most), so the driver holds
-    a few hundred numbers for each language.
+    The common words are a bounded list for each language (see ``common_word_candidates``), and the
+    driver gets one number for each of them that a language has.
     """
-    words = sorted({row.word for row in common_word_candidates(docs).select("word").distinct().collect()})
+    words = sorted(row.word for row in common_word_candidates(docs).collect())
     common = pa.array(words, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,22 +122,23 @@ def language_references(docs: DataFrame) -> References:
                                    word_histogram(found, owners, block.num_rows, common)], axis=1)
             for lang in dict.fromkeys(langs):
                 totals[lang] = totals.get(lang, 0) + both[langs == lang].sum(axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.string()), pa.array([list(x) for x in totals.values()], pa.list_(pa.int64()))],
-            ["lang", "counts"])
+        for lang, numbers in totals.items():
+            places = np.flatnonzero(numbers)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places), pa.string()), pa.array(places), pa.array(numbers[places])],
+                                             ["lang", "place", "n"])
 
     width = len(CLASSES) + len(words) + 1
-    rows = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.col("text").alias("row_text"))
-            .mapInArrow(count, "lang string, counts array<bigint>")
-            .groupBy("lang").agg(*(F.sum(F.col("counts")[i]).alias(f"n{i}") for i in range(width)))
-            .orderBy("lang").collect())
-    totals = np.array([row[1:] for row in rows], np.float64).reshape(len(rows), width)
+    found = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.col("text").alias("row_text"))
+             .mapInArrow(count, "lang string, place bigint, n bigint").groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas())
+    languages = sorted(set(found["lang"]))
+    totals = np.zeros((len(languages), width))
+    totals[np.searchsorted(languages, found["lang"]).astype(int), found["place"].astype(int)] = found["n"]
     split = len(CLASSES)
     shares = totals[:, split:] / np.maximum(totals[:, split:].sum(axis=1, keepdims=True), 1)
-    kept = np.flatnonzero((shares[:, :-1] >= COMMON_SHARE).any(axis=0)) if len(rows) else np.empty(0, np.int64)
+    kept = np.flatnonzero((shares[:, :-1] >= COMMON_SHARE).any(axis=0)) if languages else np.empty(0, np.int64)
     common_counts = totals[:, split:][:, kept]
     rest = totals[:, split:].sum(axis=1, keepdims=True) - common_counts.sum(axis=1, keepdims=True)
-    return References([row.lang for row in rows], [words[i] for i in kept], totals[:, :split],
+    return References(languages, [words[i] for i in kept], totals[:, :split],
                       np.concatenate([common_counts, rest], axis=1))
 
 

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.words import in_small_batches, text_blocks
+from tessera.operators.components import connected_components
 from tessera.session import checkpoint_dir
 
 SEED = 42

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.katz import fit_katz_model, good_turing_discounts, score_documents, score_texts
 from tessera.llm.packing import best_fit_decreasing, pack_tokens, token_ids
 from tessera.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
 from tessera.llm.url_templates import Rule, judge_urls
 from tessera.llm.warc import frames, payload_records, read_archives, write_archives
+from tessera.operators.components import connected_components
 
 
 def test_best_fit_equals_a_plain_search():

@@ -16,7 +16,7 @@ from tessera.llm.decontamination import closest_end, find_benchmark_items
 from tessera.llm.language_id import fit_language_model, predict_language, present_ngrams
 from tessera.llm.license_scan import known_licenses, license_matches
 from tessera.llm.license_texts import MIT
-from tessera.llm.quality_rules import judge_quality
+from tessera.llm.quality_rules import COMMON_SHARE, common_word_candidates, judge_quality, language_references
 from tessera.llm.queries import byte_bpe_file
 
 # Made-up rows that are hard to handle: no text, no words, ties, repeats, one very long word.
@@ -108,6 +108,23 @@ def test_quality_keeps_good_and_drops_bad_documents(spark, data_root):
     assert kept[1] > 0.995 and kept[0] < 0.1
 
 
+def test_common_words_stay_few_with_many_languages(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").withColumn("lang", F.concat(F.lit("l"), F.pmod("doc_id", F.lit(200))))
+    known = language_references(docs)
+    assert len(known.languages) == 200
+    counts, totals, classes = {}, {}, {}
+    for lang, text in docs.where("text IS NOT NULL").select("lang", "text").collect():
+        words = [w for w in re.split("[\x20\x09-\x0d]+", text.lower()) if w]
+        totals[lang] = totals.get(lang, 0) + len(words)
+        classes[lang] = classes.get(lang, 0) + len(text)
+        counts.setdefault(lang, collections.Counter()).update(words)
+    common = {w for lang, own in counts.items() for w, n in own.items() if n >= COMMON_SHARE * totals[lang]}
+    assert set(known.words) == common and common_word_candidates(docs).count() <= 2 / COMMON_SHARE * 200
+    for lang, numbers, characters in zip(known.languages, known.common, known.classes, strict=True):
+        assert numbers[:-1].tolist() == [counts[lang][w] for w in known.words] and numbers.sum() == totals[lang]
+        assert characters.sum() == classes[lang]
+
+
 def test_quality_without_languages(odd_docs):
     assert not any(r.kept for r in judge_quality(odd_docs).collect())
     assert judge_quality(odd_docs.limit(0)).count() == 0
