@@ -304,14 +304,19 @@ def cohort_retention(customers: DataFrame, fct: DataFrame) -> DataFrame:
                     pct(F.col("active_customers"), F.col("cohort_size")).cast(MONEY_SUM).alias("retention_pct")))
 
 
-def products_bought_together(raw_items: DataFrame) -> DataFrame:
+def products_bought_together(raw_items: DataFrame, block: int = 1000) -> DataFrame:
     """Pairs of products that share an order, how many orders they share, and how many times
     more that is than if products met by chance (lift). Each product counts once per order."""
     baskets = (raw_items.select("order_id", "product_id").where("order_id IS NOT NULL AND product_id IS NOT NULL")
                .repartition("order_id").distinct())
-    other = baskets.withColumnRenamed("product_id", "product_b")
-    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id")
-             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    # An order of more than ``block`` products is cut into blocks, and each pair of blocks is a join key of its own.
+    sizes = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    blocked = baskets.join(sizes, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    first = blocked.select("order_id", F.col("product_id").alias("product_a"), F.col("own").alias("block_a"), others.alias("block_b"))
+    second = blocked.select("order_id", F.col("product_id").alias("product_b"), F.col("own").alias("block_b"), others.alias("block_a"))
+    pairs = (first.join(second, ["order_id", "block_a", "block_b"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     orders = raw_items.agg(F.count_distinct("order_id").cast("double")).scalar()
     return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")

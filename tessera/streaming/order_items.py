@@ -6,10 +6,11 @@ own ``batch=<id>`` partitions, so a batch replayed after a crash (between writin
 committing) replaces only the partition it wrote itself instead of adding to it; no
 other output is ever replaced or deleted.
 
-"Each id once" is kept without unbounded stream state: the ids already taken are stored
-as a table partitioned by id range (``id >> 24``). A micro-batch deduplicates itself and
-anti-joins only the ranges between its smallest and largest id (order-line ids grow with time, so
-those are few).
+"Each id once" is kept without unbounded stream state: each micro-batch stores the ids it took, sorted, as a
+run. Every ten runs are merged into one of the next level, every ten of those into one above, and so on. So after
+n batches a new one reads about log(n) runs, and Parquet's statistics let it skip what lies outside its
+own ids. Which runs hold the ids of all earlier batches follows from the batch's number alone. A replayed
+batch therefore sees what it saw the first time, and replaces only runs that it wrote itself.
 """
 
 from __future__ import annotations
@@ -19,14 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.numeric import MONEY_SUM
-from tessera.sources.readers import read_stored
+from tessera.sources.readers import path_exists, read_stored
 from tessera.sources.schemas import RAW_ORDER_ITEMS
 
 BATCH = "batch"
-ID_RANGE = "id_range"
-RANGE_BITS = 24
-SEEN_SCHEMA = f"id bigint, {ID_RANGE} bigint, {BATCH} bigint"
-LINES_SCHEMA = StructType([*RAW_ORDER_ITEMS.fields, StructField(ID_RANGE, LongType()), StructField(BATCH, LongType())])
+MERGE = 10  # runs of ids that become one of the next level
+LINES_SCHEMA = StructType([*RAW_ORDER_ITEMS.fields, StructField(BATCH, LongType())])
 DAILY_SCHEMA = f"day date, lines bigint, units bigint, revenue {MONEY_SUM.simpleString()}, {BATCH} bigint"
 QUARANTINE_SCHEMA = f"order_item_id bigint, reason string, {BATCH} bigint"
 
@@ -38,9 +37,9 @@ def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -56,31 +55,53 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
+def runs_before(batch_id: int) -> list[tuple[int, int]]:
+    """(level, number) of the runs that together hold the ids of all batches before ``batch_id``, each once."""
+    runs, level, left = [], 0, batch_id
+    while left:
+        left, open_runs = divmod(left, MERGE)
+        runs += [(level, left * MERGE + i) for i in range(open_runs)]
+        level += 1
+    return runs
+
+
+def _read_runs(spark: SparkSession, seen: str, runs: list[tuple[int, int]]) -> DataFrame:
+    """The ids in some runs; batches that took no id have none."""
+    paths = [f"{seen}/level={level}/{BATCH}={number}" for level, number in runs]
+    paths = [p for p in paths if path_exists(spark, p)]
+    return spark.read.schema("id bigint").parquet(*paths) if paths else spark.createDataFrame([], "id bigint")
+
+
 def first_seen(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """The batch's lines (one per id) whose id no earlier batch has taken, with their
-    ``id_range``. ``seen`` is a table of (id_range, id, batch) partitioned by range and
-    batch; the caller records this batch's ids there."""
-    fresh = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.shiftright(F.col("id"), RANGE_BITS))
+    """The batch's lines (one per id) whose id no earlier batch has recorded in ``seen``."""
     low, high = batch.agg(F.min("id"), F.max("id")).first()
-    earlier = _stored(spark, seen, SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
+    earlier = _read_runs(spark, seen, runs_before(batch_id))
     if low is not None:
-        earlier = earlier.where(F.col(ID_RANGE).between(low >> RANGE_BITS, high >> RANGE_BITS))
-    return fresh.join(earlier.select(ID_RANGE, "id"), [ID_RANGE, "id"], "left_anti")
+        earlier = earlier.where(F.col("id").between(low, high))
+    return batch.dropDuplicates(["id"]).join(earlier, "id", "left_anti")
 
 
 def _record_seen(lines: DataFrame, seen: str, batch_id: int) -> None:
-    _write_batch(lines.select(ID_RANGE, "id"), seen, batch_id, (ID_RANGE,))
+    """Store the ids that a batch took as a run, and merge the runs that it completes."""
+    def store(ids: DataFrame, level: int, number: int) -> None:
+        _write_batch(ids.repartitionByRange("id").sortWithinPartitions("id"), f"{seen}/level={level}", number)
+
+    store(lines.select("id"), 0, batch_id)
+    level, number = 0, batch_id
+    while number % MERGE == MERGE - 1:
+        done = [(level, i) for i in range(number - MERGE + 1, number + 1)]
+        level, number = level + 1, number // MERGE
+        store(_read_runs(lines.sparkSession, seen, done), level, number)
 
 
 # ------------------------------------------------------------------- incremental load
 
-def load_new_lines(spark: SparkSession, target: str):
-    """foreachBatch function appending the batch's lines whose id is not yet in the
-    target; the target itself serves as the table of ids taken."""
+def load_new_lines(spark: SparkSession, target: str, seen: str):
+    """foreachBatch function appending the batch's lines whose id no earlier batch has recorded in ``seen``."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_seen(spark, batch, target, batch_id)
-        _write_batch(fresh, target, batch_id, (ID_RANGE,))
+        _write_batch(first_seen(spark, batch, seen, batch_id), target, batch_id)
+        _record_seen(_stored(spark, target, LINES_SCHEMA).where(F.col(BATCH) == batch_id), seen, batch_id)
 
     return load
 
@@ -88,9 +109,9 @@ def load_new_lines(spark: SparkSession, target: str):
 def incremental_load(spark: SparkSession, source: str, target: str, checkpoint: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Load every landed line into ``target`` exactly once per id and return the table.
-    Progress is kept in ``checkpoint``; rerunning resumes with the files not yet read."""
+    Progress is kept in ``checkpoint``, and the ids taken beside it; rerunning resumes with the files not yet read."""
     stream = read_line_stream(spark, source, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(load_new_lines(spark, target)), checkpoint)
+    _run(stream.writeStream.foreachBatch(load_new_lines(spark, target, f"{checkpoint.rstrip('/')}_ids")), checkpoint)
     return read_loaded(spark, target)
 
 
@@ -162,7 +183,7 @@ def quarantine(spark: SparkSession, source: str, orders: DataFrame, products: Da
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = line_reasons(first_seen(spark, batch, seen, batch_id), orders, products).persist()
-        _write_batch(checked.where(F.size("reasons") == 0).drop("reasons", ID_RANGE), clean, batch_id)
+        _write_batch(checked.where(F.size("reasons") == 0).drop("reasons"), clean, batch_id)
         _write_batch(checked.where(F.size("reasons") > 0)
                      .select(F.col("id").alias("order_item_id"), F.explode("reasons").alias("reason")),
                      quarantined, batch_id)

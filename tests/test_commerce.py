@@ -122,3 +122,10 @@ def test_segment_migration_laws(spark, sf_medium):
     for month, following in zip(months, months[1:]):
         assert sizes(month, "to_segment") == sizes(following, "from_segment")
     assert sizes(months[-1], "to_segment") == {r.customer_segment: r.customer_count for r in jobs.segment_counts(spark, sf_medium).collect()}
+
+
+def test_large_orders_are_paired_by_blocks(spark):
+    rows = [(order, (order * 7 + i * i) % 23) for order in range(6) for i in range(4 * order + 1)] + [(1, None), (None, 1)]
+    items = spark.createDataFrame(rows, "order_id long, product_id long")
+    whole, cut = (sorted(map(tuple, cm.products_bought_together(items, block).collect())) for block in (1000, 2))
+    assert whole == cut and len(whole) > 20

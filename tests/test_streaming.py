@@ -61,6 +61,30 @@ def test_daily_revenue_and_quarantine_match_batch(spark, sf_small, scratch):
     assert clean.count() + reasons.where(F.size("reasons") > 0).count() == items.dropDuplicates(["id"]).count()
 
 
+def test_runs_hold_each_earlier_batch_once():
+    for batch in range(1250):
+        runs = st.runs_before(batch)
+        held = sorted(b for level, number in runs for b in range(number * st.MERGE**level, (number + 1) * st.MERGE**level))
+        assert held == list(range(batch)) and len(runs) <= 27
+
+
+def test_batches_read_few_runs_and_replays_change_nothing(spark, scratch):
+    seen = f"{scratch}/seen"
+
+    def take(number):  # each batch repeats ids of the one before and of the very first
+        fresh = st.first_seen(spark, spark.createDataFrame([(i,) for i in (0, 3 * number - 1, 3 * number, 3 * number + 1)] * 2, "id long"), seen, number)
+        ids = sorted(r.id for r in fresh.collect())
+        st._record_seen(spark.createDataFrame([(i,) for i in ids], "id long"), seen, number)
+        return ids
+
+    taken = [take(number) for number in range(12)]
+    assert taken == [[-1, 0, 1]] + [[3 * n - 1, 3 * n, 3 * n + 1] for n in range(1, 12)]
+    assert take(11) == taken[11] and take(9) == taken[9]
+    assert st.runs_before(12) == [(0, 10), (0, 11), (1, 0)]
+    stored = st._read_runs(spark, seen, st.runs_before(12))
+    assert sorted(r.id for r in stored.collect()) == list(range(-1, 35)) and len(stored.inputFiles()) <= 3 * 8
+
+
 def test_ids_far_apart_are_taken_once(spark, sf_small, scratch):
     items = read_table(spark, sf_small, "raw_order_items").limit(50)
     far = items.withColumn("id", F.col("id") % 1000 + (F.col("id") % 7) * F.lit(1 << 40))
