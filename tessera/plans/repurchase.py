@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,4 +46,6 @@ def repurchase_scores(customers: DataFrame, orders: DataFrame, as_of: dt.date, h
         return scored.select("customer_id", F.lit((positive + 1) / (seen + 2)).alias("probability"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-9, maxIter=200).fit(vectors.transform(examples))
-    return model.transform(vectors.transform(scored)).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    # As a plain expression, the scores need no functions of the model's session in the tasks.
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return scored.select("customer_id", (1 / (1 + F.exp(-margin))).alias("probability"))

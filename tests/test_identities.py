@@ -124,6 +124,13 @@ def test_repurchase_scores_tell_who_returns(spark, data_root):
     assert abs(np.mean(list(scores.values())) - np.mean([c in returned for c in scores])) < 0.1
 
 
+def test_repurchase_scores_are_plain_expressions(spark, data_root):
+    customers, orders = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("raw_customers", "raw_orders"))
+    scores = repurchase_scores(customers, orders, dt.date(2024, 10, 1))
+    assert "UDF" not in scores._jdf.queryExecution().toString()
+    assert len({r.probability for r in scores.collect()}) > 1
+
+
 def test_repurchase_scores_without_history(spark):
     customers = spark.createDataFrame([(1,), (2,)], "id long")
     orders = spark.createDataFrame([(1, 1, dt.datetime(2024, 9, 30)), (2, 9, dt.datetime(2024, 1, 1))], "id long, customer_id long, order_date timestamp_ntz")
