@@ -19,6 +19,7 @@ from tessera.functions.numeric import (
 )
 from tessera.operators.ranking import global_row_numbers
 from tessera.operators.selection import with_tiles
+from tessera.operators.sizing import spread
 from tessera.session import checkpoint_dir
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -43,14 +44,15 @@ def stg_orders(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["id"]).withColumnRenamed("id", "order_id")
 
 
-def stg_order_items(raw: DataFrame) -> DataFrame:
+def stg_order_items(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Order lines with ``id`` as ``order_item_id``; exact repeated rows count once.
 
     The lines are hash-partitioned on ``order_id`` before deduplicating on
     (order_id, id), which equals deduplicating on id because copies are identical; every
-    later step keyed by order reuses this partitioning.
+    later step keyed by order reuses this partitioning. The number of partitions follows from the rows
+    (of the ``stored`` table, if ``raw`` has joins), so the memory of a task doesn't grow with the table.
     """
-    return (raw.repartition("order_id")
+    return (spread(raw, "order_id", stored=stored)
             .dropDuplicates(["order_id", "id"])
             .withColumnRenamed("id", "order_item_id"))
 
@@ -67,7 +69,7 @@ def costed_lines(raw_items: DataFrame, products: DataFrame) -> DataFrame:
     prod = products.select("product_id", "product_name", "category", "subcategory", "brand",
                            F.col("cost").alias("product_cost"))
     total_cost = (F.col("quantity") * F.col("product_cost")).cast(MONEY_SUM)
-    return (stg_order_items(raw_items.join(prod, "product_id", "left"))
+    return (stg_order_items(raw_items.join(prod, "product_id", "left"), raw_items)
             .select(*ITEM_COLUMNS, *prod.columns[1:])
             .withColumn("total_cost", total_cost)
             .withColumn("gross_profit", (F.col("line_total") - F.col("total_cost")).cast(MONEY_SUM)))
