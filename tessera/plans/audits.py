@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import MONEY_SUM
+from tessera.operators.sizing import spread
 
 # Order statuses a clean order may carry, compared exactly.
 KNOWN_STATUSES = ["pending", "processing", "shipped", "completed", "cancelled", "refunded"]
@@ -110,7 +111,7 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     one cent; orders without lines and NULL totals are not reported."""
     # Partition lines on order_id once; deduplicating on (order_id, id) equals deduplicating
     # on id (copies are identical) and the per-order sum reuses the same partitioning.
-    sums = (items.repartition("order_id").dropDuplicates(["order_id", "id"]).groupBy("order_id")
+    sums = (spread(items, "order_id").dropDuplicates(["order_id", "id"]).groupBy("order_id")
             .agg(F.sum("line_total").cast(MONEY_SUM).alias("calculated_total")))
     heads = orders.dropDuplicates(["id"]).select(F.col("id").alias("order_id"),
                                                  F.col("total_amount").alias("order_total"))
@@ -120,7 +121,7 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def negative_quantities(items: DataFrame) -> DataFrame:
-    return (items.dropDuplicates(["id"]).where(F.col("quantity") < 0)
+    return (items.where(F.col("quantity") < 0).dropDuplicates(["id"])
             .select(F.col("id").alias("order_item_id"), "order_id", "product_id", "quantity"))
 
 
@@ -131,7 +132,7 @@ def invalid_prices(products: DataFrame) -> DataFrame:
 
 def invalid_order_status(orders: DataFrame) -> DataFrame:
     s = F.col("status")
-    return (orders.dropDuplicates(["id"]).where(s.isNotNull() & ~s.isin(KNOWN_STATUSES))
+    return (orders.where(s.isNotNull() & ~s.isin(KNOWN_STATUSES)).dropDuplicates(["id"])
             .select(F.col("id").alias("order_id"), "status"))
 
 
@@ -245,7 +246,7 @@ def commerce_check_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if((F.col("price") <= 0) | (F.col("cost") < 0)).alias("bad"))
     orders = (tables["raw_orders"].groupBy("id")
               .agg(n.alias("n"), *[F.first(x).alias(x) for x in ("customer_id", "order_date", "status", "total_amount")]))
-    items = (tables["raw_order_items"].repartition("order_id").groupBy("order_id", "id")
+    items = (spread(tables["raw_order_items"], "order_id").groupBy("order_id", "id")
              .agg(n.alias("n"), *[F.first(x).alias(x) for x in ("product_id", "quantity", "unit_price", "line_total")]))
     sums = items.groupBy("order_id").agg(F.sum("line_total").cast(MONEY_SUM).alias("calc"))
     orders = orders.join(_ids(tables["raw_customers"], "customer_id"), "customer_id", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import pct
+from tessera.operators.sizing import spread
 from tessera.plans import audits as au
 from tessera.sources.loading import source_violations
 
@@ -30,7 +31,7 @@ def source_monitoring(tables: Mapping[str, DataFrame]) -> DataFrame:
     A table has a row for every week from its first to the newest week of any table, so gaps and stale tables
     show as zeros, and one more with a NULL week for its undated rows, if there are any. Ids count once."""
     received = reduce(DataFrame.union, [tables[t].select(F.lit(t).alias("table_name"), "id", "created_at") for t in au.COMMERCE_TABLES])
-    ids = received.groupBy("table_name", "id").agg(F.trunc(F.min("created_at"), "week").alias("week"))
+    ids = spread(received, "table_name", "id").groupBy("table_name", "id").agg(F.trunc(F.min("created_at"), "week").alias("week"))
     weekly = (ids.join(failing_ids(tables).withColumn("failed", F.lit(1)), ["table_name", "id"], "left")
               .groupBy("table_name", "week").agg(F.count(F.lit(1)).alias("row_count"), F.count("failed").alias("failed_rows")))
     # What is left has a row for each table and week. Each one also stands for the empty weeks up to the next.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from pyspark.storagelevel import StorageLevel
 
+from tessera.operators.sizing import spread
 from tessera.sources.readers import read_stored
 from tessera.sources.schemas import TABLES
 
@@ -130,9 +131,10 @@ def source_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         df = tables[table]
         flags = _row_flags(df, table)
         fk = [column for column, _ in parents.get(table, [])]
-        grouped = df.groupBy("id").agg(
+        slim = df.select("id", *fk, *[cond.cast("int").alias(f"__{name}") for name, cond in flags.items()])
+        grouped = spread(slim, "id", stored=df).groupBy("id").agg(
             F.count(F.lit(1)).alias("__n"),
-            *[F.max(cond.cast("int")).alias(f"__{name}") for name, cond in flags.items()],
+            *[F.max(f"__{name}").alias(f"__{name}") for name in flags],
             *[F.first(column, ignorenulls=True).alias(column) for column in fk])
         missing = F.lit(False)
         for column, parent in parents.get(table, []):
