@@ -181,3 +181,15 @@ def test_approximate_search_keeps_recall_in_one_large_block(spark):
     best = np.argsort(-scores, axis=1)[:, :10]
     exact = {(q * 250, int(c)) for q, row in enumerate(best) for c in row if scores[q, c] >= 0.7}
     assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_approximate_search_is_exact_in_small_blocks(spark):
+    """With so many bits hardly any pair shares a bucket, so only blocks without buckets find their neighbours."""
+    from tessera.operators.similarity import approx_cosine_top_k
+    rng = np.random.default_rng(7)  # made-up vectors: a block of 300 and one of 40
+    table = pa.table({"block": np.repeat([0, 1], [300, 40]), "id": np.arange(340), "vec": list(rng.standard_normal((340, 8)).astype(np.float32))})
+    tracks = spark.createDataFrame(table)
+    exact = set(map(tuple, blocked_cosine_top_k(tracks, tracks, ["block"], 0.3, 5).select("query_id", "neighbour_id").collect()))
+    found = {(r.query_id, r.neighbour_id) for r in approx_cosine_top_k(tracks, tracks, ["block"], 0.3, 5, bits=30, tables=1, exact_rows=100).collect()}
+    assert {pair for pair in exact if pair[0] >= 300} == {pair for pair in found if pair[0] >= 300}
+    assert len({pair for pair in found if pair[0] < 300}) < len({pair for pair in exact if pair[0] < 300})
