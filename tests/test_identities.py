@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -93,6 +95,26 @@ def test_first_choices_equal_one_pass(spark, donors):
     assert first_choices(df.limit(0), [F.col("l")], ["l"], ["r"]).count() == 0
 
 
+def test_first_choices_store_long_rows_once(spark):
+    # Texts that hardly compress, made up for the test. Of each twelve rows, one is taken in each of six rounds.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(20)])
+    chain, step = F.floor(F.col("id") / 12) * 12, F.col("id") % 12
+    rows = spark.range(3000).select("id", (chain + F.floor(step / 2)).alias("l"), (chain + F.ceil(step / 2)).alias("r"), text.alias("text"))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert first_choices(rows, [F.col("id")], ["l"], ["r"]).count() == 1500
+    assert stored() - before < 1.5 * 3000 * 1280
+
+
+def test_first_choices_take_no_missing_values_as_equal(spark):
+    rows = spark.createDataFrame([(None, 1, 1), (None, 2, 2), (3, 2, 3), (4, None, 4), (5, None, 5), (None, None, 6)], "l int, r int, place int")
+    assert sorted(r.place for r in first_choices(rows, [F.col("place")], ["l"], ["r"]).collect()) == [1, 2, 4, 5, 6]
+
+
 def test_exclusive_replacements_equal_one_pass(spark, sf_small):
     columns = ["track_path", "replaced_stem_type", "replacing_stem_path", "replacing_stem_type", "similarity_score", "composite_quality_score"]
     rows = {tuple(r) for r in jobs.quality_scored(spark, sf_small).where("quality_tier IN ('excellent', 'good')").select(*columns).collect()}
