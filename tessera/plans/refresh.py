@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sizing import spread
 from tessera.plans import audits as au
 from tessera.plans import catalog as ct
 from tessera.plans import commerce as cm
@@ -30,6 +31,8 @@ WAREHOUSE_MARTS = ["fct_orders", "dim_customers", "dim_products"]
 REPLACEMENT_MARTS = ["stem_compatibility_matrix", "track_replacement_options", "popular_replacements",
                      "family_compatibility", "genre_mood_analysis", "key_tempo_compatibility",
                      "best_replacements", "replacement_recommendations"]
+# Tracks of one partition of their combinations, of which a track has a few dozen.
+PARTITION_TRACKS = 10_000
 
 
 def _mart(location: str, name: str) -> str:
@@ -134,28 +137,28 @@ def publish_reports(spark: SparkSession, location: str) -> DataFrame:
 def refresh_replacements(spark: SparkSession, tracks: DataFrame, matrix: DataFrame, mapping: DataFrame,
                          location: str) -> dict[str, str]:
     """Generate candidates from the track points and build every replacement mart.
-    The staged and the scored combinations are written once as intermediate tables and
-    every mart reads them back. Everything goes into a new build folder under
-    ``location``. Returns mart -> path."""
+    The combinations are dealt out by track once, then scored, ranked and written as one intermediate
+    table. Every view and mart reads that, where the rows of a track lie together. Everything goes into a
+    new build folder under ``location``. Returns mart -> path."""
     root, location = location, new_build_folder(location)
-    candidates = ct.stem_candidates(tracks, matrix)
-    staged_path = publish_table(rp.stage_combinations(candidates), _mart(location, "intermediate/staged_combinations"))
-    staged = spark.read.parquet(staged_path)
-    publish_view(staged, "stg", "stem_combinations")
-    metadata = ct.track_metadata(tracks)
-    with_meta = rp.with_track_metadata(staged, metadata)
-    publish_view(with_meta, "int", "combinations_with_metadata")
-    with_fam = rp.with_stem_families(with_meta, mapping)
-    publish_view(with_fam, "int", "combinations_with_families")
-    scored_path = publish_table(rp.quality_scored(with_fam), _mart(location, "intermediate/quality_scored"))
-    scored = spark.read.parquet(scored_path)
-    publish_view(scored, "int", "quality_scored")
-    top = rp.top_combinations(scored)
-    publish_view(top, "int", "best_combinations_per_track")
+    candidates = spread(ct.stem_candidates(tracks, matrix), "track_path", stored=tracks, rows=PARTITION_TRACKS)
+    staged = rp.stage_combinations(candidates)
+    with_meta = rp.with_track_metadata(staged, ct.track_metadata(tracks))
+    # A type mapped twice repeats its combinations; those before that step are the first ones.
+    with_fam = rp.with_stem_families(with_meta, mapping, first="first_mapping")
+    scored = rp.quality_scored(with_fam)
+    ranked = spark.read.parquet(publish_table(rp.ranked_combinations(scored), _mart(location, "intermediate/ranked_combinations")))
+    staged, with_meta = (ranked.where("first_mapping").select(*df.columns) for df in (staged, with_meta))
+    with_fam, scored = (ranked.select(*df.columns).drop("first_mapping") for df in (with_fam, scored))
+    top = ranked.where(F.col("rank_within_stem") <= rp.TOP_PER_STEM).drop("first_mapping")
+    for layer, name, df in [("stg", "stem_combinations", staged), ("int", "combinations_with_metadata", with_meta),
+                            ("int", "combinations_with_families", with_fam), ("int", "quality_scored", scored),
+                            ("int", "best_combinations_per_track", top)]:
+        publish_view(df, layer, name)
     builders = {
         "stem_compatibility_matrix": lambda: rp.stem_compatibility_matrix(staged),
         "track_replacement_options": lambda: rp.track_replacement_options(staged),
-        "popular_replacements": lambda: rp.popular_replacements(staged),
+        "popular_replacements": lambda: rp.popular_replacements(rp.uses_of_popular_donors(staged)),
         "family_compatibility": lambda: rp.family_compatibility(scored),
         "genre_mood_analysis": lambda: rp.genre_mood_analysis(scored),
         "key_tempo_compatibility": lambda: rp.key_tempo_compatibility(scored),

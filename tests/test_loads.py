@@ -85,6 +85,19 @@ def test_replacement_refresh_writes_eight_marts(spark, sf_small, scratch):
     assert recs.count() == direct.count()
 
 
+def test_replacement_refresh_ranks_once_and_keeps_every_mart(spark, sf_small, scratch):
+    from tessera.plans import refresh as rf
+    from tessera.sources.readers import read_table, scan_tracks, table_path
+    mapping = read_table(spark, sf_small, "stem_family_map")
+    mapping = mapping.union(mapping.limit(5)).union(mapping.limit(5))  # types mapped more than once
+    written = rf.refresh_replacements(spark, scan_tracks(spark, table_path(sf_small, "track_points")), read_table(spark, sf_small, "family_matrix"),
+                                      mapping, f"{scratch}/ranked")
+    for name in ("stem_compatibility_matrix", "track_replacement_options", "popular_replacements"):  # those without families
+        assert rows(spark.read.parquet(written[name])) == rows(getattr(jobs, name)(spark, sf_small)), name
+    plan = spark.table("int_best_combinations_per_track")._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Window" not in plan and "Exchange" not in plan
+
+
 def test_quality_report_stores_failing_rows(spark, sf_small, scratch):
     report = jobs.quality_report(spark, sf_small, failures_path=f"{scratch}/failures")
     failing = {r.check_name: r.failures for r in report.where("status = 'fail'").collect()}
