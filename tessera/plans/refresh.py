@@ -179,7 +179,7 @@ def replacement_checks(spark: SparkSession, tracks: DataFrame, matrix: DataFrame
     cand_path = publish_table(ct.stem_candidates(tracks, matrix), _mart(location, "stem_candidates"))
     candidates = spark.read.parquet(cand_path)
     metadata = ct.track_metadata(tracks)
-    with_meta = rp.with_track_metadata(rp.stage_combinations(candidates), metadata)
+    with_meta = rp.with_track_metadata(rp.stage_combinations(spread(candidates, "track_path")), metadata)
     scored = rp.quality_scored(rp.with_stem_families(with_meta, mapping))
     top = rp.top_combinations(scored)
     any_null = None

@@ -98,6 +98,21 @@ def test_replacement_refresh_ranks_once_and_keeps_every_mart(spark, sf_small, sc
     assert "Scan parquet" in plan and "Window" not in plan and "Exchange" not in plan
 
 
+def test_replacement_checks_rank_partitions_of_bounded_size(spark, sf_small, scratch, monkeypatch):
+    from functools import partial
+
+    from tessera.operators.sizing import spread
+    from tessera.plans import refresh as rf
+    from tessera.sources.readers import read_table, scan_tracks, table_path
+    monkeypatch.setattr(rf, "spread", partial(spread, rows=1))
+    checks, _ = rf.replacement_checks(spark, scan_tracks(spark, table_path(sf_small, "track_points")), read_table(spark, sf_small, "family_matrix"),
+                                      read_table(spark, sf_small, "stem_family_map"), f"{scratch}/bounded")
+    plan = checks["accepted_values_rank"]._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan[plan.index("Window"):].splitlines() if "Exchange hashpartitioning" in line]
+    assert "REPARTITION_BY_NUM" in dealt[0] and "replaced_stem_type" not in dealt[0]  # and not dealt out again to rank them
+    assert checks["accepted_values_rank"].count() == 0
+
+
 def test_quality_report_stores_failing_rows(spark, sf_small, scratch):
     report = jobs.quality_report(spark, sf_small, failures_path=f"{scratch}/failures")
     failing = {r.check_name: r.failures for r in report.where("status = 'fail'").collect()}
