@@ -5,10 +5,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.katz import fit_katz_model, good_turing_discounts, score_documents, score_texts
+from tessera.llm.katz import fit_katz_model, good_turing_discounts, partition_of, score_documents, score_texts, sent_blocks, token_columns
 from tessera.llm.packing import best_fit_decreasing, pack_tokens, token_ids
 from tessera.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
 from tessera.llm.url_templates import Rule, judge_urls
@@ -104,6 +105,28 @@ def test_frequent_entries_do_not_change_scores(spark, sf_small):
     assert few.keys() == many.keys() and all(abs(few[i] - many[i]) < 1e-6 * abs(few[i]) for i in few)
 
 
+@pytest.mark.parametrize(("order", "frequent", "crowd"), [(2, 0, 2), (3, 4, 0), (3, 1000, 3), (4, 0, 1)])
+def test_crowded_histories_do_not_change_scores(spark, order, frequent, crowd):
+    texts = ["a b c a b d", "a b", "b c d e a a a", "", None, "a c", "x y z a b", "a b a b a b", "a b c a b a b d"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a b ? c", "c a b d e", "b a c a b x", "z z"])), "doc_id long, text string")
+
+    def scores(crowd):
+        model = fit_katz_model(docs.where(F.col("doc_id") < len(texts)), order, frequent, crowd)
+        return len(model.crowded), {r.doc_id: r.score for r in score_texts(docs, model).collect()}
+
+    (none, plain), (some, dealt) = scores(1000), scores(crowd)
+    assert none == 0 < some
+    assert plain.keys() == dealt.keys() and all(abs(plain[i] - dealt[i]) < 1e-9 for i in plain)
+
+
+def test_sent_tokens_take_few_bytes(spark, sf_medium, tmp_path):
+    # Stored or sent as rows, the n-grams of a text would take many times its size.
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "text")
+    keys, columns, owners = token_columns(pa.array([r.text for r in docs.limit(2000).collect()]), 3)
+    size = sum(len(data) for _, data in sent_blocks(keys, columns, partition_of(keys, columns, np.zeros(0, np.int64), 4), keys[:-3], [owners]))
+    assert size < 8 * len(owners)
+
+
 def test_contexts_longer_than_one_word_count(spark):
     docs = spark.createDataFrame([(i, "a b c" if i % 2 else "d b e") for i in range(40)] + [(40, "a b e")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") == 40).collect()}
