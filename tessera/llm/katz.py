@@ -40,6 +40,7 @@ from tessera.session import new_work_dir
 
 DISCOUNTED = 5  # counts up to this one are discounted
 ROUNDING = 1e-9
+TOGETHER = 12  # bits of a text's number that tell it from those added up with it
 PARTITION_BYTES = 8 << 20  # of text whose tokens one partition counts
 PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
 
@@ -385,13 +386,12 @@ def score_rows(rows: DataFrame, model: KatzModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, answers = [], [pa.table({"key": pa.array([], pa.int64()), "value": pa.array([], pa.float64())})]
-        columns = ["place", "row_key", "n_tokens", "n_known", "base_score", "score"]
+        columns = ["place", "row_key", "block"]
         for batch in batches:
             blocks += batch.column("block").drop_null().to_pylist()
             answers.append(pa.table(batch.select(["key", "value"]).filter(pc.is_valid(batch.column("value")))))
             ids = batch.filter(pc.and_(pc.is_null(batch.column("value")), pc.is_null(batch.column("block"))))
-            zeros = np.zeros(ids.num_rows, np.int64)
-            yield pa.RecordBatch.from_arrays([ids.column("key"), ids.column("row_key"), *map(pa.array, (zeros, zeros, zeros * 0.0, zeros * 0.0))], columns)
+            yield pa.RecordBatch.from_arrays([ids.column("key"), ids.column("row_key"), ids.column("block")], columns)
             key_type = batch.column("row_key").type
         if not blocks:
             return
@@ -400,9 +400,28 @@ def score_rows(rows: DataFrame, model: KatzModel) -> DataFrame:
         known, base, chance = probabilities(tokens, ranks, owner & 2 > 0, sent.value, found.column("key").to_numpy(), found.column("value_max").to_numpy())
         asked = np.flatnonzero(owner & 1)
         places, at = np.unique(owner[asked] >> 2, return_inverse=True)
-        sums = [np.bincount(at, of[asked], len(places)) for of in (known, np.log10(base), np.log10(chance))]
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.nulls(len(places), key_type), pa.array(np.bincount(at, minlength=len(places))),
-                                          pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], columns)
+        sums = [np.bincount(at, minlength=len(places)).astype(float), *(np.bincount(at, of[asked], len(places)) for of in (known, np.log10(base), np.log10(chance)))]
+        # One row for many texts: a text has sums in as many partitions as it has words, at most.
+        cuts = np.flatnonzero(np.diff(places >> TOGETHER, prepend=-1))
+        for start, stop in zip(cuts, [*cuts[1:], len(places)], strict=True):
+            data = packed([places[start:stop], *(of[start:stop].view(np.int64) for of in sums)])
+            yield pa.RecordBatch.from_arrays([pa.array(places[start:start + 1]), pa.nulls(1, key_type), pa.array([data])], columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, blocks = [], []
+        for batch in batches:
+            blocks += batch.column("block").drop_null().to_pylist()
+            ids.append(batch.select(["place", "row_key"]).filter(pc.is_null(batch.column("block"))))
+        if not ids:
+            return
+        texts = pa.Table.from_batches(ids).sort_by("place").combine_chunks()
+        places = texts.column("place").to_numpy()
+        totals = np.zeros((4, len(places)))
+        for block in blocks:
+            of, *found = unpacked([block], 5)
+            totals[:, np.searchsorted(places, of)] += np.stack(found).view(float)
+        for batch in texts.to_batches():
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), *(pa.array(n.astype(np.int64)) for n in totals[:2]), *map(pa.array, totals[2:])], ["row_key", *sums])
 
     texts = in_small_batches(rows).withColumn("place", F.monotonically_increasing_id())
     dealt = texts.mapInArrow(deal, f"part int, key bigint, value double, row_key {kind}, block binary")
@@ -411,8 +430,8 @@ def score_rows(rows: DataFrame, model: KatzModel) -> DataFrame:
         dealt = dealt.unionByName(asked.select("part", "key", "value"), allowMissingColumns=True)
     sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
     return (dealt.repartitionById(parts, F.col("part"))
-            .mapInArrow(score, f"place bigint, row_key {kind}, " + ", ".join(f"{name} {type_}" for name, type_ in sums.items()))
-            .groupBy("place").agg(F.max("row_key").alias("row_key"), *[F.sum(name).alias(name) for name in sums]).drop("place"))
+            .mapInArrow(score, f"place bigint, row_key {kind}, block binary").repartition(F.shiftright("place", TOGETHER))
+            .mapInArrow(add_up, f"row_key {kind}, " + ", ".join(f"{name} {type_}" for name, type_ in sums.items())))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id") -> DataFrame:
